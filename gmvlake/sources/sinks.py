@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gmvlake.functions.days import parse_day
@@ -25,9 +26,27 @@ def partition_path(root: str, column: str, value) -> str:
     return f"{root.rstrip('/')}/{column}={value}"
 
 
-def write_partitioned(df: DataFrame, root: str, columns: list[str], mode: str = "overwrite") -> None:
-    """Write a whole table partitioned by ``columns``."""
-    df.write.mode(mode).partitionBy(*columns).parquet(root)
+def write_parallelism(spark: SparkSession) -> int:
+    """Number of writer tasks for a table with many partition values."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def write_partitioned(df: DataFrame, root: str, columns: list[str], mode: str = "overwrite",
+                      spread=None, sort_within: tuple[str, ...] = ()) -> None:
+    """Write a whole table partitioned by ``columns``.
+
+    Rows are hash-distributed on the partition columns (plus ``spread``, an
+    optional expression splitting a large partition value over several
+    files) into a fixed number of writer tasks, so each partition folder is
+    written by one task and the folders are written in parallel. A fixed
+    count also keeps adaptive execution from merging all folders into one
+    writer task when the data is small. ``sort_within`` orders rows inside
+    each file (after the partition columns) so readers can skip row groups.
+    """
+    keys = [F.col(c) for c in columns] + ([spread] if spread is not None else [])
+    (df.repartition(write_parallelism(df.sparkSession), *keys)
+       .sortWithinPartitions(*columns, *sort_within)
+       .write.mode(mode).partitionBy(*columns).parquet(root))
 
 
 def replace_partitions(df: DataFrame, root: str, column: str) -> None:
