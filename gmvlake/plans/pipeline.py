@@ -10,8 +10,9 @@ Tables (all Parquet, all partitioned by a date):
   by ``transaction_date``; an empty slice keeps what was stored.
 * monthly close: GMV per month and subsidiary over every purchase's state
   on D, partitioned by ``as_of_date``; earlier closes stay readable.
-* progress: one marker per (step, day), so an interrupted date range can be
-  resumed from the earliest day not complete in all three tables.
+* progress: an append-only log of (step, day) completions, so an
+  interrupted date range can be resumed from the earliest day not complete
+  in all three tables.
 
 Each day's steps run in the order history, snapshot, monthly close. Every
 step replaces exactly one day's partition, so a crash at any point is
@@ -42,6 +43,7 @@ from gmvlake.sources.readers import read_day_batch
 from gmvlake.sources.schemas import HISTORY_TABLE, STATE_COLUMNS
 from gmvlake.sources.sinks import (
     partition_path,
+    partition_values,
     read_partitioned,
     replace_partition,
     replace_partitions,
@@ -67,8 +69,8 @@ MONTHLY_TABLE = T.StructType([
 
 PROGRESS_TABLE = T.StructType([
     T.StructField("done_at", T.TimestampNTZType(), True),
-    T.StructField("step", T.StringType(), True),
     T.StructField("day", T.DateType(), True),
+    T.StructField("step", T.StringType(), True),
 ])
 
 
@@ -133,30 +135,33 @@ def seed_history(spark: SparkSession, stored: DataFrame, paths: LakePaths,
     write_history(stored, paths, files_per_day=files_per_day)
 
 
-def mark_done(spark: SparkSession, paths: LakePaths, step: str, day: dt.date) -> None:
+def mark_done(spark: SparkSession, paths: LakePaths, step: str, day) -> None:
     """Record that ``step`` finished for ``day``."""
-    row = spark.createDataFrame([(_now(),)], "done_at timestamp_ntz")
-    row.coalesce(1).write.mode("overwrite").parquet(
-        partition_path(partition_path(paths.progress, "step", step), "day", day))
+    mark_done_days(spark, paths, step, [day])
+
+
+def mark_done_days(spark: SparkSession, paths: LakePaths, step: str, days: list) -> None:
+    """Record that ``step`` finished for each of ``days``: one appended file.
+
+    The progress log is append-only; recording a day twice is harmless.
+    """
+    stamp = _now()
+    rows = spark.createDataFrame([(stamp, parse_day(d)) for d in days], "done_at timestamp_ntz, day date")
+    rows.coalesce(1).write.mode("append").parquet(partition_path(paths.progress, "step", step))
 
 
 def latest_stored_day(spark: SparkSession, paths: LakePaths) -> dt.date | None:
     """Greatest valid_from stored, read from the partition folder names only."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(paths.history)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    days = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("valid_from="):
-            inner = [f.getPath().getName() for f in fs.listStatus(status.getPath())]
-            if any(n.endswith(".parquet") for n in inner):
-                days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+    days = [dt.date.fromisoformat(v) for v in partition_values(spark, paths.history, "valid_from")]
     return max(days) if days else None
 
 
+def done_days(spark: SparkSession, paths: LakePaths, step: str) -> set[dt.date]:
+    """Days recorded as done for ``step``."""
+    log = read_progress(spark, paths).where(F.col("step") == F.lit(step))
+    return {r[0] for r in log.select("day").distinct().collect()}
+
+
 def _day_logs(spark: SparkSession, landing: str, day: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tuple(read_day_batch(spark, landing, log, day).drop("day") for log in ("purchase", "item", "extra"))
 
@@ -266,9 +271,8 @@ def run_range(spark: SparkSession, paths: LakePaths, start=None, end=None,
 
 def complete_days(spark: SparkSession, paths: LakePaths) -> set[dt.date]:
     """Days whose three steps are all recorded as done."""
-    done = (read_progress(spark, paths).groupBy("day")
-            .agg(F.countDistinct("step").alias("n")).where(F.col("n") == len(STEPS)))
-    return {r[0] for r in done.collect()}
+    sets = [done_days(spark, paths, step) for step in STEPS]
+    return set.intersection(*sets)
 
 
 def resume_range(spark: SparkSession, paths: LakePaths, start, end) -> DataFrame:
@@ -293,19 +297,20 @@ def rebuild_history_from(spark: SparkSession, paths: LakePaths, start, purchases
     partitions from ``start`` on that get no version are emptied.
     """
     start = parse_day(start)
-    # A stamp unique to this run tells rewritten partitions from stale ones.
-    stamp = created_at or dt.datetime.now()
     stored = read_history_table(spark, paths)
     seed = stored.where(F.col("valid_from") < F.lit(start))
     versions = build_versions(seed, purchases, items, extras, start=start)
-    built = storage_rows(versions.where(F.col("_phase") == 1), stamp)
-    replace_partitions(built.repartition(write_parallelism(spark), "valid_from")
-                       .sortWithinPartitions("valid_from", "purchase_id"),
-                       paths.history, "valid_from")
-    after = read_history_table(spark, paths).where(F.col("valid_from") >= F.lit(start))
-    stale = [r[0] for r in after.where(~F.col("created_at").eqNullSafe(F.lit(stamp).cast("timestamp_ntz")))
-             .select("valid_from").distinct().collect()]
+    built = storage_rows(versions.where(F.col("_phase") == 1), created_at or _now())
+    built = built.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fresh = {r[0] for r in built.select("valid_from").distinct().collect()}
+        existing = {dt.date.fromisoformat(v) for v in partition_values(spark, paths.history, "valid_from")}
+        replace_partitions(built.repartition(write_parallelism(spark), "valid_from")
+                           .sortWithinPartitions("valid_from", "purchase_id"),
+                           paths.history, ["valid_from"])
+    finally:
+        built.unpersist()
     empty = spark.createDataFrame([], T.StructType([f for f in HISTORY_TABLE.fields if f.name != "valid_from"]))
-    for day in sorted(stale):
+    for day in sorted(d for d in existing - fresh if d >= start):
         replace_partition(empty, paths.history, "valid_from", day)
     return read_history(spark, paths)

@@ -49,14 +49,14 @@ def write_partitioned(df: DataFrame, root: str, columns: list[str], mode: str =
        .write.mode(mode).partitionBy(*columns).parquet(root))
 
 
-def replace_partitions(df: DataFrame, root: str, column: str) -> None:
+def replace_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
     """Replace exactly the partitions present in ``df``, leave the rest.
 
     Uses dynamic partition overwrite, so an empty ``df`` changes nothing.
     """
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(column)
+       .partitionBy(*columns)
        .parquet(root))
 
 
@@ -83,3 +83,24 @@ def write_if_nonempty(df: DataFrame, root: str, column: str, value) -> bool:
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """A partitioned table with declared types; a missing table is empty."""
     return read_parquet_or_empty(spark, root, schema, infer=False)
+
+
+def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
+    """Values of ``column`` that have a folder holding data under ``root``.
+
+    Reads folder names only (one directory listing through the Hadoop file
+    system), not the files, so it stays cheap however large the table is.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    prefix = f"{column}="
+    values = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(status.getPath())):
+                values.append(name[len(prefix):])
+    return values

@@ -18,10 +18,9 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gmvlake.operators.reports import daily_approved_gmv
-from gmvlake.plans.pipeline import LakePaths, mark_done, read_history, read_progress, rebuild_history_from
+from gmvlake.plans.pipeline import LakePaths, done_days, mark_done_days, read_history, rebuild_history_from
 from gmvlake.sources.readers import read_landed_days
 
 MARKER_SCHEMA = "day date"
@@ -34,8 +33,7 @@ def publish_landed_days(spark: SparkSession, markers_root: str, days: list[dt.da
 
 def merged_days(spark: SparkSession, paths: LakePaths) -> set[dt.date]:
     """Landing days already merged into the history."""
-    rows = read_progress(spark, paths).where(F.col("step") == "history").select("day").distinct().collect()
-    return {r[0] for r in rows}
+    return done_days(spark, paths, "history")
 
 
 def merge_landed_days(spark: SparkSession, paths: LakePaths, days: list[dt.date]) -> None:
@@ -47,8 +45,7 @@ def merge_landed_days(spark: SparkSession, paths: LakePaths, days: list[dt.date]
     p, i, e = (read_landed_days(spark, paths.landing, log, replay).drop("day")
                for log in ("purchase", "item", "extra"))
     rebuild_history_from(spark, paths, start, p, i, e)
-    for day in days:
-        mark_done(spark, paths, "history", day)
+    mark_done_days(spark, paths, "history", days)
 
 
 def _batch_days(batch: DataFrame) -> list[dt.date]:
@@ -82,8 +79,8 @@ def stream_daily_gmv(spark: SparkSession, paths: LakePaths, markers_root: str, c
     """Live daily approved GMV: after each merged batch the result table is refreshed.
 
     The result is recomputed from the current history and written to a new
-    folder per batch (never over the one being read); ``result_root/latest``
-    names it. Returns the final result.
+    folder per batch, ``result_root/batch=N`` (never over a folder being
+    read). Returns the result after the last batch.
     """
     state = {"n": 0}
 
