@@ -93,6 +93,10 @@ def _differs(new: dict[str, Column], old: dict[str, Column]) -> Column:
     return reduce(or_, [~new[a].eqNullSafe(old[a]) for a in TRACKED])
 
 
+# Columns only stored versions carry, with their types.
+_STORED_ONLY = {"s_pid": "string", "s_td": "date", "s_valid_to": "date", "s_gmv": "double", "s_hash": "string"}
+
+
 def _stored_rows(stored: DataFrame) -> DataFrame:
     """Delivered or previously built versions as rows of the version frame."""
     return stored.select(
@@ -121,7 +125,10 @@ def build_versions(stored: DataFrame | None, purchases: DataFrame, items: DataFr
     end = parse_day(end) if end is not None else None
     start = parse_day(start) if start is not None else None
     events = day_winners(purchases, items, extras, end, start).withColumn("phase", F.lit(1))
-    rows = events if stored is None else events.unionByName(_stored_rows(stored), allowMissingColumns=True)
+    if stored is None:
+        rows = events.select("*", *[F.lit(None).cast(t).alias(c) for c, t in _STORED_ONLY.items()])
+    else:
+        rows = events.unionByName(_stored_rows(stored), allowMissingColumns=True)
 
     key = Window.partitionBy("purchase_id")
     ordered = key.orderBy("phase", "day")
