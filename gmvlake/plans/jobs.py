@@ -270,7 +270,8 @@ def snapshot_day_write(spark: SparkSession, folder: str, day=None) -> DataFrame:
     root = fresh_folder(spark, "snapshot")
     write_if_nonempty(slice_, root, "transaction_date", day)
     stored = read_partitioned(spark, root, SNAPSHOT_TABLE).where(F.col("transaction_date") == F.lit(day))
-    return stored.select("processing_date", *STATE_COLUMNS)
+    return stored.select("processing_date", "transaction_date",
+                         *[c for c in STATE_COLUMNS if c != "transaction_date"])
 
 
 def monthly_close(spark: SparkSession, folder: str, day=None) -> DataFrame:

@@ -314,7 +314,7 @@ INCREMENTAL_STATE_DAY_SQL = over_backfill(f", {_LATEST} SELECT {_STATE_COLS} FRO
 
 SNAPSHOT_DAY_WRITE_SQL = over_backfill(f"""
 , {_LATEST}
-SELECT {_BUSIEST} AS processing_date, {_STATE_COLS} FROM latest
+SELECT {_BUSIEST} AS processing_date, transaction_date, {_STATE_COLS.replace("transaction_date, ", "")} FROM latest
 WHERE transaction_date = {_BUSIEST}""", upto_busiest_day())
 
 MONTHLY_CLOSE_SQL = over_backfill(f"""
