@@ -139,3 +139,32 @@ def history_problems(history: DataFrame) -> DataFrame:
         F.when(F.col("same_hash") == 1, F.lit("same_hash")),
     ))
     return per_key.select("purchase_id", F.explode(problems).alias("problem"))
+
+
+# Subsidiary values the reports expect; anything else is a variant.
+KNOWN_SUBSIDIARIES = ["nacional", "internacional"]
+
+
+def subsidiary_variants(extras: DataFrame, max_length: int = 40) -> DataFrame:
+    """Subsidiary values other than the known ones, as delivered.
+
+    Reports group by the subsidiary as stored, so a case or white-space
+    variant (``NACIONAL``, `` nacional``) or a junk value splits GMV into
+    its own group. One row per distinct delivered value that is not exactly
+    a known one: its trimmed, lower-cased form, whether that form is known
+    (a fixable variant) or not (junk, also flagged when longer than
+    ``max_length``), its length, and how many events and purchases carry it.
+    """
+    sub = F.col("subsidiary")
+    odd = extras.where(sub.isNotNull() & ~sub.isin(KNOWN_SUBSIDIARIES))
+    out = odd.groupBy("subsidiary").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.countDistinct("purchase_id").alias("purchases"))
+    normal = F.lower(F.trim(sub))
+    return out.select(
+        "subsidiary",
+        normal.alias("normalized"),
+        normal.isin(KNOWN_SUBSIDIARIES).alias("fixable"),
+        F.length(sub).alias("length"),
+        (F.length(sub) > max_length).alias("too_long"),
+        "events", "purchases")

@@ -387,6 +387,11 @@ def orphan_item_events(spark: SparkSession, folder: str) -> DataFrame:
                                  read_stored_history(spark, folder))
 
 
+def subsidiary_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered subsidiary values that are not exactly a known subsidiary."""
+    return quality.subsidiary_variants(lake.logs(spark, folder)[2])
+
+
 def price_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases whose item price was corrected."""
     return quality.price_corrections(lake.logs(spark, folder)[1])

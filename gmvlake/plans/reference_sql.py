@@ -600,3 +600,12 @@ SELECT CAST(date_trunc('month', p.x) AS DATE) AS reference_month, e.subsidiary,
        sum(i.item_quantity * i.purchase_value) AS total, (SELECT max(x) FROM month_ends) AS as_of_date
 FROM p LEFT JOIN i USING (x, purchase_id) LEFT JOIN e USING (x, purchase_id)
 GROUP BY 1, 2"""
+
+SUBSIDIARY_VARIANTS_SQL = """
+SELECT subsidiary, lower(trim(subsidiary)) AS normalized,
+       lower(trim(subsidiary)) IN ('nacional', 'internacional') AS fixable,
+       CAST(length(subsidiary) AS INTEGER) AS length, length(subsidiary) > 40 AS too_long,
+       count(*) AS events, count(DISTINCT purchase_id) AS purchases
+FROM extra_info_events
+WHERE subsidiary IS NOT NULL AND subsidiary NOT IN ('nacional', 'internacional')
+GROUP BY subsidiary"""

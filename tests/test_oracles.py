@@ -32,6 +32,7 @@ CASES = {
     "event_quarantine": (jobs.event_quarantine, ref.EVENT_QUARANTINE_SQL),
     "monthly_snapshot_totals_v1": (jobs.monthly_snapshot_totals_v1, ref.MONTHLY_SNAPSHOT_TOTALS_V1_SQL),
     "history_close_or_insert_v1": (jobs.history_close_or_insert_v1, ref.HISTORY_CLOSE_OR_INSERT_V1_SQL),
+    "subsidiary_variants": (jobs.subsidiary_variants, ref.SUBSIDIARY_VARIANTS_SQL),
 }
 
 
