@@ -91,9 +91,15 @@ def orphan_events(purchases: DataFrame, others: dict[str, DataFrame], history: D
 
 
 def price_corrections(items: DataFrame) -> DataFrame:
-    """Purchases whose item price changed after the first item event."""
-    ev = items.where(F.col("purchase_id").isNotNull() & F.col(ORDER_COLUMN).isNotNull()
-                     & F.col("purchase_value").isNotNull())
+    """Purchases whose item price changed after the first item event.
+
+    Exact repeats of (purchase, time, price) cannot add a change, so they
+    are collapsed first with a map-side-combined aggregation; the
+    per-purchase window then sees each distinct priced event once.
+    """
+    ev = (items.where(F.col("purchase_id").isNotNull() & F.col(ORDER_COLUMN).isNotNull()
+                      & F.col("purchase_value").isNotNull())
+          .groupBy("purchase_id", ORDER_COLUMN, "purchase_value").agg(F.count(F.lit(1)).alias("_n")))
     w = Window.partitionBy("purchase_id").orderBy(ORDER_COLUMN, "purchase_value")
     marked = ev.select("purchase_id", ORDER_COLUMN, "purchase_value",
                        (F.lag("purchase_value").over(w) != F.col("purchase_value")).alias("changed"))

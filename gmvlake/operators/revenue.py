@@ -28,14 +28,21 @@ from gmvlake.functions.days import parse_day
 ITEM_KEYS = ["prod_item_id", "prod_item_partition"]
 
 
+def _midnight(day: dt.date):
+    """Zone-free timestamp literal for the start of ``day``.
+
+    Built from text so the session time zone never shifts the bound.
+    """
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def released_in_period(purchases: DataFrame, start=None, end=None) -> DataFrame:
     """Released purchases, optionally with order day in [start, end]."""
     out = purchases.where(F.col("release_date").isNotNull())
     if start is not None:
-        out = out.where(F.col("order_date") >= F.lit(dt.datetime.combine(parse_day(start), dt.time())))
+        out = out.where(F.col("order_date") >= _midnight(parse_day(start)))
     if end is not None:
-        upper = dt.datetime.combine(parse_day(end) + dt.timedelta(days=1), dt.time())
-        out = out.where(F.col("order_date") < F.lit(upper))
+        out = out.where(F.col("order_date") < _midnight(parse_day(end) + dt.timedelta(days=1)))
     return out
 
 

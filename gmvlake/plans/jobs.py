@@ -192,7 +192,12 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_price_quantiles(lake.history(spark, folder))
 
 
-def history_analysis_view(spark: SparkSession, folder: str) -> DataFrame:
+def _day_spread(files_per_day: int):
+    """Bucket splitting one day's rows over ``files_per_day`` writer tasks."""
+    return F.pmod(F.hash("purchase_id"), F.lit(files_per_day))
+
+
+def history_analysis_view(spark: SparkSession, folder: str, files_per_day: int = 1) -> DataFrame:
     """Serve the history as a table and publish the analysis view over it.
 
     The history is written partitioned by transaction_date and declared as
@@ -201,7 +206,8 @@ def history_analysis_view(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = fresh_folder(spark, "served-history")
     hist = lake.history(spark, folder)
-    write_partitioned(hist, root, ["transaction_date"])
+    write_partitioned(hist, root, ["transaction_date"], spread=_day_spread(files_per_day),
+                      sort_within=("purchase_id",))
     types = {f.name: f.dataType for f in HISTORY_TABLE.fields}
     types.update(valid_to=T.DateType(), is_current=T.BooleanType())
     served_schema = T.StructType([T.StructField(c, types[c], True)
@@ -311,11 +317,15 @@ def subsidiary_totals(spark: SparkSession, folder: str, days: list | None = None
     return reports.subsidiary_totals(closes, all_closes)
 
 
-def fact_purchase_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the typed fact_purchase table, partitioned by transaction_date."""
+def fact_purchase_load(spark: SparkSession, folder: str, files_per_day: int = 1) -> DataFrame:
+    """Load the typed fact_purchase table, partitioned by transaction_date.
+
+    ``files_per_day`` splits each day over that many writer tasks and files.
+    """
     root = fresh_folder(spark, "fact-purchase")
     rows = reports.fact_purchase_rows(lake.history(spark, folder))
-    write_partitioned(rows, root, ["transaction_date"])
+    write_partitioned(rows, root, ["transaction_date"], spread=_day_spread(files_per_day),
+                      sort_within=("purchase_id",))
     table = declare_table(spark, "fact_purchase", FACT_PURCHASE, ["transaction_date"], root)
     return table.select("transaction_date", "purchase_id", "subsidiary", "item_quantity",
                         "unit_price", "item_gmv")
