@@ -135,6 +135,11 @@ def build_versions(stored: DataFrame | None, purchases: DataFrame, items: DataFr
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     phase = F.col("phase")
 
+    # Stored rows equal in (purchase_id, valid_from) are copies: keep one.
+    copy = F.coalesce((phase == 0) & (F.lag("phase").over(ordered) == 0)
+                      & (F.lag("day").over(ordered) == F.col("day")), F.lit(False))
+    rows = rows.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
+
     # The seed is the last stored version: the stored row not followed by another.
     rows = rows.withColumn(
         "is_seed", (phase == 0) & (F.coalesce(F.lead("phase").over(ordered), F.lit(1)) == 1))

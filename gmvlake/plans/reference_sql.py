@@ -76,7 +76,8 @@ st AS (
          item_quantity, unit_price, subsidiary, CAST(NULL AS VARCHAR) AS p_pid,
          CAST(NULL AS VARCHAR) AS i_pid, prod_item_id AS s_pid, transaction_date AS s_td,
          valid_to AS s_valid_to, item_gmv AS s_gmv, hash_diff AS s_hash
-  FROM purchase_history),
+  FROM purchase_history
+  QUALIFY row_number() OVER (PARTITION BY purchase_id, valid_from) = 1),
 u AS (SELECT * FROM ev UNION ALL SELECT * FROM st),
 u1 AS (SELECT *, phase = 0 AND coalesce(lead(phase) OVER w, 1) = 1 AS is_seed FROM u
        WINDOW w AS (PARTITION BY purchase_id ORDER BY phase, day)),

@@ -133,3 +133,13 @@ def test_revenue_tie_and_last_hour_of_the_year(spark):
     assert [(r.producer_id, float(r.revenue)) for r in top] == [(10, 5.0)]
     both = top_producers(p, i, 2021, 5).collect()
     assert [r.producer_id for r in both] == [10, 20]
+
+
+def test_copied_stored_versions_count_once(spark, sf001):
+    from gmvlake.plans import lake
+    from gmvlake.sources.readers import read_stored_history
+    stored = read_stored_history(spark, sf001)
+    logs = lake.logs(spark, sf001)
+    once = backfill(stored, *logs)
+    twice = backfill(stored.unionByName(stored.limit(10)), *logs)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
