@@ -253,14 +253,14 @@ def new_purchases(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Purchases first seen on landing day D and which logs had them."""
     day = parse_day(day) if day is not None else lake.busiest_day(spark, folder)
     v = lake.versions(spark, folder, end=day)
-    firsts = latest_versions_first(v)
+    firsts = _first_versions(v)
     hit = firsts.where(F.col("valid_from") == F.lit(day))
     sources = F.concat_ws(",", F.when(F.col("has_p"), F.lit("purchase")),
                           F.when(F.col("has_i"), F.lit("item")), F.when(F.col("has_e"), F.lit("extra")))
     return hit.select("purchase_id", sources.alias("sources"))
 
 
-def latest_versions_first(v: DataFrame) -> DataFrame:
+def _first_versions(v: DataFrame) -> DataFrame:
     """Each purchase's first version (smallest valid_from), with its flags."""
     best = v.groupBy("purchase_id").agg(F.min(F.struct(
         "valid_from", "has_p", "has_i", "has_e")).alias("m"))
