@@ -38,7 +38,7 @@ from gmvlake.operators.history import (
     resolve,
     storage_rows,
 )
-from gmvlake.operators.reports import monthly_close_rows
+from gmvlake.functions.days import reference_month
 from gmvlake.sources.readers import read_day_batch
 from gmvlake.sources.schemas import HISTORY_TABLE, STATE_COLUMNS
 from gmvlake.sources.sinks import (
@@ -63,6 +63,7 @@ MONTHLY_TABLE = T.StructType([
     T.StructField("reference_month", T.DateType(), True),
     T.StructField("subsidiary", T.StringType(), True),
     T.StructField("monthly_gmv", T.DoubleType(), True),
+    T.StructField("purchases", T.LongType(), True),
     T.StructField("created_at", T.TimestampNTZType(), True),
     T.StructField("as_of_date", T.DateType(), True),
 ])
@@ -166,34 +167,41 @@ def _day_logs(spark: SparkSession, landing: str, day: dt.date) -> tuple[DataFram
     return tuple(read_day_batch(spark, landing, log, day).drop("day") for log in ("purchase", "item", "extra"))
 
 
-def prior_state(spark: SparkSession, paths: LakePaths, day) -> DataFrame:
-    """Each purchase's latest stored version before ``day``, kept for reuse.
+def prior_state(spark: SparkSession, paths: LakePaths, day, keys: DataFrame | None = None) -> DataFrame:
+    """Latest stored version before ``day`` of each purchase (or of ``keys``).
 
-    Persisted (memory and disk) because the merge and the monthly close both
-    read it; a lost executor recomputes its blocks from the history table.
+    With ``keys`` the history is semi-joined to those purchases before the
+    aggregation, so only their versions are shuffled; at scale Spark can
+    also prune the history scan with a runtime Bloom filter built from the
+    (small) key side.
     """
     day = parse_day(day)
     prior = read_history_table(spark, paths).where(F.col("valid_from") < F.lit(day))
-    return latest_versions(prior).persist(StorageLevel.MEMORY_AND_DISK)
+    if keys is not None:
+        prior = prior.join(keys, "purchase_id", "left_semi")
+    return latest_versions(prior)
 
 
-def history_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.datetime | None = None,
-                 prior_latest: DataFrame | None = None) -> None:
+def history_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.datetime | None = None) -> None:
     """Merge day D's events into the history: write versions opened on D.
 
-    Reads only D's landing folders and history partitions before D.
-    Raises ValueError when D is older than the latest stored valid_from.
+    Reads D's landing folders and, for the purchases seen on D only, their
+    latest version before D. Raises ValueError when D is older than the
+    latest stored valid_from.
     """
     day = parse_day(day)
     latest = latest_stored_day(spark, paths)
     if latest is not None and day < latest:
         raise ValueError(f"day {day} is older than the latest stored version ({latest})")
-    prior_latest = prior_latest if prior_latest is not None else prior_state(spark, paths, day)
     p, i, e = _day_logs(spark, paths.landing, day)
-    winners = day_winners(p, i, e, end=day, start=day)
-    opened = merge_day(prior_latest, winners, day)
-    rows = storage_rows(opened, created_at or _now()).drop("valid_from")
-    replace_partition(rows, paths.history, "valid_from", day)
+    winners = day_winners(p, i, e, end=day, start=day).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        prior_latest = prior_state(spark, paths, day, winners.select("purchase_id"))
+        opened = merge_day(prior_latest, winners, day)
+        rows = storage_rows(opened, created_at or _now()).drop("valid_from")
+        replace_partition(rows, paths.history, "valid_from", day)
+    finally:
+        winners.unpersist()
     mark_done(spark, paths, "history", day)
 
 
@@ -221,22 +229,62 @@ def snapshot_step(spark: SparkSession, paths: LakePaths, day) -> bool:
     return written
 
 
-def monthly_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.datetime | None = None,
-                 prior_latest: DataFrame | None = None) -> None:
+def _close_parts(state: DataFrame, sign: int) -> DataFrame:
+    """Signed contributions of purchase states to monthly groups."""
+    return state.select(reference_month("transaction_date").alias("reference_month"), "subsidiary",
+                        (F.col("item_gmv") * F.lit(float(sign))).alias("monthly_gmv"),
+                        F.lit(sign).cast("bigint").alias("purchases"))
+
+
+def reusable_close(spark: SparkSession, paths: LakePaths, day: dt.date) -> dt.date | None:
+    """The latest close before ``day`` that the history still agrees with.
+
+    It must be recorded as done after every history change on or before
+    it, and no history partition may lie between it and ``day``; otherwise
+    None (the close is then recomputed in full).
+    """
+    closes = [dt.date.fromisoformat(v) for v in partition_values(spark, paths.monthly, "as_of_date")]
+    earlier = [c for c in closes if c < day]
+    if not earlier:
+        return None
+    previous = max(earlier)
+    stored = [dt.date.fromisoformat(v) for v in partition_values(spark, paths.history, "valid_from")]
+    if any(previous < d < day for d in stored):
+        return None
+    log = read_progress(spark, paths)
+    close_done = log.where((F.col("step") == "monthly") & (F.col("day") == F.lit(previous))) \
+        .agg(F.max("done_at")).first()[0]
+    history_done = log.where((F.col("step") == "history") & (F.col("day") <= F.lit(previous))) \
+        .agg(F.max("done_at")).first()[0]
+    if close_done is None or (history_done is not None and history_done > close_done):
+        return None
+    return previous
+
+
+def monthly_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.datetime | None = None) -> None:
     """Replace the monthly close stored under as_of_date D.
 
-    State after D is the prior state with the purchases that opened a
-    version on D replaced by that version: an anti-join against the day's
-    (small) new versions, so the prior state is not shuffled again.
+    Incremental when the previous close is reusable: that close's groups,
+    plus the versions opened on D, minus the versions they replace. Only the
+    day's purchases are read from the history. Group purchase counts drop
+    groups that become empty. Otherwise the close is computed from every
+    purchase's latest version.
     """
     day = parse_day(day)
-    prior_latest = prior_latest if prior_latest is not None else prior_state(spark, paths, day)
+    previous = reusable_close(spark, paths, day)
     opened = _opened_on(spark, paths, day).select(*STATE_COLUMNS)
-    after = prior_latest.select(*STATE_COLUMNS).join(opened.select("purchase_id"), "purchase_id",
-                                                     "left_anti").unionByName(opened)
-    close = monthly_close_rows(after, day).select(
-        "reference_month", "subsidiary", "monthly_gmv",
-        F.lit(created_at or _now()).cast("timestamp_ntz").alias("created_at"))
+    if previous is None:
+        parts = _close_parts(latest_versions(read_history_table(spark, paths)
+                                             .where(F.col("valid_from") <= F.lit(day))), 1)
+    else:
+        replaced = prior_state(spark, paths, day, opened.select("purchase_id"))
+        before = read_monthly(spark, paths).where(F.col("as_of_date") == F.lit(previous)).select(
+            "reference_month", "subsidiary", "monthly_gmv", "purchases")
+        parts = before.unionByName(_close_parts(opened, 1)).unionByName(_close_parts(replaced, -1))
+    close = (parts.groupBy("reference_month", "subsidiary")
+             .agg(F.sum("monthly_gmv").alias("monthly_gmv"), F.sum("purchases").alias("purchases"))
+             .where(F.col("purchases") > 0)
+             .withColumn("created_at", F.lit(created_at or _now()).cast("timestamp_ntz")))
     replace_partition(close.coalesce(1), paths.monthly, "as_of_date", day)
     mark_done(spark, paths, "monthly", day)
 
@@ -244,18 +292,15 @@ def monthly_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.date
 def run_day(spark: SparkSession, paths: LakePaths, day, created_at: dt.datetime | None = None) -> None:
     """Process one landing day: history merge, snapshot slice, monthly close.
 
-    The history table is read once; the prior state feeds both the merge
-    and the monthly close.
+    Work is proportional to the day: the merge and the close read the
+    history only for the purchases seen on the day (plus a full close when
+    no reusable previous close exists, e.g. on the first run).
     """
     day = parse_day(day)
     stamp = created_at or _now()
-    prior_latest = prior_state(spark, paths, day)
-    try:
-        history_step(spark, paths, day, stamp, prior_latest)
-        snapshot_step(spark, paths, day)
-        monthly_step(spark, paths, day, stamp, prior_latest)
-    finally:
-        prior_latest.unpersist()
+    history_step(spark, paths, day, stamp)
+    snapshot_step(spark, paths, day)
+    monthly_step(spark, paths, day, stamp)
 
 
 def run_range(spark: SparkSession, paths: LakePaths, start=None, end=None,
@@ -313,4 +358,7 @@ def rebuild_history_from(spark: SparkSession, paths: LakePaths, start, purchases
     empty = spark.createDataFrame([], T.StructType([f for f in HISTORY_TABLE.fields if f.name != "valid_from"]))
     for day in sorted(d for d in existing - fresh if d >= start):
         replace_partition(empty, paths.history, "valid_from", day)
+    touched = sorted(d for d in existing | fresh if d >= start)
+    if touched:
+        mark_done_days(spark, paths, "history", touched)
     return read_history(spark, paths)

@@ -6,11 +6,13 @@ landings, time-suffixed landing strings and unusable rows.
 """
 
 import datetime as dt
+import math
 import random
 
 import pytest
 
-from gmvlake.operators.history import backfill
+from gmvlake.operators.history import backfill, build_versions
+from gmvlake.operators.reports import closes_as_of
 from gmvlake.plans.pipeline import (
     LakePaths,
     read_history,
@@ -115,6 +117,16 @@ def test_day_by_day_equals_backfill(spark, logs, tmp_path):
     run_day(spark, paths, last)
     after = tables()
     assert before == after
+    # Every stored close (the first computed in full, later ones from the
+    # previous close plus the day's changes) equals the close computed from
+    # the one-job history.
+    stored = {(r.as_of_date, r.reference_month, r.subsidiary): r.monthly_gmv
+              for r in read_monthly(spark, paths).collect()}
+    days = sorted({k[0] for k in stored})
+    expected = {(r.as_of_date, r.reference_month, r.subsidiary): r.monthly_gmv
+                for r in closes_as_of(build_versions(None, *logs), days).collect()}
+    assert stored.keys() == expected.keys()
+    assert all(math.isclose(stored[k], expected[k], rel_tol=1e-9, abs_tol=1e-6) for k in stored)
     # One monthly close per processed day with any purchase known; an older day is refused.
     known_from = read_history(spark, paths).agg(F.min("valid_from")).first()[0]
     closes = read_monthly(spark, paths).select("as_of_date").distinct().count()
