@@ -11,11 +11,12 @@ import random
 
 import pytest
 
-from gmvlake.operators.history import backfill, build_versions
-from gmvlake.operators.reports import closes_as_of
+from gmvlake.operators.history import backfill, build_versions, latest_versions
+from gmvlake.operators.reports import closes_as_of, monthly_close_rows
 from gmvlake.plans.pipeline import (
     LakePaths,
     read_history,
+    read_history_table,
     read_monthly,
     read_snapshot,
     rebuild_history_from,
@@ -147,3 +148,24 @@ def test_rebuild_from_any_day_equals_backfill(spark, logs, tmp_path, start):
         rebuild_history_from(spark, paths, DAY0 - dt.timedelta(days=1), *logs)
         got = rebuild_history_from(spark, paths, start, *logs)
     assert _rows(got) == _rows(backfill(None, *logs))
+
+
+def test_close_after_a_rebuild_is_recomputed(spark, logs, tmp_path):
+    paths = LakePaths.under(str(tmp_path / "landing"), str(tmp_path / "lake"))
+    _land(spark, logs, paths.landing)
+    first, stop = DAY0 - dt.timedelta(days=1), DAY0 + dt.timedelta(days=4)
+    run_range(spark, paths, first, stop)
+    # Rebuild the processed days without the subsidiary events: the close
+    # stored for ``stop`` no longer agrees with the history.
+    p, i, e = logs
+    upto = landing_day("transaction_date") <= F.lit(stop)
+    rebuild_history_from(spark, paths, first, p.where(upto), i.where(upto), e.where(F.lit(False)))
+    last = DAY0 + dt.timedelta(days=DAYS + 3)
+    run_range(spark, paths, stop + dt.timedelta(days=1), last)
+    stored = {(r.reference_month, r.subsidiary): r.monthly_gmv
+              for r in read_monthly(spark, paths).where(F.col("as_of_date") == F.lit(last)).collect()}
+    state = latest_versions(read_history_table(spark, paths).where(F.col("valid_from") <= F.lit(last)))
+    expected = {(r.reference_month, r.subsidiary): r.monthly_gmv
+                for r in monthly_close_rows(state, last).collect()}
+    assert stored.keys() == expected.keys()
+    assert all(math.isclose(stored[k], expected[k], rel_tol=1e-9, abs_tol=1e-6) for k in stored)
