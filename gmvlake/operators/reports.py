@@ -18,6 +18,9 @@ from gmvlake.functions.hashing import row_hash
 from gmvlake.operators.history import expand_as_of
 from gmvlake.sources.schemas import STATE_COLUMNS
 
+# Relative size below which a difference between two GMV sums is rounding noise.
+RESTATEMENT_TOLERANCE = 1e-9
+
 APPROVED = "APROVADA"
 CANCELLED = "CANCELADA"
 REFUNDED = "REEMBOLSADA"
@@ -98,7 +101,10 @@ def gmv_restatements(closes: DataFrame, a: dt.date, b: dt.date) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("as_of_date") == F.lit(b), F.col("monthly_gmv"))), F.lit(0.0)).alias("gmv_b"),
     )
     out = out.withColumn("change", F.col("gmv_b") - F.col("gmv_a"))
-    return out.where(F.col("change") != 0)
+    # Sums of the same purchases can differ in the last bits when added in a
+    # different order; a change must exceed that rounding noise.
+    noise = F.lit(RESTATEMENT_TOLERANCE) * F.greatest(F.abs("gmv_a"), F.abs("gmv_b"), F.lit(1.0))
+    return out.where(F.abs(F.col("change")) > noise)
 
 
 def subsidiary_totals(closes: DataFrame, all_closes: bool = False) -> DataFrame:

@@ -337,7 +337,8 @@ SELECT coalesce(a.reference_month, b.reference_month) AS reference_month,
        coalesce(a.monthly_gmv, 0) AS gmv_a, coalesce(b.monthly_gmv, 0) AS gmv_b,
        coalesce(b.monthly_gmv, 0) - coalesce(a.monthly_gmv, 0) AS change
 FROM a FULL JOIN b ON a.reference_month = b.reference_month AND a.subsidiary IS NOT DISTINCT FROM b.subsidiary
-WHERE coalesce(b.monthly_gmv, 0) - coalesce(a.monthly_gmv, 0) <> 0""")
+WHERE abs(coalesce(b.monthly_gmv, 0) - coalesce(a.monthly_gmv, 0))
+      > 1e-9 * greatest(abs(coalesce(a.monthly_gmv, 0)), abs(coalesce(b.monthly_gmv, 0)), 1.0)""")
 
 _EVENT_MONTH_ENDS = f"""as_of_days AS (
   SELECT DISTINCT CAST(last_day(day) AS DATE) AS x FROM (
