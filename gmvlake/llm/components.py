@@ -24,6 +24,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("high", F.col("m").alias("low"))).distinct()
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node that hangs on none."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("low").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """The smallest node reachable from every linked node: ``node``, ``component``.
 
@@ -34,12 +41,7 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     edges = written(links.where(F.col(a) != F.col(b))
                     .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links")
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first()
-        if now == state or not now[0]:
-            break
-        state = now
+    while not _are_stars(edges):
         edges = written(_small_star(_large_star(edges)), "links")
     stars = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())

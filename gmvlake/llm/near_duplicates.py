@@ -12,8 +12,9 @@ How links are found:
    signature positions, 1 / similarity on average, and a document descends to
    the children named by its values there. Similar documents stay together in
    some node of a tree; independent trees repeat this up to the wanted recall.
-3. In every node all documents are held against its smallest id. These links
-   are linear in the node's size and settle large groups of copies.
+3. In every node all documents are held against one of them: the one that meets
+   the most others over all trees, which in a group of edited copies is the text they
+   were made from. These links are linear in the node's size and settle large groups.
 4. What is left are nodes with documents of several groups. In small ones, the
    documents outside the first one's group are compared with all others; large ones
    branch again. Pairs already in one group are not looked at.
@@ -37,14 +38,14 @@ from gmvlake.llm.hashing import RollingHash, mix, random_words
 from gmvlake.llm.tables import broadcast_if_small, written
 from gmvlake.llm.texts import blocks, split_words
 
-POSITIONS = 64
-#: Differing 4-bit sketch values up to which a pair is a candidate: over four
-#: standard deviations above the 12 expected of two sets that share 80 %.
-MOST_DIFFERENT = 26
+#: Minwise values of a set: all go into the sketch by four bits each, the first ones name tree nodes.
+POSITIONS, BRANCHING = 256, 64
+#: Standard deviations of the sketch's error that a candidate pair may lie below the wanted similarity.
+TOLERANCE = 4.5
 #: Levels that a tree branches before its nodes are first looked at.
 DEPTH = 3
 #: Documents outside a node's main group up to which it is compared exhaustively.
-SMALL_NODE = 200
+SMALL_NODE = 500
 #: Levels after which nodes that still did not fall apart are compared anyway.
 LAST_DEPTH = 40
 
@@ -52,8 +53,8 @@ _seeds = random_words(5, 2 * POSITIONS)
 _XOR, _ODD = (_seeds[:POSITIONS] >> np.uint64(32)).astype(np.uint32), (_seeds[POSITIONS:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _hasher = RollingHash()
 
-_SKETCH = [f"s{i}" for i in range(4)]
-_SIGNATURE_COLUMNS = "doc_id long, n_shingles long, set_key binary, signature binary, s0 long, s1 long, s2 long, s3 long"
+_SKETCH = [f"s{i}" for i in range(POSITIONS // 16)]
+_SIGNATURE_COLUMNS = "doc_id long, n_shingles long, set_key binary, signature binary, " + ", ".join(f"{s} long" for s in _SKETCH)
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,13 +79,13 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             for j in range(POSITIONS if len(full) else 0):
                 least[full, j] = np.minimum.reduceat((short ^ _XOR[j]) * _ODD[j], first[full])
             values = (mix(least.astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
-            nibbles = (values & 15).astype(np.uint64).reshape(-1, 4, 16) << np.arange(0, 64, 4, dtype=np.uint64)
+            nibbles = (values & 15).astype(np.uint64).reshape(-1, POSITIONS // 16, 16) << np.arange(0, 64, 4, dtype=np.uint64)
             sketch = np.bitwise_or.reduce(nibbles, axis=2).view(np.int64)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0).slice(row, end - row),
                 "n_shingles": pa.array([len(sets.get(i, ())) for i in range(end - row)], pa.int64()),
                 "set_key": pa.array([hashlib.blake2b(sets[i].tobytes(), digest_size=16).digest() if i in sets else None for i in range(end - row)], pa.binary()),
-                "signature": pa.array([v.tobytes() for v in values], pa.binary()),
+                "signature": pa.array([v.tobytes() for v in values[:, :BRANCHING]], pa.binary()),
             } | {name: pa.array(sketch[:, i]) for i, name in enumerate(_SKETCH)})
 
 
@@ -100,16 +101,15 @@ def trees_for(recall: float, similarity: float, depth: int = DEPTH) -> int:
 def _branch(batches: Iterator[pa.RecordBatch], levels: int, second: float) -> Iterator[pa.RecordBatch]:
     """Each row's path continued by ``levels`` levels; children depend on the path and the values chosen."""
     for batch in batches:
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, POSITIONS)
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, BRANCHING)
         path, row = batch.column("path").to_numpy().view(np.uint64), np.arange(len(batch))
         for _ in range(levels):
             choice = mix(path + np.uint64(1))
             again = np.flatnonzero((choice >> np.uint64(40)).astype(float) < second * 2**24)
-            position = np.concatenate([choice % np.uint64(POSITIONS), (choice[again] >> np.uint64(8)) % np.uint64(POSITIONS)])
+            position = np.concatenate([choice % np.uint64(BRANCHING), (choice[again] >> np.uint64(8)) % np.uint64(BRANCHING)])
             path, row = np.concatenate([path, path[again]]), np.concatenate([row, row[again]])
             path = mix(path + (position << np.uint64(32)) + values[row, position.astype(int)] * np.uint64(0x9E3779B97F4A7C15))
-        kept = pa.array(row)
-        yield pa.RecordBatch.from_pydict({"path": pa.array(path.view(np.int64))} | {c: batch.column(c).take(kept) for c in ("doc_id", "n_shingles", *_SKETCH)})
+        yield pa.RecordBatch.from_pydict({"path": pa.array(path.view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(row))})
 
 
 def _similar(a: str, b: str, percent: int):
@@ -121,34 +121,38 @@ def _similar(a: str, b: str, percent: int):
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
         differing.append(F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111))))
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (sum(differing[1:], differing[0]) <= MOST_DIFFERENT)
+    share = (1 - percent / 100) * 15 / 16
+    most = int(POSITIONS * share + TOLERANCE * math.sqrt(POSITIONS * share * (1 - share)))
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (sum(differing[1:], differing[0]) <= most)
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    def sets(column: str, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        last, found = None, None
-        for text in batch.column(column):
-            if last is None or text.as_py() != last:
-                last = text.as_py()
-                raw = np.frombuffer(last.encode(), np.uint8)
-                found = np.unique(shingle_hashes(raw, np.array([0, len(raw)]), width)[0])
-            yield found
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, end, data, offsets in blocks(batch):
+            hashes, first = shingle_hashes(data, offsets, width)
+            sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).slice(row, end - row), "shingles": pa.array(sets, pa.binary())})
+
 
+def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         good = []
-        for a, b in zip(sets("text_a", batch), sets("text_b", batch)):
-            shared = len(a) + len(b) - len(np.union1d(a, b))
-            good.append(100 * shared >= percent * (len(a) + len(b) - shared))
+        for a, b in zip(batch.column("set_a"), batch.column("set_b")):
+            both = np.frombuffer(b"".join([a.as_buffer(), b.as_buffer()]), np.uint64).copy()
+            both.sort()
+            shared = int((both[1:] == both[:-1]).sum())
+            good.append(100 * shared >= percent * (len(both) - shared))
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough, from a stored table of candidates."""
     asked = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
-    texts = documents.join(broadcast_if_small(asked), "doc_id", "left_semi")
-    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(partial(_confirm, width=width, percent=percent), "a long, b long")
+    sets = documents.join(broadcast_if_small(asked), "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), "doc_id long, shingles binary")
+    sets = written(sets.dropDuplicates(["doc_id"]), "shingle-sets")
+    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
+    return both.select("a", "b", "set_a", "set_b").mapInArrow(partial(_confirm, percent=percent), "a long, b long")
 
 
 def _labelled(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
@@ -174,16 +178,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, rec
     same = written(signatures.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first")), "sets")
     folded = written(signatures.select("doc_id", "n_shingles", "set_key").join(same, "set_key", "left")
                      .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "folded")
-    single = signatures.join(same.select(F.col("first").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id"])
+    single = written(signatures.join(same.select(F.col("first").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id"]), "distinct-sets")
 
     second = 100 / percent - 1
-    grow = lambda rows, levels: rows.mapInArrow(partial(_branch, levels=levels, second=second), "path long, doc_id long, n_shingles long, s0 long, s1 long, s2 long, s3 long")
+    grow = lambda rows, levels: rows.mapInArrow(partial(_branch, levels=levels, second=second), "path long, doc_id long")
     trees = [int(x) for x in random_words(7, trees_for(recall, percent / 100)).view(np.int64)]
     rows, depth = grow(single.withColumn("path", F.explode(F.array(*map(F.lit, trees)))), DEPTH), DEPTH
-    links, groups = None, None
+    links, groups, tested = None, None, None
     while True:
-        nodes = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader")).where("n > 1")
-        active = written(rows.join(nodes.drop("n"), "path"), "nodes")
+        nodes = rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
+        shared = written(rows.join(nodes, "path"), "nodes")
+        meets = written(shared.groupBy("doc_id").agg(F.sum("n").alias("meets")), "meets")
+        leaders = shared.select("path", "doc_id").join(meets, "doc_id").groupBy("path").agg(F.max_by("doc_id", "meets").alias("leader"))
+        active = written(shared.drop("n").join(leaders, "path").join(single.select("doc_id", "n_shingles", *_SKETCH), "doc_id"), "nodes")
         for stage in ("leaders", "others"):
             seen = _labelled(active, groups)
             if stage == "leaders":
@@ -196,7 +203,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, rec
                 part = seen.join(small, "path", "left_semi")
                 found = (part.where("label <> main").alias("a").join(part.alias("b"), F.col("a.path") == F.col("b.path"))
                          .where(F.col("a.label") != F.col("b.label")).where(_similar("a", "b", percent)))
-            pairs = written(found.select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct(), "pairs")
+            pairs = found.select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
+            pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+            if groups is not None and pairs.isEmpty():
+                continue
+            tested = pairs if tested is None else tested.unionByName(pairs)
             good = confirmed(pairs, documents, width, percent)
             links = written(good if links is None else links.unionByName(good), "links")
             groups = written(components(links, "a", "b"), "components")
