@@ -56,6 +56,12 @@ def cut(data: np.ndarray, offsets: np.ndarray, special: np.ndarray) -> tuple[pa.
     return pieces.dictionary_encode(), first
 
 
+def begins_word(character: str, special: np.ndarray) -> bool:
+    """Whether a text may be cut before a space that this character follows."""
+    byte = character.encode()[0]
+    return not (_MAYBE_SPACE[byte] or special[byte])
+
+
 class Remembered:
     """Results of a function over lists of pieces, kept for pieces seen before."""
 

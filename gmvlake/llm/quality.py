@@ -56,9 +56,12 @@ class Model:
         laid = np.zeros(first[-1] * HALF_CHUNK, np.uint8)
         for i, start in enumerate(first[:-1] * HALF_CHUNK):
             laid[start:start + offsets[i + 1] - offsets[i]] = data[offsets[i]:offsets[i + 1]]
-        best = self.responses(laid).reshape(first[-1], HALF_CHUNK // 2, FILTERS).max(axis=1)
-        last = np.zeros(len(best), bool)
+        responses = self.responses(laid).reshape(first[-1], HALF_CHUNK // 2, FILTERS)
+        last = np.zeros(len(responses), bool)
         last[first[1:] - 1] = True
+        # The last filters of a text would reach into the next one; what they should read is zeros.
+        responses[last, 1 - WIDTH // 2:] = np.tile(self.embedding[0], WIDTH) @ self.filters
+        best = responses.max(axis=1)
         chunks = np.where(last[:, None], best, np.maximum(best, np.roll(best, -1, axis=0)))
         # The half chunk at a text's end is part of the chunk before it, unless it is the only one.
         chunks[last & ~np.isin(np.arange(len(best)), first[:-1])] = -np.inf

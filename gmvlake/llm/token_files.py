@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gmvlake.llm.pieces import PIECE_BLOCK_BYTES, Remembered, cut, gather
+from gmvlake.llm.pieces import PIECE_BLOCK_BYTES, Remembered, begins_word, cut, gather
 from gmvlake.llm.texts import blocks
 from gmvlake.llm.vocabulary import Vocabulary
 
@@ -119,21 +119,41 @@ class Coder:
         return out.reshape(-1)[:n]
 
 
+#: Pieces handed to the library as one text; it is slower with single pieces.
+JOINED = 100
+
+
+def _by_library(pieces: list[str], tokenizer, sizes: np.ndarray, special: np.ndarray) -> list[bytes]:
+    """Ids of each piece. Pieces that begin with a space and a word stay apart when joined."""
+    joins = [len(p) > 1 and p[0] == " " and begins_word(p[1], special) for p in pieces]
+    order = sorted(range(len(pieces)), key=joins.__getitem__)
+    alone = joins.count(False)
+    texts = [pieces[i] for i in order[:alone]] + ["".join([pieces[i] for i in order[at:at + JOINED]]) for at in range(alone, len(order), JOINED)]
+    ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
+    ends = np.searchsorted(np.cumsum(sizes[flat]), np.cumsum([len(pieces[i].encode()) for i in order]), side="right")
+    out, last = [b""] * len(pieces), 0
+    for i, end in zip(order, ends.tolist()):
+        out[i], last = flat[last:end].tobytes(), end
+    return out
+
+
 @cache
-def _library(source: str) -> Remembered:
+def _library(vocabulary: Vocabulary) -> Remembered:
     """The tokenizers library over distinct pieces, one for each worker."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(source)
+    tokenizer = Tokenizer.from_str(vocabulary.source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Remembered(lambda pieces: [np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    sizes = np.array([len(b) for b in vocabulary.token_bytes])
+    return Remembered(partial(_by_library, tokenizer=tokenizer, sizes=sizes, special=vocabulary.special_bytes))
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Document ids, token ids with the end id after each document, and where each document's ids begin."""
-    remembered = _library(vocabulary.source)
+    remembered = _library(vocabulary)
     for batch in batches:
         for row, end, data, offsets in blocks(batch, size=PIECE_BLOCK_BYTES):
             pieces, first = cut(data, offsets, vocabulary.special_bytes)
