@@ -44,8 +44,8 @@ POSITIONS, BRANCHING = 256, 64
 TOLERANCE = 4.5
 #: Levels that a tree branches before its nodes are first looked at.
 DEPTH = 3
-#: Documents outside a node's main group up to which it is compared exhaustively.
-SMALL_NODE = 500
+#: Sketch comparisons up to which a node is small enough to be compared exhaustively.
+SMALL_NODE = 4_000_000
 #: Levels after which nodes that still did not fall apart are compared anyway.
 LAST_DEPTH = 40
 
@@ -198,8 +198,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, rec
                 found = a.alias("a").join(b.alias("b"), F.col("a.path") == F.col("b.path")).where(_similar("a", "b", percent))
             else:
                 seen = written(seen, "groups")
-                mixed = written(seen.where("label <> main").groupBy("path").agg(F.count("*").alias("strangers")), "mixed")
-                small = mixed if depth >= LAST_DEPTH else mixed.where(F.col("strangers") <= SMALL_NODE)
+                mixed = written(seen.groupBy("path").agg((F.count_if(F.expr("label <> main")) * F.count("*")).alias("comparisons"))
+                                .where("comparisons > 0"), "mixed")
+                small = mixed if depth >= LAST_DEPTH else mixed.where(F.col("comparisons") <= SMALL_NODE)
                 part = seen.join(small, "path", "left_semi")
                 found = (part.where("label <> main").alias("a").join(part.alias("b"), F.col("a.path") == F.col("b.path"))
                          .where(F.col("a.label") != F.col("b.label")).where(_similar("a", "b", percent)))
@@ -211,7 +212,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, rec
             good = confirmed(pairs, documents, width, percent)
             links = written(good if links is None else links.unionByName(good), "links")
             groups = written(components(links, "a", "b"), "components")
-        large = mixed.where(F.col("strangers") > SMALL_NODE)
+        large = mixed.where(F.col("comparisons") > SMALL_NODE)
         if depth >= LAST_DEPTH or large.isEmpty():
             break
         left = seen.join(large, "path", "left_semi").select("path", "doc_id")
