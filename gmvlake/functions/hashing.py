@@ -40,7 +40,8 @@ def render(name: str, column: Column | None = None) -> Column:
     """Text form of one tracked value, NULL kept as NULL."""
     c = F.col(name) if column is None else column
     if name in _TIMESTAMPS:
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        # A cast keeps zone-free times as they are; formatting would move those that the session's zone skips.
+        return F.substring(c.cast("string"), 1, 19)
     if name in _INTEGERS:
         return c.cast("string")
     if name in _MONEY:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from gmvlake.functions.days import reference_month
 from gmvlake.operators.reports import current_versions
 
-# HyperLogLog++ relative standard deviation; 1% keeps estimates well inside
-# a 5% band (and exact-looking for small counts, where HLL++ is sparse).
-DISTINCT_RSD = 0.01
+# Log2 of a sketch's registers: a relative standard deviation under 1%. Sketches
+# of small groups hold only the values they have seen.
+SKETCH_LOG_SIZE = 14
 # percentile_approx accuracy: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -25,7 +25,7 @@ def approx_distinct_buyers(purchases: DataFrame) -> DataFrame:
     ev = purchases.where(F.col("producer_id").isNotNull() & F.col("buyer_id").isNotNull()
                          & F.col("order_date").isNotNull())
     return ev.groupBy("producer_id", reference_month(F.to_date("order_date")).alias("month")).agg(
-        F.approx_count_distinct("buyer_id", DISTINCT_RSD).alias("buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("buyer_id", F.lit(SKETCH_LOG_SIZE))).alias("buyers"))
 
 
 def approx_price_quantiles(history: DataFrame) -> DataFrame:

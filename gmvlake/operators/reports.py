@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from gmvlake.functions.days import reference_month
 from gmvlake.functions.hashing import row_hash
+from gmvlake.functions.money import exact_sum
 from gmvlake.operators.history import expand_as_of
 from gmvlake.sources.schemas import STATE_COLUMNS
 
-# Relative size below which a difference between two GMV sums is rounding noise.
-RESTATEMENT_TOLERANCE = 1e-9
-
 APPROVED = "APROVADA"
 CANCELLED = "CANCELADA"
 REFUNDED = "REEMBOLSADA"
@@ -49,7 +47,7 @@ def daily_approved_gmv(history: DataFrame) -> DataFrame:
     """GMV per day and subsidiary over current approved versions, newest first."""
     return (current_versions(history, APPROVED)
             .groupBy("transaction_date", "subsidiary")
-            .agg(F.sum("item_gmv").alias("daily_gmv"))
+            .agg(exact_sum("item_gmv").alias("daily_gmv"))
             .orderBy(F.col("transaction_date").desc()))
 
 
@@ -65,7 +63,7 @@ def monthly_gmv_current(history: DataFrame) -> DataFrame:
     """GMV and purchase count per month and subsidiary over current versions."""
     return (current_versions(history)
             .groupBy(reference_month("transaction_date").alias("reference_month"), "subsidiary")
-            .agg(F.sum("item_gmv").alias("monthly_gmv"), F.count(F.lit(1)).alias("purchases")))
+            .agg(exact_sum("item_gmv").alias("monthly_gmv"), F.count(F.lit(1)).alias("purchases")))
 
 
 def closes_as_of(versions: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -81,30 +79,27 @@ def closes_as_of(versions: DataFrame, days: list[dt.date]) -> DataFrame:
     return (expanded
             .groupBy("as_of_date", reference_month("transaction_date").alias("reference_month"),
                      "subsidiary")
-            .agg(F.sum("item_gmv").alias("monthly_gmv")))
+            .agg(exact_sum("item_gmv").alias("monthly_gmv")))
 
 
 def monthly_close_rows(state: DataFrame, as_of: dt.date) -> DataFrame:
     """One close from purchase state: GMV per month and subsidiary on ``as_of``."""
     return (state.groupBy(reference_month("transaction_date").alias("reference_month"), "subsidiary")
-            .agg(F.sum("item_gmv").alias("monthly_gmv"))
+            .agg(exact_sum("item_gmv").alias("monthly_gmv"))
             .withColumn("as_of_date", F.lit(as_of)))
 
 
 def gmv_restatements(closes: DataFrame, a: dt.date, b: dt.date) -> DataFrame:
-    """Change of each month's GMV per subsidiary between closes ``a`` and ``b``."""
+    """Change of each month's GMV per subsidiary between closes ``a`` and ``b``, wherever there is one."""
     # One aggregation over both closes instead of a self full-outer join:
     # NULL subsidiary groups naturally and nothing is shuffled twice.
     pair = closes.where(F.col("as_of_date").isin(a, b))
+    amount = F.col("monthly_gmv").try_cast("decimal(28,6)")
     out = pair.groupBy("reference_month", "subsidiary").agg(
-        F.coalesce(F.sum(F.when(F.col("as_of_date") == F.lit(a), F.col("monthly_gmv"))), F.lit(0.0)).alias("gmv_a"),
-        F.coalesce(F.sum(F.when(F.col("as_of_date") == F.lit(b), F.col("monthly_gmv"))), F.lit(0.0)).alias("gmv_b"),
-    )
-    out = out.withColumn("change", F.col("gmv_b") - F.col("gmv_a"))
-    # Sums of the same purchases can differ in the last bits when added in a
-    # different order; a change must exceed that rounding noise.
-    noise = F.lit(RESTATEMENT_TOLERANCE) * F.greatest(F.abs("gmv_a"), F.abs("gmv_b"), F.lit(1.0))
-    return out.where(F.abs(F.col("change")) > noise)
+        *(F.coalesce(F.sum(F.when(F.col("as_of_date") == F.lit(day), amount)), F.lit(0)).alias(name)
+          for name, day in (("gmv_a", a), ("gmv_b", b))))
+    changed = out.withColumn("change", F.col("gmv_b") - F.col("gmv_a")).where(F.col("change") != 0)
+    return changed.withColumns({c: F.col(c).cast("double") for c in ("gmv_a", "gmv_b", "change")})
 
 
 def subsidiary_totals(closes: DataFrame, all_closes: bool = False) -> DataFrame:
@@ -258,13 +253,15 @@ def daily_purchase_funnel(history: DataFrame) -> DataFrame:
 def fact_purchase_rows(history: DataFrame) -> DataFrame:
     """Rows of the typed fact_purchase serving table from current versions.
 
-    Only purchases whose id is all digits; money rounded half up to cents.
+    Only purchases whose id is all digits and fits a bigint; money rounded
+    half up to cents.
     """
-    cur = current_versions(history).where(F.col("purchase_id").rlike("^[0-9]+$"))
+    number = F.col("purchase_id").try_cast("bigint")
+    cur = current_versions(history).where(F.col("purchase_id").rlike("^[0-9]+$") & number.isNotNull())
     price = F.col("unit_price").cast("decimal(18,2)")
     return cur.select(
         F.col("transaction_date"),
-        F.col("purchase_id").cast("bigint").alias("purchase_id"),
+        number.alias("purchase_id"),
         "subsidiary",
         F.col("item_quantity").cast("int").alias("item_quantity"),
         price.alias("unit_price"),

@@ -197,14 +197,15 @@ def _day_spread(files_per_day: int):
     return F.pmod(F.hash("purchase_id"), F.lit(files_per_day))
 
 
-def history_analysis_view(spark: SparkSession, folder: str, files_per_day: int = 1) -> DataFrame:
+def history_analysis_view(spark: SparkSession, folder: str, files_per_day: int = 1,
+                          table: str = "gmv_history", path: str | None = None) -> DataFrame:
     """Serve the history as a table and publish the analysis view over it.
 
     The history is written partitioned by transaction_date and declared as
-    the ``gmv_history`` table; ``view_gmv_history_analysis`` adds the
-    reference month and the per-purchase-day line number.
+    ``table`` over ``path`` (by default a new folder); ``view_gmv_history_analysis``
+    adds the reference month and the per-purchase-day line number.
     """
-    root = fresh_folder(spark, "served-history")
+    root = path or fresh_folder(spark, "served-history")
     hist = lake.history(spark, folder)
     write_partitioned(hist, root, ["transaction_date"], spread=_day_spread(files_per_day),
                       sort_within=("purchase_id",))
@@ -213,7 +214,7 @@ def history_analysis_view(spark: SparkSession, folder: str, files_per_day: int =
     served_schema = T.StructType([T.StructField(c, types[c], True)
                                   for c in HISTORY_COLUMNS if c != "transaction_date"]
                                  + [T.StructField("transaction_date", T.DateType(), True)])
-    served = declare_table(spark, "gmv_history", served_schema, ["transaction_date"], root)
+    served = declare_table(spark, table, served_schema, ["transaction_date"], root)
     publish_view(reports.history_analysis(served), "view_gmv_history_analysis")
     return spark.table("view_gmv_history_analysis")
 
@@ -317,17 +318,19 @@ def subsidiary_totals(spark: SparkSession, folder: str, days: list | None = None
     return reports.subsidiary_totals(closes, all_closes)
 
 
-def fact_purchase_load(spark: SparkSession, folder: str, files_per_day: int = 1) -> DataFrame:
-    """Load the typed fact_purchase table, partitioned by transaction_date.
+def fact_purchase_load(spark: SparkSession, folder: str, files_per_day: int = 1,
+                       table: str = "fact_purchase", path: str | None = None) -> DataFrame:
+    """Load the typed serving table, partitioned by transaction_date.
 
+    It is declared as ``table`` over ``path``, by default a new folder.
     ``files_per_day`` splits each day over that many writer tasks and files.
     """
-    root = fresh_folder(spark, "fact-purchase")
+    root = path or fresh_folder(spark, "fact-purchase")
     rows = reports.fact_purchase_rows(lake.history(spark, folder))
     write_partitioned(rows, root, ["transaction_date"], spread=_day_spread(files_per_day),
                       sort_within=("purchase_id",))
-    table = declare_table(spark, "fact_purchase", FACT_PURCHASE, ["transaction_date"], root)
-    return table.select("transaction_date", "purchase_id", "subsidiary", "item_quantity",
+    loaded = declare_table(spark, table, FACT_PURCHASE, ["transaction_date"], root)
+    return loaded.select("transaction_date", "purchase_id", "subsidiary", "item_quantity",
                         "unit_price", "item_gmv")
 
 

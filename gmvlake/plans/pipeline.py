@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gmvlake.functions.days import day_spine, parse_day
+from gmvlake.functions.days import day_spine, parse_day, reference_month
+from gmvlake.functions.money import exact_sum
 from gmvlake.operators.history import (
     build_versions,
     day_winners,
@@ -38,7 +39,6 @@ from gmvlake.operators.history import (
     resolve,
     storage_rows,
 )
-from gmvlake.functions.days import reference_month
 from gmvlake.sources.readers import read_day_batch
 from gmvlake.sources.schemas import HISTORY_TABLE, STATE_COLUMNS
 from gmvlake.sources.sinks import (
@@ -282,7 +282,7 @@ def monthly_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.date
             "reference_month", "subsidiary", "monthly_gmv", "purchases")
         parts = before.unionByName(_close_parts(opened, 1)).unionByName(_close_parts(replaced, -1))
     close = (parts.groupBy("reference_month", "subsidiary")
-             .agg(F.sum("monthly_gmv").alias("monthly_gmv"), F.sum("purchases").alias("purchases"))
+             .agg(exact_sum("monthly_gmv").alias("monthly_gmv"), F.sum("purchases").alias("purchases"))
              .where(F.col("purchases") > 0)
              .withColumn("created_at", F.lit(created_at or _now()).cast("timestamp_ntz")))
     replace_partition(close.coalesce(1), paths.monthly, "as_of_date", day)
