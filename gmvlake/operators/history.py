@@ -19,6 +19,9 @@ Rules (one version per change of a purchase's tracked attributes):
 * ``valid_to`` is the next version's ``valid_from``; a version is current
   when it has none. Stored versions are kept and closed by successors; a
   stored version that was already closed with no successor stays closed.
+* Events always build on the delivered versions, also when they landed
+  earlier. Intervals follow ``valid_from`` alone; on the same day the
+  delivered version comes first.
 
 Plan shape: the three logs are unioned and aggregated once per (purchase,
 landing day) with map-side combining, so a hot purchase is split by day
@@ -30,7 +33,8 @@ hash partitioning on ``purchase_id`` and one sort, with no joins.
 Storage: a history table holds versions partitioned by ``valid_from``. A
 version is written once and never rewritten; closing is derived on read
 (``resolve``). ``valid_to`` is stored only for delivered versions closed
-without a successor.
+without a successor. ``delivered`` marks versions that came from elsewhere:
+events can't recreate them, so no run replaces them.
 """
 
 from __future__ import annotations
@@ -103,6 +107,7 @@ def _stored_rows(stored: DataFrame) -> DataFrame:
         "purchase_id",
         F.col("valid_from").alias("day"),
         F.lit(0).alias("phase"),
+        (F.when(F.col("delivered"), 0).otherwise(1) if "delivered" in stored.columns else F.lit(0)).alias("turn"),
         *[F.col(a) for a in FILLED],
         F.col("prod_item_id").alias("s_pid"),
         F.col("transaction_date").alias("s_td"),
@@ -117,26 +122,26 @@ def build_versions(stored: DataFrame | None, purchases: DataFrame, items: DataFr
     """History with helper columns, before the final projection.
 
     ``stored`` holds versions (history columns, ``valid_to`` as stored) that
-    seed the state; events on landing days in [start, end] are layered on
-    top. Extra columns: ``_phase`` (0 stored, 1 built), ``_next_from`` (the
+    seed the state (with a ``delivered`` column, built ones come after the
+    delivered); events on landing days in [start, end] are layered on top. Extra columns: ``_phase`` (0 stored, 1 built), ``_next_from`` (the
     next version's valid_from), ``_raw_valid_to`` (valid_to as stored, NULL
     for built versions), ``has_p``, ``has_i``, ``has_e``.
     """
     end = parse_day(end) if end is not None else None
     start = parse_day(start) if start is not None else None
-    events = day_winners(purchases, items, extras, end, start).withColumn("phase", F.lit(1))
+    events = day_winners(purchases, items, extras, end, start).withColumns({"phase": F.lit(1), "turn": F.lit(2)})
     if stored is None:
         rows = events.select("*", *[F.lit(None).cast(t).alias(c) for c, t in _STORED_ONLY.items()])
     else:
         rows = events.unionByName(_stored_rows(stored), allowMissingColumns=True)
 
     key = Window.partitionBy("purchase_id")
-    ordered = key.orderBy("phase", "day")
+    ordered = key.orderBy("turn", "day")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     phase = F.col("phase")
 
     # Stored rows equal in (purchase_id, valid_from) are copies: keep one.
-    copy = F.coalesce((phase == 0) & (F.lag("phase").over(ordered) == 0)
+    copy = F.coalesce((phase == 0) & (F.lag("turn").over(ordered) == F.col("turn"))
                       & (F.lag("day").over(ordered) == F.col("day")), F.lit(False))
     rows = rows.withColumn("_copy", copy).where(~F.col("_copy")).drop("_copy")
 
@@ -164,7 +169,7 @@ def build_versions(stored: DataFrame | None, purchases: DataFrame, items: DataFr
     versions = versions.select(
         "*",
         F.coalesce(F.last(td_candidate, ignorenulls=True).over(running), first_built_day).alias("b_td"),
-        F.lead("day").over(ordered).alias("_next_from"),
+        F.lead("day").over(key.orderBy("day", "turn")).alias("_next_from"),
     )
 
     built = phase == 1
@@ -204,7 +209,10 @@ def backfill(stored: DataFrame | None, purchases: DataFrame, items: DataFrame,
 
 
 def storage_rows(versions: DataFrame, created_at: dt.datetime) -> DataFrame:
-    """Versions in the stored-table form (``valid_to`` only where stored)."""
+    """Versions in the stored-table form (``valid_to`` only where stored).
+
+    Those that ``build_versions`` took over as they were are ``delivered``.
+    """
     raw = F.col("_raw_valid_to") if "_raw_valid_to" in versions.columns else F.col("valid_to")
     cols = []
     for field in HISTORY_TABLE.fields:
@@ -214,26 +222,37 @@ def storage_rows(versions: DataFrame, created_at: dt.datetime) -> DataFrame:
             cols.append(F.lit(created_at).cast(field.dataType).alias("created_at"))
         else:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-    return versions.select(*cols)
+    delivered = F.col("_phase") == 0 if "_phase" in versions.columns else F.lit(False)
+    return versions.select(*cols, delivered.alias("delivered"))
+
+
+def _by_day(history: DataFrame) -> list[Column]:
+    """The order of a purchase's versions in time."""
+    return [F.col("valid_from"), *([~F.col("delivered")] if "delivered" in history.columns else [])]
 
 
 def resolve(stored: DataFrame) -> DataFrame:
     """History columns from stored versions: close each by its successor."""
-    ordered = Window.partitionBy("purchase_id").orderBy("valid_from")
+    ordered = Window.partitionBy("purchase_id").orderBy(*_by_day(stored))
     valid_to = F.coalesce(F.lead("valid_from").over(ordered), F.col("valid_to"))
     out = stored.withColumn("valid_to", valid_to).withColumn("is_current", F.col("valid_to").isNull())
     return out.select(*HISTORY_COLUMNS)
 
 
-def latest_versions(history: DataFrame) -> DataFrame:
+def latest_versions(history: DataFrame, built_last: bool = False) -> DataFrame:
     """Each purchase's version with the greatest ``valid_from``.
 
+    With ``built_last`` any built version outranks the delivered ones: the
+    state that further events build on.
+
     An aggregation (``max`` over a struct led by valid_from), so it combines
     on the map side and is not hurt by purchases with many versions.
     """
     cols = [c for c in history.columns if c not in ("purchase_id", "valid_from")]
+    order = _by_day(history)[::-1 if built_last else 1]
     best = history.groupBy("purchase_id").agg(
-        F.max(F.struct(F.col("valid_from").alias("vf"), F.struct(*cols).alias("row"))).alias("m"))
+        F.max(F.struct(*[c.alias(f"o{n}") for n, c in enumerate(order)], F.col("valid_from").alias("vf"),
+                       F.struct(*cols).alias("row"))).alias("m"))
     return best.select("purchase_id", F.col("m.vf").alias("valid_from"),
                        *[F.col(f"m.row.{c}").alias(c) for c in cols])
 

@@ -2,17 +2,18 @@
 
 Tables (all Parquet, all partitioned by a date):
 
-* history: versions partitioned by ``valid_from``; a run for day D writes
-  only ``valid_from=D`` and reads only earlier partitions, so rerunning D
-  gives identical tables and a day older than the latest stored one is
-  refused.
+* history: versions partitioned by ``delivered`` and ``valid_from``; a run
+  for day D writes only the built versions of D and builds on earlier ones,
+  so rerunning D gives identical tables and a day older than the latest
+  stored version is refused. Delivered versions are never replaced.
 * snapshot: the state of purchases whose reporting date is D, partitioned
   by ``transaction_date``; an empty slice keeps what was stored.
 * monthly close: GMV per month and subsidiary over every purchase's state
   on D, partitioned by ``as_of_date``; earlier closes stay readable.
 * progress: an append-only log of (step, day) completions, so an
-  interrupted date range can be resumed from the earliest day not complete
-  in all three tables.
+  interrupted date range can be resumed with the days not complete in all
+  three tables. A rebuild of the history makes later snapshots and closes
+  incomplete.
 
 Each day's steps run in the order history, snapshot, monthly close. Every
 step replaces exactly one day's partition, so a crash at any point is
@@ -39,7 +40,7 @@ from gmvlake.operators.history import (
     resolve,
     storage_rows,
 )
-from gmvlake.sources.readers import read_day_batch
+from gmvlake.sources.readers import holds_files, read_day_batch
 from gmvlake.sources.schemas import HISTORY_TABLE, STATE_COLUMNS
 from gmvlake.sources.sinks import (
     partition_path,
@@ -68,6 +69,8 @@ MONTHLY_TABLE = T.StructType([
     T.StructField("as_of_date", T.DateType(), True),
 ])
 
+STORED_VERSIONS = T.StructType(HISTORY_TABLE.fields + [T.StructField("delivered", T.BooleanType(), True)])
+
 PROGRESS_TABLE = T.StructType([
     T.StructField("done_at", T.TimestampNTZType(), True),
     T.StructField("day", T.DateType(), True),
@@ -93,12 +96,12 @@ class LakePaths:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now()
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def read_history_table(spark: SparkSession, paths: LakePaths) -> DataFrame:
     """Stored versions as written (closing not yet applied)."""
-    return read_partitioned(spark, paths.history, HISTORY_TABLE)
+    return read_partitioned(spark, paths.history, STORED_VERSIONS)
 
 
 def read_history(spark: SparkSession, paths: LakePaths) -> DataFrame:
@@ -120,20 +123,34 @@ def read_progress(spark: SparkSession, paths: LakePaths) -> DataFrame:
 
 def write_history(versions: DataFrame, paths: LakePaths, created_at: dt.datetime | None = None,
                   files_per_day: int = 1) -> None:
-    """Write a whole history (e.g. a backfill) partitioned by valid_from.
+    """Write a whole history (e.g. a backfill) partitioned by delivered and valid_from.
 
     Rows are clustered by (valid_from, a hash bucket of purchase_id) so each
     day folder gets ``files_per_day`` files, sorted by purchase_id.
     """
-    rows = storage_rows(versions, created_at or _now())
-    write_partitioned(rows, paths.history, ["valid_from"],
+    _write_versions(storage_rows(versions, created_at or _now()), paths, files_per_day)
+
+
+def _write_versions(rows: DataFrame, paths: LakePaths, files_per_day: int) -> None:
+    write_partitioned(rows, paths.history, ["delivered", "valid_from"],
                       spread=F.pmod(F.hash("purchase_id"), F.lit(files_per_day)), sort_within=("purchase_id",))
 
 
 def seed_history(spark: SparkSession, stored: DataFrame, paths: LakePaths,
                  files_per_day: int = 1) -> None:
-    """Install a delivered history as the starting table."""
-    write_history(stored, paths, files_per_day=files_per_day)
+    """Install a delivered history as the starting table; copies of a version are stored once."""
+    rows = storage_rows(stored, _now()).dropDuplicates(["purchase_id", "valid_from"])
+    _write_versions(rows.withColumn("delivered", F.lit(True)), paths, files_per_day)
+
+
+def _layer(paths: LakePaths, delivered: bool) -> str:
+    """Folder of the delivered or of the built versions."""
+    return partition_path(paths.history, "delivered", str(delivered).lower())
+
+
+def _stored_days(spark: SparkSession, paths: LakePaths, delivered: bool) -> list[dt.date]:
+    """Days with a ``valid_from`` partition, ascending; that of a day without versions is empty."""
+    return sorted(dt.date.fromisoformat(v) for v in partition_values(spark, _layer(paths, delivered), "valid_from"))
 
 
 def mark_done(spark: SparkSession, paths: LakePaths, step: str, day) -> None:
@@ -152,9 +169,14 @@ def mark_done_days(spark: SparkSession, paths: LakePaths, step: str, days: list)
 
 
 def latest_stored_day(spark: SparkSession, paths: LakePaths) -> dt.date | None:
-    """Greatest valid_from stored, read from the partition folder names only."""
-    days = [dt.date.fromisoformat(v) for v in partition_values(spark, paths.history, "valid_from")]
-    return max(days) if days else None
+    """Greatest valid_from that a stored version has, found from the latest partitions."""
+    latest = max(_stored_days(spark, paths, True), default=None)
+    for day in reversed(_stored_days(spark, paths, False)):
+        if latest is not None and day <= latest:
+            break
+        if not _versions_of(spark, paths, day, False).isEmpty():
+            return day
+    return latest
 
 
 def done_days(spark: SparkSession, paths: LakePaths, step: str) -> set[dt.date]:
@@ -168,7 +190,7 @@ def _day_logs(spark: SparkSession, landing: str, day: dt.date) -> tuple[DataFram
 
 
 def prior_state(spark: SparkSession, paths: LakePaths, day, keys: DataFrame | None = None) -> DataFrame:
-    """Latest stored version before ``day`` of each purchase (or of ``keys``).
+    """The state that events of ``day`` build on, per purchase (or of ``keys``).
 
     With ``keys`` the history is semi-joined to those purchases before the
     aggregation, so only their versions are shuffled; at scale Spark can
@@ -176,10 +198,10 @@ def prior_state(spark: SparkSession, paths: LakePaths, day, keys: DataFrame | No
     (small) key side.
     """
     day = parse_day(day)
-    prior = read_history_table(spark, paths).where(F.col("valid_from") < F.lit(day))
+    prior = read_history_table(spark, paths).where(F.col("delivered") | (F.col("valid_from") < F.lit(day)))
     if keys is not None:
         prior = prior.join(keys, "purchase_id", "left_semi")
-    return latest_versions(prior)
+    return latest_versions(prior, built_last=True)
 
 
 def history_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.datetime | None = None) -> None:
@@ -198,26 +220,35 @@ def history_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.date
     try:
         prior_latest = prior_state(spark, paths, day, winners.select("purchase_id"))
         opened = merge_day(prior_latest, winners, day)
-        rows = storage_rows(opened, created_at or _now()).drop("valid_from")
-        replace_partition(rows, paths.history, "valid_from", day)
+        rows = storage_rows(opened, created_at or _now()).drop("valid_from", "delivered")
+        replace_partition(rows, _layer(paths, False), "valid_from", day)
     finally:
         winners.unpersist()
     mark_done(spark, paths, "history", day)
 
 
-def _opened_on(spark: SparkSession, paths: LakePaths, day: dt.date) -> DataFrame:
-    """Versions stored in the ``valid_from=day`` folder, read directly."""
+def _versions_of(spark: SparkSession, paths: LakePaths, day: dt.date, delivered: bool) -> DataFrame:
+    """Versions stored in one ``valid_from=day`` folder, read directly."""
     schema = T.StructType([f for f in HISTORY_TABLE.fields if f.name != "valid_from"])
-    return (read_partitioned(spark, partition_path(paths.history, "valid_from", day), schema)
-            .withColumn("valid_from", F.lit(day)))
+    return (read_partitioned(spark, partition_path(_layer(paths, delivered), "valid_from", day), schema)
+            .withColumns({"valid_from": F.lit(day), "delivered": F.lit(delivered)}))
 
 
-def snapshot_step(spark: SparkSession, paths: LakePaths, day) -> bool:
+def _opened_on(spark: SparkSession, paths: LakePaths, day: dt.date) -> DataFrame:
+    """State after ``day`` of the purchases with a version from that day."""
+    built = _versions_of(spark, paths, day, False)
+    if not holds_files(spark, partition_path(_layer(paths, True), "valid_from", day)):
+        return built
+    return latest_versions(built.unionByName(_versions_of(spark, paths, day, True)))
+
+
+def snapshot_step(spark: SparkSession, paths: LakePaths, day, keep_stored: bool = True) -> bool:
     """Replace the snapshot slice of D with purchases reported on D.
 
     A purchase is reported on D when its state after D has transaction_date
     D, which only versions opened on D can have. An empty slice keeps what
-    was stored. Returns whether a slice was written.
+    was stored, unless ``keep_stored`` is off because the stored slice came
+    from a history rebuilt since. Returns whether a slice was written.
     """
     day = parse_day(day)
     opened = _opened_on(spark, paths, day)
@@ -225,6 +256,8 @@ def snapshot_step(spark: SparkSession, paths: LakePaths, day) -> bool:
         *[c for c in STATE_COLUMNS if c != "transaction_date"],
         F.lit(day).alias("processing_date"))
     written = write_if_nonempty(slice_, paths.snapshot, "transaction_date", day)
+    if not written and not keep_stored:
+        replace_partition(slice_, paths.snapshot, "transaction_date", day)
     mark_done(spark, paths, "snapshot", day)
     return written
 
@@ -248,8 +281,8 @@ def reusable_close(spark: SparkSession, paths: LakePaths, day: dt.date) -> dt.da
     if not earlier:
         return None
     previous = max(earlier)
-    stored = [dt.date.fromisoformat(v) for v in partition_values(spark, paths.history, "valid_from")]
-    if any(previous < d < day for d in stored):
+    if (any(previous < d < day for d in _stored_days(spark, paths, False))
+            or any(previous < d <= day for d in _stored_days(spark, paths, True))):
         return None
     log = read_progress(spark, paths)
     close_done = log.where((F.col("step") == "monthly") & (F.col("day") == F.lit(previous))) \
@@ -277,7 +310,8 @@ def monthly_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.date
         parts = _close_parts(latest_versions(read_history_table(spark, paths)
                                              .where(F.col("valid_from") <= F.lit(day))), 1)
     else:
-        replaced = prior_state(spark, paths, day, opened.select("purchase_id"))
+        replaced = latest_versions(read_history_table(spark, paths).where(F.col("valid_from") < F.lit(day))
+                                   .join(opened.select("purchase_id"), "purchase_id", "left_semi"))
         before = read_monthly(spark, paths).where(F.col("as_of_date") == F.lit(previous)).select(
             "reference_month", "subsidiary", "monthly_gmv", "purchases")
         parts = before.unionByName(_close_parts(opened, 1)).unionByName(_close_parts(replaced, -1))
@@ -314,50 +348,74 @@ def run_range(spark: SparkSession, paths: LakePaths, start=None, end=None,
     return read_history(spark, paths)
 
 
-def complete_days(spark: SparkSession, paths: LakePaths) -> set[dt.date]:
-    """Days whose three steps are all recorded as done."""
-    sets = [done_days(spark, paths, step) for step in STEPS]
-    return set.intersection(*sets)
+def last_done(spark: SparkSession, paths: LakePaths) -> dict[str, dict[dt.date, dt.datetime]]:
+    """When each step was last recorded as done, per day."""
+    done = {step: {} for step in STEPS}
+    for row in read_progress(spark, paths).groupBy("step", "day").agg(F.max("done_at").alias("at")).collect():
+        done[row["step"]][row["day"]] = row["at"]
+    return done
+
+
+def complete_days(done: dict[str, dict[dt.date, dt.datetime]]) -> set[dt.date]:
+    """Days done in all three tables since the history last changed.
+
+    A snapshot depends on the versions of its day, a close on those of all
+    days up to its own.
+    """
+    complete, changed, never = set(), dt.datetime.min, dt.datetime.min
+    for day, at in sorted(done["history"].items()):
+        changed = max(changed, at)
+        if done["snapshot"].get(day, never) >= at and done["monthly"].get(day, never) >= changed:
+            complete.add(day)
+    return complete
 
 
 def resume_range(spark: SparkSession, paths: LakePaths, start, end) -> DataFrame:
-    """Finish an interrupted range: rerun from its first incomplete day."""
-    days = day_spine(start, end)
-    done = complete_days(spark, paths)
-    pending = [d for d in days if d not in done]
-    if pending:
-        for day in days[days.index(pending[0]):]:
-            run_day(spark, paths, day)
+    """Finish an interrupted range, or refresh it after a rebuild of its history.
+
+    Runs the incomplete days in order. Where the history is already merged,
+    only the snapshot and the close are written again.
+    """
+    done = last_done(spark, paths)
+    complete = complete_days(done)
+    for day in day_spine(start, end):
+        if day in complete:
+            continue
+        if day not in done["history"]:
+            history_step(spark, paths, day)
+        snapshot_step(spark, paths, day, keep_stored=day not in done["snapshot"])
+        monthly_step(spark, paths, day)
     return read_history(spark, paths)
 
 
 def rebuild_history_from(spark: SparkSession, paths: LakePaths, start, purchases: DataFrame,
                          items: DataFrame, extras: DataFrame,
                          created_at: dt.datetime | None = None) -> DataFrame:
-    """Recompute every version from ``start`` on; keep versions before it.
+    """Recompute every built version from ``start`` on; keep those before it and all delivered ones.
 
     The state open on ``start`` is reopened (it seeds the rebuild) and the
     events of landing days on or after ``start`` are layered on top, all
     days at once. Only history partitions from ``start`` on are replaced;
     partitions from ``start`` on that get no version are emptied.
+    ``resume_range`` then refreshes the snapshots and closes.
     """
     start = parse_day(start)
     stored = read_history_table(spark, paths)
-    seed = stored.where(F.col("valid_from") < F.lit(start))
+    seed = stored.where(F.col("delivered") | (F.col("valid_from") < F.lit(start)))
     versions = build_versions(seed, purchases, items, extras, start=start)
     built = storage_rows(versions.where(F.col("_phase") == 1), created_at or _now())
     built = built.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fresh = {r[0] for r in built.select("valid_from").distinct().collect()}
-        existing = {dt.date.fromisoformat(v) for v in partition_values(spark, paths.history, "valid_from")}
+        existing = set(_stored_days(spark, paths, False))
         replace_partitions(built.repartition(write_parallelism(spark), "valid_from")
                            .sortWithinPartitions("valid_from", "purchase_id"),
-                           paths.history, ["valid_from"])
+                           paths.history, ["delivered", "valid_from"])
     finally:
         built.unpersist()
     empty = spark.createDataFrame([], T.StructType([f for f in HISTORY_TABLE.fields if f.name != "valid_from"]))
     for day in sorted(d for d in existing - fresh if d >= start):
-        replace_partition(empty, paths.history, "valid_from", day)
+        replace_partition(empty, _layer(paths, False), "valid_from", day)
     touched = sorted(d for d in existing | fresh if d >= start)
     if touched:
         mark_done_days(spark, paths, "history", touched)

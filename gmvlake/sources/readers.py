@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,14 +63,22 @@ def _is_missing_path(error: AnalysisException) -> bool:
             condition = getattr(error, getter)() or ""
             if condition:
                 break
-    return condition == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(error)
+    # A folder without data files (only a success marker, say) has no schema to infer.
+    return any(name in (condition or str(error)) for name in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"))
+
+
+def holds_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds Parquet files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(path))
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType,
                           infer: bool = True) -> DataFrame:
     """Parquet at ``path`` conformed to ``schema``; a missing path is empty.
 
-    Only a missing path becomes an empty typed table; any other read error
+    Only a missing path or one without data files becomes an empty typed table; any other read error
     (a corrupt file, no permission) is raised. With ``infer`` the files'
     own schema is read first and then conformed, so a drifted day (missing,
     extra or retyped columns) still loads.
@@ -96,20 +105,22 @@ def read_day_batch(spark: SparkSession, landing_root: str, log: str, day) -> Dat
     return df.withColumn("day", landing_day("transaction_date"))
 
 
+def _read_folders(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+    """Day folders conformed to ``schema``, in one scan for all whose column types agree."""
+    try:
+        return conform(spark.read.option("mergeSchema", "true").parquet(*folders), schema)
+    except Py4JJavaError as error:
+        if len(folders) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+    half = len(folders) // 2
+    return _read_folders(spark, folders[:half], schema).unionByName(_read_folders(spark, folders[half:], schema))
+
+
 def read_landed_days(spark: SparkSession, landing_root: str, log: str,
                      days: list[dt.date]) -> DataFrame:
-    """Several landing days of a log in one scan, pruned to their folders."""
+    """Several landing days of a log, read from their folders alone."""
     table, schema = LOGS[log]
-    wanted = sorted({parse_day(d) for d in days})
-    if not wanted:
-        return spark.createDataFrame([], schema).withColumn("day", F.lit(None).cast("date"))
-    root = f"{landing_root.rstrip('/')}/{table}"
-    try:
-        raw = spark.read.option("mergeSchema", "true").parquet(root)
-    except AnalysisException as error:
-        if _is_missing_path(error):
-            return spark.createDataFrame([], schema).withColumn("day", F.lit(None).cast("date"))
-        raise
-    folder_day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
-    pruned = raw.where(folder_day.isin(wanted))
-    return conform(pruned, schema).withColumn("day", landing_day("transaction_date"))
+    folders = [day_folder(landing_root, table, d) for d in sorted({parse_day(d) for d in days})]
+    folders = [f for f in folders if holds_files(spark, f)]
+    rows = _read_folders(spark, folders, schema) if folders else spark.createDataFrame([], schema)
+    return rows.withColumn("day", landing_day("transaction_date"))
