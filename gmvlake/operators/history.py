@@ -299,20 +299,41 @@ def merge_day(prior_latest: DataFrame, winners: DataFrame, day) -> DataFrame:
 
 
 def expand_as_of(versions: DataFrame, days: list[dt.date], start: str = "valid_from",
-                 end: str = "valid_to", name: str = "as_of", chunk: int = 1000) -> DataFrame:
+                 end: str = "valid_to", name: str = "as_of") -> DataFrame:
     """One row per (as-of day, version) whose interval [start, end) holds it.
 
-    The days ride along as a literal array and each version keeps the days
+    The days ride along as one literal array and each version keeps the days
     it covers, so the expansion is a per-row ``explode`` with no join and
-    no shuffle. The list is cut into chunks so no single literal grows with
-    a long list of days; the chunks are unioned.
+    no shuffle.
     """
     days = sorted({parse_day(d) for d in days})
     if not days:
         return versions.withColumn(name, F.lit(None).cast("date")).where(F.lit(False))
-    parts = []
-    for i in range(0, len(days), chunk):
-        arr = F.array(*[F.lit(d) for d in days[i:i + chunk]])
-        covered = F.filter(arr, lambda x: (x >= F.col(start)) & (F.col(end).isNull() | (x < F.col(end))))
-        parts.append(versions.withColumn(name, F.explode(covered)))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    listed = F.split(F.lit(",".join(d.isoformat() for d in days)), ",").cast("array<date>")
+    covered = F.filter(listed, lambda x: (x >= F.col(start)) & (F.col(end).isNull() | (x < F.col(end))))
+    return versions.withColumn(name, F.explode(covered))
+
+
+def totals_as_of(rows: DataFrame, days: list[dt.date], keys: list[str], amount: str,
+                 start: str, end: str, name: str) -> DataFrame:
+    """Sum of ``amount`` per ``keys`` over the rows whose [start, end) holds each day.
+
+    A row adds its amount on ``start`` and takes it back on ``end``. These
+    changes are summed per day before the running total, so only totals, never
+    rows, are repeated for each day. Columns: ``keys``, ``name`` and ``total``,
+    NULL if all amounts are; a group without rows on a day is left out.
+    """
+    money = F.col(amount).try_cast("decimal(28,6)")
+    known = money.isNotNull().cast("int")
+    changes = F.array(
+        F.struct(F.col(start).alias("day"), money.alias("amount"), F.lit(1).alias("rows"), known.alias("known")),
+        F.struct(F.col(end).alias("day"), (-money).alias("amount"), F.lit(-1).alias("rows"), (-known).alias("known")))
+    daily = (rows.where(F.col(start).isNotNull()).select(*keys, F.explode(changes).alias("change"))
+             .where(F.col("change.day").isNotNull()).groupBy(*keys, F.col("change.day").alias("_day"))
+             .agg(*[F.sum(f"change.{c}").alias(c) for c in ("amount", "rows", "known")]))
+    ordered = Window.partitionBy(*keys).orderBy("_day")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = daily.select(
+        *keys, "_day", F.lead("_day").over(ordered).alias("_next_day"), F.sum("rows").over(running).alias("rows"),
+        F.when(F.sum("known").over(running) > 0, F.sum("amount").over(running)).cast("double").alias("total"))
+    return expand_as_of(totals.where(F.col("rows") > 0), days, "_day", "_next_day", name).select(*keys, name, "total")

@@ -38,11 +38,20 @@ def tagged_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]],
                    keys: list[str]) -> DataFrame:
     """Winners of several logs per key in one aggregation.
 
-    ``sources`` maps a tag to (events, tie columns, payload). The logs are
-    unioned and aggregated together, so all of them go through a single
-    shuffle on ``keys`` instead of one shuffle per log plus outer joins.
-    Each tag becomes a struct column holding the winning payload, or NULL
-    when that log has no event for the key.
+    ``sources`` maps a tag to (events, tie columns, payload). Each tag becomes
+    a struct column holding the winning payload, or NULL when that log has no
+    event for the key.
+    """
+    winners = comparable_winners(sources, keys)
+    return winners.select(*keys, *[F.col(f"{tag}.row").alias(tag) for tag in sources])
+
+
+def comparable_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]],
+                       keys: list[str]) -> DataFrame:
+    """As ``tagged_winners``, with each payload as ``row`` of a struct that orders winners.
+
+    The logs are unioned and aggregated together, so all of them go through a
+    single shuffle on ``keys`` instead of one shuffle per log plus outer joins.
     """
     parts = []
     for tag, (df, ties, payload) in sources.items():
@@ -50,5 +59,4 @@ def tagged_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]],
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part, allowMissingColumns=True)
-    aggregated = union.groupBy(*keys).agg(*[F.max(tag).alias(tag) for tag in sources])
-    return aggregated.select(*keys, *[F.col(f"{tag}.row").alias(tag) for tag in sources])
+    return union.groupBy(*keys).agg(*[F.max(tag).alias(tag) for tag in sources])

@@ -78,14 +78,16 @@ def orphan_events(purchases: DataFrame, others: dict[str, DataFrame], history: D
     known = history.select("purchase_id").where(F.col("purchase_id").isNotNull()).distinct()
     parts = []
     for source, log in others.items():
+        # One row per purchase and day before the joins, however many events a purchase has.
         ev = (log.select("purchase_id", landing_day("transaction_date").alias("day"))
-              .where(F.col("purchase_id").isNotNull() & F.col("day").isNotNull()))
+              .where(F.col("purchase_id").isNotNull() & F.col("day").isNotNull())
+              .groupBy("purchase_id", "day").agg(F.count(F.lit(1)).alias("n")))
         ev = ev.join(first_purchase, "purchase_id", "left").where(
             F.col("first_pday").isNull() | (F.col("first_pday") > F.col("day")))
         ev = ev.join(known, "purchase_id", "left_anti")
         parts.append(ev.groupBy("day").agg(
-            F.count(F.lit(1)).alias("events"),
-            F.countDistinct("purchase_id").alias("purchases"),
+            F.sum("n").alias("events"),
+            F.count(F.lit(1)).alias("purchases"),
         ).select(F.lit(source).alias("source"), "day", "events", "purchases"))
     return _union(parts)
 
@@ -94,21 +96,26 @@ def price_corrections(items: DataFrame) -> DataFrame:
     """Purchases whose item price changed after the first item event.
 
     Exact repeats of (purchase, time, price) cannot add a change, so they
-    are collapsed first with a map-side-combined aggregation; the
-    per-purchase window then sees each distinct priced event once.
+    are collapsed first. Changes are then counted within each day of a
+    purchase and from one day to the next, so no task sorts all events of a
+    purchase.
     """
     ev = (items.where(F.col("purchase_id").isNotNull() & F.col(ORDER_COLUMN).isNotNull()
                       & F.col("purchase_value").isNotNull())
-          .groupBy("purchase_id", ORDER_COLUMN, "purchase_value").agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy("purchase_id").orderBy(ORDER_COLUMN, "purchase_value")
-    marked = ev.select("purchase_id", ORDER_COLUMN, "purchase_value",
-                       (F.lag("purchase_value").over(w) != F.col("purchase_value")).alias("changed"))
-    ordering = F.struct(F.col(ORDER_COLUMN), F.col("purchase_value"))
-    out = marked.groupBy("purchase_id").agg(
-        F.min_by("purchase_value", ordering).alias("first_price"),
-        F.max_by("purchase_value", ordering).alias("last_price"),
-        F.count(F.when(F.col("changed"), F.lit(1))).alias("changes"))
-    return out.where(F.col("changes") >= 1)
+          .select("purchase_id", F.to_date(ORDER_COLUMN).alias("day"), ORDER_COLUMN, "purchase_value").distinct())
+    within = Window.partitionBy("purchase_id", "day").orderBy(ORDER_COLUMN, "purchase_value")
+    marked = ev.withColumn("changed", F.lag("purchase_value").over(within) != F.col("purchase_value"))
+    event = F.struct(ORDER_COLUMN, "purchase_value")
+    days = marked.groupBy("purchase_id", "day").agg(
+        F.min(event).alias("first"), F.max(event).alias("last"), F.count_if("changed").alias("changes"))
+    before = F.lag("last.purchase_value").over(Window.partitionBy("purchase_id").orderBy("day"))
+    days = days.withColumn("overnight", F.coalesce(before != F.col("first.purchase_value"), F.lit(False)).cast("int"))
+    out = days.groupBy("purchase_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum(F.col("changes") + F.col("overnight")).alias("changes"))
+    return out.where(F.col("changes") >= 1).select(
+        "purchase_id", F.col("first.purchase_value").alias("first_price"),
+        F.col("last.purchase_value").alias("last_price"), "changes")
 
 
 def history_problems(history: DataFrame) -> DataFrame:

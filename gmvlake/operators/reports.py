@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gmvlake.functions.days import reference_month
 from gmvlake.functions.hashing import row_hash
 from gmvlake.functions.money import exact_sum
-from gmvlake.operators.history import expand_as_of
+from gmvlake.operators.history import expand_as_of, totals_as_of
 from gmvlake.sources.schemas import STATE_COLUMNS
 
 APPROVED = "APROVADA"
@@ -75,11 +75,10 @@ def closes_as_of(versions: DataFrame, days: list[dt.date]) -> DataFrame:
     [valid_from, _next_from) holds X. Columns: as_of_date,
     reference_month, subsidiary, monthly_gmv.
     """
-    expanded = expand_as_of(versions, days, start="valid_from", end="_next_from", name="as_of_date")
-    return (expanded
-            .groupBy("as_of_date", reference_month("transaction_date").alias("reference_month"),
-                     "subsidiary")
-            .agg(exact_sum("item_gmv").alias("monthly_gmv")))
+    rows = versions.select("valid_from", "_next_from", "subsidiary", "item_gmv",
+                           reference_month("transaction_date").alias("reference_month"))
+    return totals_as_of(rows, days, ["reference_month", "subsidiary"], "item_gmv", "valid_from", "_next_from",
+                        "as_of_date").withColumnRenamed("total", "monthly_gmv")
 
 
 def monthly_close_rows(state: DataFrame, as_of: dt.date) -> DataFrame:

@@ -112,12 +112,13 @@ def history_initial_load(spark: SparkSession, folder: str, day=None) -> DataFram
 # ------------------------------------------------------------------ history
 
 
-def backfill_history(spark: SparkSession, folder: str, end=None) -> DataFrame:
+def backfill_history(spark: SparkSession, folder: str, end=None, path: str | None = None) -> DataFrame:
     """Full type-2 history from the logs and the delivered history, in one job.
 
-    The history is written partitioned by valid_from and read back.
+    The history is written partitioned by valid_from to ``path``/history, by
+    default under a new folder, and read back.
     """
-    paths = LakePaths.under("", fresh_folder(spark, "backfill"))
+    paths = LakePaths.under("", path or fresh_folder(spark, "backfill"))
     write_history(lake.versions(spark, folder, end=end), paths)
     return read_history(spark, paths)
 
@@ -192,13 +193,8 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_price_quantiles(lake.history(spark, folder))
 
 
-def _day_spread(files_per_day: int):
-    """Bucket splitting one day's rows over ``files_per_day`` writer tasks."""
-    return F.pmod(F.hash("purchase_id"), F.lit(files_per_day))
-
-
-def history_analysis_view(spark: SparkSession, folder: str, files_per_day: int = 1,
-                          table: str = "gmv_history", path: str | None = None) -> DataFrame:
+def history_analysis_view(spark: SparkSession, folder: str, table: str = "gmv_history",
+                          path: str | None = None) -> DataFrame:
     """Serve the history as a table and publish the analysis view over it.
 
     The history is written partitioned by transaction_date and declared as
@@ -207,8 +203,7 @@ def history_analysis_view(spark: SparkSession, folder: str, files_per_day: int =
     """
     root = path or fresh_folder(spark, "served-history")
     hist = lake.history(spark, folder)
-    write_partitioned(hist, root, ["transaction_date"], spread=_day_spread(files_per_day),
-                      sort_within=("purchase_id",))
+    write_partitioned(hist, root, ["transaction_date"], sort_within=("purchase_id",))
     types = {f.name: f.dataType for f in HISTORY_TABLE.fields}
     types.update(valid_to=T.DateType(), is_current=T.BooleanType())
     served_schema = T.StructType([T.StructField(c, types[c], True)
@@ -268,26 +263,33 @@ def _first_versions(v: DataFrame) -> DataFrame:
     return best.select("purchase_id", "m.*")
 
 
-def snapshot_day_write(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    """Snapshot slice of day D: purchases whose state after D reports on D."""
+def snapshot_day_write(spark: SparkSession, folder: str, day=None, path: str | None = None) -> DataFrame:
+    """Snapshot slice of day D: purchases whose state after D reports on D.
+
+    It replaces D's slice in the table at ``path``, by default a new folder.
+    An empty slice keeps what was stored.
+    """
     day = parse_day(day) if day is not None else lake.busiest_day(spark, folder)
     st = latest_versions(lake.history(spark, folder, end=day))
     slice_ = st.where(F.col("transaction_date") == F.lit(day)).select(
         *[c for c in STATE_COLUMNS if c != "transaction_date"], F.lit(day).alias("processing_date"))
-    root = fresh_folder(spark, "snapshot")
+    root = path or fresh_folder(spark, "snapshot")
     write_if_nonempty(slice_, root, "transaction_date", day)
     stored = read_partitioned(spark, root, SNAPSHOT_TABLE).where(F.col("transaction_date") == F.lit(day))
     return stored.select("processing_date", "transaction_date",
                          *[c for c in STATE_COLUMNS if c != "transaction_date"])
 
 
-def monthly_close(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    """Monthly GMV close as of day D, stored under as_of_date D and read back."""
+def monthly_close(spark: SparkSession, folder: str, day=None, path: str | None = None) -> DataFrame:
+    """Monthly GMV close as of day D, stored under as_of_date D and read back.
+
+    Other closes in the table at ``path``, by default a new folder, stay.
+    """
     day = parse_day(day) if day is not None else lake.busiest_day(spark, folder)
     st = latest_versions(lake.history(spark, folder, end=day))
     close = reports.monthly_close_rows(st, day).withColumn(
         "created_at", F.lit(dt.datetime.now()).cast("timestamp_ntz"))
-    root = fresh_folder(spark, "monthly-close")
+    root = path or fresh_folder(spark, "monthly-close")
     replace_partition(close.drop("as_of_date").coalesce(1), root, "as_of_date", day)
     stored = spark.read.parquet(root).where(F.col("as_of_date") == F.lit(day))
     return stored.select("reference_month", "subsidiary", "monthly_gmv", "as_of_date")
@@ -318,17 +320,15 @@ def subsidiary_totals(spark: SparkSession, folder: str, days: list | None = None
     return reports.subsidiary_totals(closes, all_closes)
 
 
-def fact_purchase_load(spark: SparkSession, folder: str, files_per_day: int = 1,
-                       table: str = "fact_purchase", path: str | None = None) -> DataFrame:
+def fact_purchase_load(spark: SparkSession, folder: str, table: str = "fact_purchase",
+                       path: str | None = None) -> DataFrame:
     """Load the typed serving table, partitioned by transaction_date.
 
     It is declared as ``table`` over ``path``, by default a new folder.
-    ``files_per_day`` splits each day over that many writer tasks and files.
     """
     root = path or fresh_folder(spark, "fact-purchase")
     rows = reports.fact_purchase_rows(lake.history(spark, folder))
-    write_partitioned(rows, root, ["transaction_date"], spread=_day_spread(files_per_day),
-                      sort_within=("purchase_id",))
+    write_partitioned(rows, root, ["transaction_date"], sort_within=("purchase_id",))
     loaded = declare_table(spark, table, FACT_PURCHASE, ["transaction_date"], root)
     return loaded.select("transaction_date", "purchase_id", "subsidiary", "item_quantity",
                         "unit_price", "item_gmv")

@@ -43,13 +43,13 @@ from gmvlake.operators.history import (
 from gmvlake.sources.readers import holds_files, read_day_batch
 from gmvlake.sources.schemas import HISTORY_TABLE, STATE_COLUMNS
 from gmvlake.sources.sinks import (
+    by_partition,
     partition_path,
     partition_values,
     read_partitioned,
     replace_partition,
     replace_partitions,
     write_if_nonempty,
-    write_parallelism,
     write_partitioned,
 )
 
@@ -121,26 +121,19 @@ def read_progress(spark: SparkSession, paths: LakePaths) -> DataFrame:
     return read_partitioned(spark, paths.progress, PROGRESS_TABLE)
 
 
-def write_history(versions: DataFrame, paths: LakePaths, created_at: dt.datetime | None = None,
-                  files_per_day: int = 1) -> None:
-    """Write a whole history (e.g. a backfill) partitioned by delivered and valid_from.
-
-    Rows are clustered by (valid_from, a hash bucket of purchase_id) so each
-    day folder gets ``files_per_day`` files, sorted by purchase_id.
-    """
-    _write_versions(storage_rows(versions, created_at or _now()), paths, files_per_day)
+def write_history(versions: DataFrame, paths: LakePaths, created_at: dt.datetime | None = None) -> None:
+    """Write a whole history (e.g. a backfill) partitioned by delivered and valid_from."""
+    _write_versions(storage_rows(versions, created_at or _now()), paths)
 
 
-def _write_versions(rows: DataFrame, paths: LakePaths, files_per_day: int) -> None:
-    write_partitioned(rows, paths.history, ["delivered", "valid_from"],
-                      spread=F.pmod(F.hash("purchase_id"), F.lit(files_per_day)), sort_within=("purchase_id",))
+def _write_versions(rows: DataFrame, paths: LakePaths) -> None:
+    write_partitioned(rows, paths.history, ["delivered", "valid_from"], sort_within=("purchase_id",))
 
 
-def seed_history(spark: SparkSession, stored: DataFrame, paths: LakePaths,
-                 files_per_day: int = 1) -> None:
+def seed_history(spark: SparkSession, stored: DataFrame, paths: LakePaths) -> None:
     """Install a delivered history as the starting table; copies of a version are stored once."""
     rows = storage_rows(stored, _now()).dropDuplicates(["purchase_id", "valid_from"])
-    _write_versions(rows.withColumn("delivered", F.lit(True)), paths, files_per_day)
+    _write_versions(rows.withColumn("delivered", F.lit(True)), paths)
 
 
 def _layer(paths: LakePaths, delivered: bool) -> str:
@@ -408,9 +401,8 @@ def rebuild_history_from(spark: SparkSession, paths: LakePaths, start, purchases
     try:
         fresh = {r[0] for r in built.select("valid_from").distinct().collect()}
         existing = set(_stored_days(spark, paths, False))
-        replace_partitions(built.repartition(write_parallelism(spark), "valid_from")
-                           .sortWithinPartitions("valid_from", "purchase_id"),
-                           paths.history, ["delivered", "valid_from"])
+        columns = ["delivered", "valid_from"]
+        replace_partitions(by_partition(built, columns, ("purchase_id",)), paths.history, columns)
     finally:
         built.unpersist()
     empty = spark.createDataFrame([], T.StructType([f for f in HISTORY_TABLE.fields if f.name != "valid_from"]))

@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 from gmvlake.functions.days import day_spine, parse_day, reference_month
 from gmvlake.functions.hashing import row_hash
-from gmvlake.functions.money import item_gmv
-from gmvlake.operators.history import expand_as_of
-from gmvlake.operators.latest import ORDER_COLUMN, winner_struct
+from gmvlake.functions.money import exact_sum, item_gmv
+from gmvlake.operators.history import totals_as_of
+from gmvlake.operators.latest import comparable_winners
 from gmvlake.operators.state import (
     EXTRA_TIES,
     ITEM_TIES,
@@ -76,14 +76,11 @@ def close_or_insert_v1(history: DataFrame, snapshot: DataFrame, day) -> DataFram
     """
     day = parse_day(day)
     snap = snapshot.select("purchase_id", *[F.col(a).alias(f"s_{a}") for a in V1_TRACKED],
-                           F.col("item_gmv").alias("s_item_gmv"))
-    current = history.where(F.col("is_current")).select("purchase_id", "valid_from", *V1_TRACKED)
+                           F.col("item_gmv").alias("s_item_gmv"), F.lit(True).alias("s_known"))
+    current = history.where(F.col("is_current"))
     differs = reduce(or_, [~F.col(a).eqNullSafe(F.col(f"s_{a}")) for a in V1_TRACKED])
-    closing = current.join(snap, "purchase_id", "inner").where(differs).select(
-        "purchase_id", "valid_from", F.lit(True).alias("closing"))
-    kept = history.join(closing, ["purchase_id", "valid_from"], "left")
-    closed = F.coalesce(F.col("closing"), F.lit(False))
-    kept = kept.select(
+    closed = F.coalesce(F.col("is_current") & F.col("s_known") & differs, F.lit(False))
+    kept = history.join(snap, "purchase_id", "left").select(
         "purchase_id", "valid_from",
         F.when(closed, F.lit(day)).otherwise(F.col("valid_to")).alias("valid_to"),
         F.when(closed, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
@@ -95,21 +92,6 @@ def close_or_insert_v1(history: DataFrame, snapshot: DataFrame, day) -> DataFram
     return kept.unionByName(inserted).select(*V1_HISTORY_COLUMNS)
 
 
-def _running_winners(events: DataFrame, ties: list[str], payload: list[str]) -> DataFrame:
-    """Per purchase and landing day, the latest event landed so far.
-
-    Day winners are taken with an aggregation, then a running ``max`` over
-    the purchase's landing days carries the overall winner forward; each row
-    holds for as-of days in [day, next landing day).
-    """
-    per_day = events.groupBy("purchase_id", "day").agg(
-        F.max(winner_struct(ORDER_COLUMN, ties, payload)).alias("w"))
-    ordered = Window.partitionBy("purchase_id").orderBy("day")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_day.select("purchase_id", "day", F.max("w").over(running).alias("w"),
-                          F.lead("day").over(ordered).alias("next_day"))
-
-
 def snapshot_totals_v1(purchases: DataFrame, items: DataFrame, extras: DataFrame,
                        days: list[dt.date]) -> DataFrame:
     """GMV summed over the snapshots of every day in ``days``, in one job.
@@ -117,22 +99,27 @@ def snapshot_totals_v1(purchases: DataFrame, items: DataFrame, extras: DataFrame
     For each snapshot day S the older snapshot holds purchases with a
     purchase event up to S and their latest item and subsidiary; its rows
     carry transaction_date S, so they group under S's month.
+
+    The latest events landed so far hold from a purchase's landing day to its
+    next one; totals of the listed days come from where such states begin and end.
     """
     days = sorted({parse_day(d) for d in days})
     last = days[-1]
-    p = _running_winners(usable_events(purchases, end=last), PURCHASE_TIES, ["purchase_id"])
-    i = _running_winners(usable_events(items, end=last), ITEM_TIES, ["item_quantity", "purchase_value"])
-    e = _running_winners(usable_events(extras, end=last), EXTRA_TIES, ["subsidiary"])
-
-    def as_of(df: DataFrame, tag: str) -> DataFrame:
-        out = expand_as_of(df, days, start="day", end="next_day", name="snapshot_day")
-        return out.select("purchase_id", "snapshot_day", F.col("w.row").alias(tag))
-
-    snap = (as_of(p, "p").join(as_of(i, "i"), ["purchase_id", "snapshot_day"], "left")
-            .join(as_of(e, "e"), ["purchase_id", "snapshot_day"], "left"))
-    return (snap.groupBy(reference_month("snapshot_day").alias("reference_month"),
-                         F.col("e.subsidiary").alias("subsidiary"))
-            .agg(F.sum(item_gmv("i.item_quantity", "i.purchase_value")).alias("total"))
+    winners = comparable_winners({
+        "p": (usable_events(purchases, end=last), PURCHASE_TIES, ["purchase_id"]),
+        "i": (usable_events(items, end=last), ITEM_TIES, ["item_quantity", "purchase_value"]),
+        "e": (usable_events(extras, end=last), EXTRA_TIES, ["subsidiary"]),
+    }, ["purchase_id", "day"])
+    ordered = Window.partitionBy("purchase_id").orderBy("day")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = winners.select("day", F.lead("day").over(ordered).alias("next_day"),
+                            *[F.max(tag).over(running).alias(tag) for tag in ("p", "i", "e")])
+    states = states.where(F.col("p").isNotNull()).select(
+        "day", "next_day", F.col("e.row.subsidiary").alias("subsidiary"),
+        item_gmv("i.row.item_quantity", "i.row.purchase_value").alias("item_gmv"))
+    daily = totals_as_of(states, days, ["subsidiary"], "item_gmv", "day", "next_day", "snapshot_day")
+    return (daily.groupBy(reference_month("snapshot_day").alias("reference_month"), "subsidiary")
+            .agg(exact_sum("total").alias("total"))
             .withColumn("as_of_date", F.lit(last)))
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gmvlake.functions.days import parse_day
@@ -26,27 +26,21 @@ def partition_path(root: str, column: str, value) -> str:
     return f"{root.rstrip('/')}/{column}={value}"
 
 
-def write_parallelism(spark: SparkSession) -> int:
-    """Number of writer tasks for a table with many partition values."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def by_partition(df: DataFrame, columns: list[str], sort_within: tuple[str, ...] = ()) -> DataFrame:
+    """Rows dealt to writer tasks by ``columns`` and sorted.
+
+    A small partition is written by one task. Adaptive execution splits a
+    large one over several, each with about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. ``sort_within`` orders rows
+    inside each file (after the partition columns) so readers can skip row groups.
+    """
+    return df.hint("rebalance", *columns).sortWithinPartitions(*columns, *sort_within)
 
 
 def write_partitioned(df: DataFrame, root: str, columns: list[str], mode: str = "overwrite",
-                      spread=None, sort_within: tuple[str, ...] = ()) -> None:
-    """Write a whole table partitioned by ``columns``.
-
-    Rows are hash-distributed on the partition columns (plus ``spread``, an
-    optional expression splitting a large partition value over several
-    files) into a fixed number of writer tasks, so each partition folder is
-    written by one task and the folders are written in parallel. A fixed
-    count also keeps adaptive execution from merging all folders into one
-    writer task when the data is small. ``sort_within`` orders rows inside
-    each file (after the partition columns) so readers can skip row groups.
-    """
-    keys = [F.col(c) for c in columns] + ([spread] if spread is not None else [])
-    (df.repartition(write_parallelism(df.sparkSession), *keys)
-       .sortWithinPartitions(*columns, *sort_within)
-       .write.mode(mode).partitionBy(*columns).parquet(root))
+                      sort_within: tuple[str, ...] = ()) -> None:
+    """Write a whole table partitioned by ``columns``, large partitions as several files."""
+    by_partition(df, columns, sort_within).write.mode(mode).partitionBy(*columns).parquet(root)
 
 
 def replace_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
@@ -71,13 +65,16 @@ def replace_partition(df: DataFrame, root: str, column: str, value) -> None:
 def write_if_nonempty(df: DataFrame, root: str, column: str, value) -> bool:
     """As ``replace_partition``, but an empty batch keeps the stored rows.
 
-    Returns whether anything was written. ``df`` should be cheap to
-    evaluate twice (read back from storage or checkpointed).
+    Returns whether anything was written.
     """
-    if df.isEmpty():
-        return False
-    replace_partition(df, root, column, value)
-    return True
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if df.isEmpty():
+            return False
+        replace_partition(df, root, column, value)
+        return True
+    finally:
+        df.unpersist()
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

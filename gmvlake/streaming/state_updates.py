@@ -54,12 +54,15 @@ def _batch_days(batch: DataFrame) -> list[dt.date]:
 
 
 def run_stream(spark: SparkSession, markers_root: str, checkpoint: str,
-               handle: Callable[[list[dt.date]], None], files_per_batch: int = 1) -> None:
-    """Consume every available marker, one micro-batch at a time, then stop."""
+               handle: Callable[[list[dt.date], int], None], files_per_batch: int = 1) -> None:
+    """Consume every available marker, one micro-batch at a time, then stop.
+
+    ``handle`` gets the days of a batch and its number, which goes on after a restart.
+    """
     stream = (spark.readStream.schema(MARKER_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(markers_root))
     query = (stream.writeStream
-             .foreachBatch(lambda batch, _epoch: handle(_batch_days(batch)))
+             .foreachBatch(lambda batch, number: handle(_batch_days(batch), number))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -70,7 +73,7 @@ def stream_history_updates(spark: SparkSession, paths: LakePaths, markers_root:
                            checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Merge every landed day announced on the marker stream; returns the history."""
     run_stream(spark, markers_root, checkpoint,
-               lambda days: merge_landed_days(spark, paths, days), files_per_batch)
+               lambda days, _: merge_landed_days(spark, paths, days), files_per_batch)
     return read_history(spark, paths)
 
 
@@ -82,16 +85,15 @@ def stream_daily_gmv(spark: SparkSession, paths: LakePaths, markers_root: str, c
     folder per batch, ``result_root/batch=N`` (never over a folder being
     read). Returns the result after the last batch.
     """
-    state = {"n": 0}
+    written = []
 
-    def handle(days: list[dt.date]) -> None:
+    def handle(days: list[dt.date], number: int) -> None:
         merge_landed_days(spark, paths, days)
-        state["n"] += 1
-        target = f"{result_root.rstrip('/')}/batch={state['n']:06d}"
+        target = f"{result_root.rstrip('/')}/batch={number:06d}"
         daily_approved_gmv(read_history(spark, paths)).write.mode("overwrite").parquet(target)
-        state["latest"] = target
+        written.append(target)
 
     run_stream(spark, markers_root, checkpoint, handle, files_per_batch)
-    if "latest" not in state:
+    if not written:
         return daily_approved_gmv(read_history(spark, paths))
-    return spark.read.parquet(state["latest"])
+    return spark.read.parquet(written[-1])
