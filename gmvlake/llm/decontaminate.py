@@ -2,16 +2,12 @@
 
 Texts are compared by their words (runs of letters and digits in lower case).
 
-1. A window as long as an item can only be within the allowed edits if enough of
-   its word pairs occur in the items. Windows that do not are left out; this
-   loses nothing.
-2. The words of the others, and of the items, take a random walk each (the CGK
-   embedding): a step copies the current word and moves on or stays, as a random function of
-   word and step says. After an edit two walks soon meet again, so few edits mean few
-   different places.
-3. Samples of places are hashed; windows and items that agree in a sample are
-   joined. Independent walks and samples repeat this up to the wanted recall.
-4. The edit distance of every pair is computed exactly.
+1. An item that may have k edits is cut into k + 1 parts. An edit touches at most one
+   part, so every allowed passage has one of them unchanged: nothing is lost.
+2. Every place of a document where a part of any item stands is joined with the items that
+   have this part. A fixed-size filter of all parts keeps other places out of the join; the
+   fuller it is, the more places are joined, with the same result.
+3. The edit distance of every pair is computed exactly around these places.
 """
 
 from __future__ import annotations
@@ -24,49 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gmvlake.llm.hashing import mix, random_words
+from gmvlake.llm.hashing import RollingHash
 from gmvlake.llm.tables import broadcast_if_small, written
 from gmvlake.llm.texts import blocks, split_words
 
-WALKS, SAMPLES, PLACES = 4, 4, 3
 #: Items with fewer words are ignored: they occur in ordinary text.
 LEAST_WORDS = 8
-#: Bits of the filter of word pairs.
+#: Bits of the filter of parts.
 FILTER_BITS = 1 << 24
 
 _SEPARATORS = np.ones(256, bool)
 _SEPARATORS[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
-_WALK_SEEDS = random_words(21, WALKS)
-_PLACE_SEEDS = random_words(22, WALKS * SAMPLES * PLACES).reshape(WALKS, SAMPLES, PLACES)
-
-
-def _pair_slots(words: np.ndarray) -> np.ndarray:
-    return (mix(words[:-1] * np.uint64(3) + words[1:]) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
-def window_size(words: int) -> int:
-    """The window length for items of so many words: rounded down to five leading bits."""
-    step = 1 << max(0, words.bit_length() - 5)
-    return words - words % step
-
-
-def sample_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Hashed samples of the random walks over ``size`` words from each start: one row per start."""
-    steps = 2 * size
-    padded = np.append(words, np.uint64(0))
-    keys = np.zeros((len(starts), WALKS * SAMPLES), np.uint64)
-    for w in range(WALKS):
-        at, seen = np.zeros(len(starts), np.int64), np.zeros((steps, len(starts)), np.uint64)
-        for t in range(steps):
-            word = np.where(at < size, padded[np.minimum(starts + at, len(words))], np.uint64(0))
-            seen[t] = word
-            at += (mix(word ^ (_WALK_SEEDS[w] + np.uint64(t))) >> np.uint64(63)).astype(np.int64)
-        for s in range(SAMPLES):
-            key = np.full(len(starts), size * WALKS * SAMPLES + w * SAMPLES + s, np.uint64)
-            for place in _PLACE_SEEDS[w, s] % np.uint64(steps):
-                key = mix(key * np.uint64(5) + seen[int(place)])
-            keys[:, w * SAMPLES + s] = key
-    return keys
+_hasher = RollingHash()
 
 
 def distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -84,42 +49,49 @@ def distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(row[end]), end - int(back.argmin()), end
 
 
-def _item_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], errors: float) -> Iterator[pa.RecordBatch]:
+    """The parts of each item: hash, first word and number of words."""
     for batch in batches:
         for row, end, data, offsets in blocks(batch):
             words = split_words(data, offsets, _SEPARATORS)
             sizes = np.diff(words.first)
-            hashes = words.hashes()
-            slots = [np.unique(_pair_slots(hashes[a:b])) for a, b in zip(words.first[:-1], words.first[1:])]
-            keys = [sample_keys(hashes[a:b], np.zeros(1, np.int64), window_size(int(b - a)))[0].view(np.int64) if b - a >= LEAST_WORDS else [] for a, b in zip(words.first[:-1], words.first[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(sizes), pa.array(slots, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                                             names=["item_id", "n_words", "slots", "keys"])
+            parts = np.where(sizes >= LEAST_WORDS, (errors * sizes).astype(np.int64) + 1, 0)
+            item = np.repeat(np.arange(len(sizes)), parts)
+            part = np.arange(len(item)) - np.repeat(np.cumsum(parts) - parts, parts)
+            starts, ends = part * sizes[item] // parts[item], (part + 1) * sizes[item] // parts[item]
+            keys = _hasher.slices(words.hashes(), words.first[item] + starts, words.first[item] + ends)
+            yield pa.RecordBatch.from_pydict({"item_id": batch.column(0).slice(row, end - row).take(pa.array(item)), "key": pa.array(keys.view(np.int64)),
+                                              "start": pa.array(starts), "size": pa.array(ends - starts)})
 
 
-def _windows(batches: Iterator[pa.RecordBatch], known: bytes, needed: dict[int, int]) -> Iterator[pa.RecordBatch]:
+def _places(batches: Iterator[pa.RecordBatch], known: bytes, sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    """Places of each document whose next words, as many as a part has, pass the filter."""
     found = np.frombuffer(known, np.uint8)
-    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int64())])
     for batch in batches:
         for row, end, data, offsets in blocks(batch):
             words = split_words(data, offsets, _SEPARATORS)
             hashes = words.hashes()
-            if len(hashes) < 2:
-                continue
-            slots = _pair_slots(hashes)
-            hit = (found[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-            hit[words.first[1:-1][(words.first[1:-1] > 0) & (words.first[1:-1] < len(hashes))] - 1] = False
-            sums = np.concatenate([[0], np.cumsum(hit, dtype=np.int32)])
-            # A passage begins at the first of a run of known pairs, or a little later where the words before it form one by chance.
-            run = np.flatnonzero(hit & ~np.append(False, hit[:-1]))
-            starts = np.unique(run[:, None] + np.arange(3))
-            for size, least in needed.items():
-                fits = starts[starts + size - 1 < len(sums)]
-                fits = fits[sums[fits + size - 1] - sums[fits] >= least]
-                if len(fits):
-                    keys = sample_keys(hashes, fits, size)
-                    document = np.searchsorted(words.first, fits, side="right") - 1
-                    ids = batch.column(0).slice(row, end - row).take(pa.array(np.repeat(document, keys.shape[1])))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), ids, pa.array(np.repeat(fits - words.first[document], keys.shape[1]))], schema=schema)
+            document = np.repeat(np.arange(end - row), np.diff(words.first))
+            for size in sizes:
+                starts = np.arange(max(0, len(hashes) - size + 1))
+                starts = starts[document[starts] == document[starts + size - 1]]
+                keys = _hasher.slices(hashes, starts, starts + size)
+                slots = (keys % np.uint64(FILTER_BITS)).astype(np.int64)
+                hit = (found[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+                starts, keys = starts[hit], keys[hit]
+                yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64)), "doc_id": batch.column(0).slice(row, end - row).take(pa.array(document[starts])),
+                                                  "at": pa.array(starts - words.first[document[starts]])})
+
+
+def _ranges(places: list[int], before: int, after: int) -> list[list[int]]:
+    """Bounds of the words around ``places``; those that overlap are joined."""
+    ranges: list[list[int]] = []
+    for at in sorted(places):
+        if ranges and at - before <= ranges[-1][1]:
+            ranges[-1][1] = at + after
+        else:
+            ranges.append([max(0, at - before), at + after])
+    return ranges
 
 
 def _verify(batches: Iterator[pa.RecordBatch], errors: float) -> Iterator[pa.RecordBatch]:
@@ -129,6 +101,9 @@ def _verify(batches: Iterator[pa.RecordBatch], errors: float) -> Iterator[pa.Rec
         raw = np.frombuffer(text.encode(), np.uint8)
         return split_words(raw, np.array([0, len(raw)]), _SEPARATORS).hashes()
 
+    def pairs_of(words: np.ndarray) -> np.ndarray:
+        return words[:-1] * np.uint64(3) + words[1:]
+
     for batch in batches:
         rows = []
         for doc_id, text, pairs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "pairs"))):
@@ -136,10 +111,14 @@ def _verify(batches: Iterator[pa.RecordBatch], errors: float) -> Iterator[pa.Rec
             for pair in pairs:
                 item = hashes(pair["item"])
                 allowed = int(errors * len(item))
-                low = max(0, pair["at"] - allowed - 3)
-                edits, first, end = distance(item, words[low:pair["at"] + len(item) + allowed])
-                if edits <= allowed:
-                    rows.append((doc_id, pair["item_id"], edits, low + first, low + end))
+                for low, high in _ranges(pair["places"], allowed, len(item) + allowed):
+                    part = words[low:high]
+                    # An edit breaks at most two word pairs of the item.
+                    if np.isin(pairs_of(item), pairs_of(part)).sum() < len(item) - 1 - 2 * allowed:
+                        continue
+                    edits, first, end = distance(item, part)
+                    if edits <= allowed:
+                        rows.append((doc_id, pair["item_id"], edits, low + first, low + end))
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
 
@@ -150,27 +129,25 @@ def leaks(documents: DataFrame, items: DataFrame, errors: float = 0.2) -> DataFr
     passage, once for each pair. Items with fewer than ``LEAST_WORDS`` words and null or
     empty texts match nothing; rows without an id are ignored. Other columns are ignored.
     """
+    if not 0 <= errors < 1:
+        raise ValueError("errors must be at least 0 and below 1")
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
-    kind = "item_id long, n_words long, slots array<long>, keys array<long>"
-    known = written(items.mapInArrow(_item_pairs, kind), "items").where(F.col("n_words") >= LEAST_WORDS)
+    parts = written(items.mapInArrow(partial(_parts, errors=errors), "item_id long, key long, start long, size long"), "item-parts")
 
-    slot = F.col("slot") + 1
+    slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
     bits = bytearray(FILTER_BITS // 8)
-    maps = (known.select(F.explode("slots").alias("slot")).groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+    maps = (parts.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
     for bucket, part in maps.collect():  # the filter's fixed size bounds these rows
         bits[(bucket - 1) * len(part):bucket * len(part)] = part
-    needed: dict[int, int] = {}
-    for (words,) in known.select("n_words").distinct().collect():  # one row for each length of an item
-        size = window_size(words)
-        needed[size] = min(needed.get(size, size), max(1, size - 1 - 2 * int(errors * words)))
-
-    windows = texts.mapInArrow(partial(_windows, known=bytes(bits), needed=needed), "key long, doc_id long, at long")
-    keys = written(known.select("item_id", F.explode("keys").alias("key")), "item-keys")
-    pairs = written(windows.join(broadcast_if_small(keys), "key").select("doc_id", "at", "item_id").distinct(), "leak-candidates")
+    sizes = [size for (size,) in parts.select("size").distinct().collect()]  # one row for each length of a part
+
+    places = texts.mapInArrow(partial(_places, known=bytes(bits), sizes=sizes), "key long, doc_id long, at long")
+    pairs = written(places.join(broadcast_if_small(parts), "key").groupBy("doc_id", "item_id")
+                    .agg(F.collect_set(F.col("at") - F.col("start")).alias("places")), "leak-candidates")
     asked = written(pairs.join(items.withColumnRenamed("text", "item"), "item_id")
-                    .groupBy("doc_id").agg(F.collect_list(F.struct("at", "item_id", "item")).alias("pairs")), "leak-pairs")
+                    .groupBy("doc_id").agg(F.collect_list(F.struct("places", "item_id", "item")).alias("pairs")), "leak-pairs")
     found = texts.join(broadcast_if_small(asked, 50_000), "doc_id").mapInArrow(
         partial(_verify, errors=errors), "doc_id long, item_id long, distance long, first_word long, end_word long")
     return (found.groupBy("doc_id", "item_id").agg(F.min(F.struct("distance", "first_word", "end_word")).alias("best"))

@@ -91,3 +91,10 @@ def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark, documents):
     found = {r.doc_id: (r.item_id, r.first_word) for r in leaks(documents(texts), benchmark).collect()}
     assert found == {doc: (item, 40) for doc, item in planted.items()}
     assert leaks(documents(texts), benchmark.limit(0)).count() == 0
+
+
+def test_an_item_after_many_known_words_is_found(spark, documents):
+    item, before = prose(600, 30, 10**6), prose(601, 20, 10**6)
+    benchmark = spark.createDataFrame([(1, " ".join(before + item[:10])), (2, " ".join(item))], "item_id long, text string")
+    texts = [" ".join(before + item)]  # every word pair before the item occurs in the other one
+    assert {(r.item_id, r.first_word) for r in leaks(documents(texts), benchmark).collect()} == {(1, 0), (2, 20)}
