@@ -4,8 +4,10 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
 from gmvlake.llm.components import components
-from gmvlake.llm.decontaminate import leaks
+from gmvlake.llm.decontaminate import distance, leaks
 from gmvlake.llm.near_duplicates import near_duplicates, trees_for
 from gmvlake.llm.substrings import removal_digests, without_repeats
 
@@ -98,3 +100,25 @@ def test_an_item_after_many_known_words_is_found(spark, documents):
     benchmark = spark.createDataFrame([(1, " ".join(before + item[:10])), (2, " ".join(item))], "item_id long, text string")
     texts = [" ".join(before + item)]  # every word pair before the item occurs in the other one
     assert {(r.item_id, r.first_word) for r in leaks(documents(texts), benchmark).collect()} == {(1, 0), (2, 20)}
+
+
+def test_leaks_with_edits_anywhere_match_brute_force(spark, documents):
+    items, texts = [prose(700 + i, n, 10**6) for i, n in enumerate([8, 10, 15, 30, 50, 120, 200])], []
+    for i, item in enumerate(items):
+        for seed in range(12):  # around the allowed number of edits
+            words, pick = item.copy(), random.Random(100 * i + seed)
+            for _ in range(len(item) // 5 + seed % 3):
+                at = pick.randrange(len(words))
+                words[at:at + pick.randrange(2)] = [f"x{pick.random()}"[:9].replace(".", "")] * pick.randrange(2)
+            texts.append(" ".join(prose(seed, 25) + words + prose(seed + 50, 25)))
+    codes = {}
+    code = lambda text: np.array([codes.setdefault(w, len(codes)) for w in text.split()])
+    expected = {}
+    for doc, text in enumerate(texts):
+        for i, item in enumerate(items):
+            edits, first, end = distance(code(" ".join(item)), code(text))
+            if edits <= len(item) // 5:
+                expected[doc, i] = edits, first, end
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    assert len(expected) > 50
+    assert {(r.doc_id, r.item_id): (r.distance, r.first_word, r.end_word) for r in leaks(documents(texts), benchmark).collect()} == expected
