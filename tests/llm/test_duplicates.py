@@ -122,3 +122,10 @@ def test_leaks_with_edits_anywhere_match_brute_force(spark, documents):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     assert len(expected) > 50
     assert {(r.doc_id, r.item_id): (r.distance, r.first_word, r.end_word) for r in leaks(documents(texts), benchmark).collect()} == expected
+
+
+def test_a_shortened_item_at_the_end_of_the_last_text_is_found(spark, documents):
+    item = prose(800, 50, 10**6)
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = leaks(documents([" ".join(item[:20] + item[21:])], 1), benchmark).collect()
+    assert [(r.doc_id, r.distance, r.first_word, r.end_word) for r in found] == [(0, 1, 0, 49)]
