@@ -17,7 +17,8 @@ How links are found:
    were made from. These links are linear in the node's size and settle large groups.
 4. What is left are nodes with documents of several groups. In small ones, the
    documents outside the first one's group are compared with all others; large ones
-   branch again. Pairs already in one group are not looked at.
+   branch again, and as fewer pairs stay together at a greater depth, their documents
+   get more trees. Pairs already in one group are not looked at.
 5. Every candidate pair is confirmed on the full sets.
 """
 
@@ -38,16 +39,16 @@ from gmvlake.llm.hashing import RollingHash, mix, random_words
 from gmvlake.llm.tables import broadcast_if_small, written
 from gmvlake.llm.texts import blocks, split_words
 
-#: Minwise values of a set: all go into the sketch by four bits each, the first ones name tree nodes.
-POSITIONS, BRANCHING = 256, 64
+#: Minwise values of a set: they go into the sketch by four bits each, and name tree nodes.
+POSITIONS = 256
 #: Standard deviations of the sketch's error that a candidate pair may lie below the wanted similarity.
 TOLERANCE = 4.5
 #: Levels that a tree branches before its nodes are first looked at.
 DEPTH = 3
 #: Sketch comparisons up to which a node is small enough to be compared exhaustively.
 SMALL_NODE = 4_000_000
-#: Levels after which nodes that still did not fall apart are compared anyway.
-LAST_DEPTH = 40
+#: Levels after which nodes that still did not fall apart are compared anyway: more trees would cost more.
+LAST_DEPTH = 15
 
 _seeds = random_words(5, 2 * POSITIONS)
 _XOR, _ODD = (_seeds[:POSITIONS] >> np.uint64(32)).astype(np.uint32), (_seeds[POSITIONS:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -85,28 +86,36 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
                 "doc_id": batch.column(0).slice(row, end - row),
                 "n_shingles": pa.array([len(sets.get(i, ())) for i in range(end - row)], pa.int64()),
                 "set_key": pa.array([hashlib.blake2b(sets[i].tobytes(), digest_size=16).digest() if i in sets else None for i in range(end - row)], pa.binary()),
-                "signature": pa.array([v.tobytes() for v in values[:, :BRANCHING]], pa.binary()),
+                "signature": pa.array([v.tobytes() for v in values], pa.binary()),
             } | {name: pa.array(sketch[:, i]) for i, name in enumerate(_SKETCH)})
 
 
 def trees_for(recall: float, similarity: float, depth: int = DEPTH) -> int:
-    """Trees after which a pair of this similarity shared a node with probability ``recall``."""
-    lost, second = 0.0, 1 / similarity - 1
+    """Trees after which a pair of this similarity shared a node of this depth with probability ``recall``.
+
+    All trees use the same minwise values, so the mean is taken over how many of them a pair shares.
+    """
+    same, second = np.arange(POSITIONS + 1), 1 / similarity - 1
+    ways = np.array([math.comb(POSITIONS, k) * similarity**k * (1 - similarity)**(POSITIONS - k) for k in same.tolist()])
+    lost, share = np.zeros(POSITIONS + 1), same / POSITIONS
     for _ in range(depth):
-        one = 1 - similarity + similarity * lost
+        one = 1 - share + share * lost
         lost = (1 - second) * one + second * one * one
-    return math.ceil(math.log(1 - recall) / math.log(lost))
+    trees = 1
+    while (ways * lost**trees).sum() > 1 - recall:
+        trees += 1
+    return trees
 
 
 def _branch(batches: Iterator[pa.RecordBatch], levels: int, second: float) -> Iterator[pa.RecordBatch]:
     """Each row's path continued by ``levels`` levels; children depend on the path and the values chosen."""
     for batch in batches:
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, BRANCHING)
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, POSITIONS)
         path, row = batch.column("path").to_numpy().view(np.uint64), np.arange(len(batch))
         for _ in range(levels):
             choice = mix(path + np.uint64(1))
             again = np.flatnonzero((choice >> np.uint64(40)).astype(float) < second * 2**24)
-            position = np.concatenate([choice % np.uint64(BRANCHING), (choice[again] >> np.uint64(8)) % np.uint64(BRANCHING)])
+            position = np.concatenate([choice % np.uint64(POSITIONS), (choice[again] >> np.uint64(8)) % np.uint64(POSITIONS)])
             path, row = np.concatenate([path, path[again]]), np.concatenate([row, row[again]])
             path = mix(path + (position << np.uint64(32)) + values[row, position.astype(int)] * np.uint64(0x9E3779B97F4A7C15))
         yield pa.RecordBatch.from_pydict({"path": pa.array(path.view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(row))})
@@ -182,8 +191,17 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, rec
 
     second = 100 / percent - 1
     grow = lambda rows, levels: rows.mapInArrow(partial(_branch, levels=levels, second=second), "path long, doc_id long")
-    trees = [int(x) for x in random_words(7, trees_for(recall, percent / 100)).view(np.int64)]
-    rows, depth = grow(single.withColumn("path", F.explode(F.array(*map(F.lit, trees)))), DEPTH), DEPTH
+    planted, missed = 0, (1 - recall) / 2
+
+    def plant(rows: DataFrame, depth: int) -> DataFrame:
+        """New trees of ``rows``: as many as the recall needs at this depth besides those there are."""
+        nonlocal planted, missed
+        first, planted = planted, max(planted, trees_for(1 - missed, percent / 100, depth))
+        missed /= 2  # the losses of all depths together stay below 1 - recall
+        roots = F.array(*(F.lit(int(x)) for x in random_words(7, planted).view(np.int64)[first:])).cast("array<long>")
+        return grow(rows.withColumn("path", F.explode(roots)), depth)
+
+    rows, depth = plant(single, DEPTH), DEPTH
     links, groups, tested = None, None, None
     while True:
         nodes = rows.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
@@ -215,8 +233,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, rec
         large = mixed.where(F.col("comparisons") > SMALL_NODE)
         if depth >= LAST_DEPTH or large.isEmpty():
             break
-        left = seen.join(large, "path", "left_semi").select("path", "doc_id")
-        rows, depth = grow(left.join(single, "doc_id"), 2), depth + 2
+        left = written(seen.join(large, "path", "left_semi").select("path", "doc_id"), "large-nodes")
+        depth += 2
+        rows = grow(left.join(single, "doc_id"), 2).unionByName(plant(single.join(left, "doc_id", "left_semi"), depth))
 
     return (folded.join(groups.select(F.col("node").alias("first"), "component"), "first", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+from gmvlake.llm import near_duplicates as near
 from gmvlake.llm.components import components
 from gmvlake.llm.decontaminate import distance, leaks
 from gmvlake.llm.near_duplicates import near_duplicates, trees_for
@@ -53,6 +54,18 @@ def test_more_trees_for_more_recall():
     assert trees_for(0.5, 0.8) < trees_for(0.99, 0.8) < trees_for(0.9999, 0.8)
 
 
+def test_similar_pairs_are_found_when_nodes_branch_further(spark, documents, monkeypatch):
+    monkeypatch.setattr(near, "SMALL_NODE", 0)  # as if every node were large, down to the last depth
+    monkeypatch.setattr(near, "LAST_DEPTH", 9)
+    texts = []
+    for i in range(300):  # all share a template; each text and the next one are just over the limit
+        words = [f"t{k}" for k in range(150)] + [f"o{i}x{k}" for k in range(50)]
+        changed = set(random.Random(i).sample(range(200), 22))
+        texts += [" ".join(words), " ".join(f"c{i}x{k}" if k in changed else w for k, w in enumerate(words))]
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(texts), width=1).collect()}
+    assert found == {i: i - i % 2 for i in range(600)}
+
+
 def test_repeated_passages_match_brute_force(spark, documents):
     shared, texts = prose(3, 70), [None, "", "a b"]
     for seed in range(12):
