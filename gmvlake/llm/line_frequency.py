@@ -2,8 +2,8 @@
 
 Counters come from each text alone. Lines are then normalised (lower case, digits
 alike, outer white space dropped) and hashed, and the distinct texts of a host that have a line are
-counted. Lines in too many of them are boilerplate; a document that is mostly
-boilerplate is rejected. Exact copies of a text count once, so a copied page does not turn its
+counted. Lines in a fixed number of them are boilerplate, however large the host is; they are
+taken out of the text, and a document that is mostly boilerplate is rejected. Exact copies of a text count once, so a copied page does not turn its
 own lines into boilerplate.
 """
 
@@ -39,15 +39,16 @@ def _pairs(column: str, distance: int):
     return F.zip_with(F.slice(column, 1, F.size(rest)), rest, lambda a, b: F.xxhash64(a, b))
 
 
-def text_counters(documents: DataFrame) -> DataFrame:
+def text_counters(documents: DataFrame, *others: str) -> DataFrame:
     """Counters of each text, from its own characters, lines and words.
 
     ``n_words``; ``word_chars``, characters in words; ``n_symbols``, how many of
     ``#*$%&|<>``; ``n_dup_lines``, lines equal to an earlier one; ``n_repeat_words``, words in
-    8-word windows found at least twice in the text. A null text is empty.
+    8-word windows found at least twice in the text. A null text is empty. Columns named
+    in ``others`` are passed on.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("doc_id", (F.char_length("text") - _without("text", _SYMBOLS)).alias("n_symbols"), _without("text", _SPACES).alias("word_chars"),
+    rows = documents.select("doc_id", *others, F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.select("doc_id", *others, (F.char_length("text") - _without("text", _SYMBOLS)).alias("n_symbols"), _without("text", _SPACES).alias("word_chars"),
                        _lines("text").alias("lines"), F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)).alias("h1"))
     rows = rows.withColumns({"n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")), "n_words": F.size("h1")}).drop("lines")
     for distance in (1, 2, 4):
@@ -60,32 +61,41 @@ def text_counters(documents: DataFrame) -> DataFrame:
     covered = F.expr(f"""aggregate(array_sort(twice), named_struct('last', -{WINDOW}, 'n', 0L),
         (done, i) -> named_struct('last', i, 'n', done.n + least({WINDOW}, i - done.last)), done -> done.n)""")
     return (rows.withColumn("twice", twice).withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)))
-            .select("doc_id", *(F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))))
+            .select("doc_id", *(F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), *others))
 
 
-def judged(documents: DataFrame, host: str = "source", most_share: float = 0.1, least_documents: int = 10,
-           least_left: float = 0.3) -> DataFrame:
-    """Counters and verdict for every document.
+def _remaining(text: str, gone: str):
+    """A text without the lines at the places in ``gone``."""
+    places = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+    # The outer array holds the split text once for all of its lines.
+    return F.transform(F.array(F.split(text, "\n")), lambda lines: F.array_join(F.transform(places(lines), lambda i: F.get(lines, i)), "\n"))[0]
 
-    A line is boilerplate if at least ``least_documents`` texts of its host and more than
-    ``most_share`` of them have it. Documents fail the base rules (``base_failed``) with fewer
-    than 20 words or over 30 % repeated words; ``kept`` also asks that boilerplate leaves
-    ``least_left`` of the words. ``n_line_words`` counts the words removed with such lines.
+
+def judged(documents: DataFrame, host: str = "source", least_documents: int = 10, least_left: float = 0.3) -> DataFrame:
+    """Counters, verdict and remaining text for every document.
+
+    A line is boilerplate if at least ``least_documents`` distinct texts of its host have it.
+    Documents fail the base rules (``base_failed``) with fewer than 20 words or over 30 % repeated words; ``kept`` also asks that boilerplate leaves
+    ``least_left`` of the words. ``n_line_words`` counts the words removed with such lines, and
+    ``text_left`` is the text without them.
 
     Null texts are empty, a null host is a host of its own, and rows with one
     ``doc_id`` must hold one text. Other columns are ignored.
     """
-    counters = written(text_counters(documents), "text-counters")
     rows = documents.where("text is not null").select("doc_id", F.coalesce(F.col(host), F.lit("")).alias("host"), "text")
     normal = F.regexp_replace(F.lower(F.btrim("line", F.lit(_SPACES))), "[0-9]+", "0")
-    lines = (rows.select("doc_id", "host", F.xxhash64("text").alias("copy"), F.posexplode(_lines("text")).alias("at", "line"))
+    lines = (rows.select("doc_id", "host", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+             .where(F.btrim("line", F.lit(_SPACES)) != "")
              .select("doc_id", "host", "copy", "at", F.xxhash64(normal).alias("line"), F.size(_words(F.col("line"))).alias("words")))
-    texts = rows.groupBy("host").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
-    shared = lines.groupBy("host", "line").agg(F.count_distinct("copy").alias("n")).where(F.col("n") >= least_documents)
-    common = written(shared.join(texts, "host").where(F.col("n") > most_share * F.col("texts")).select("host", "line"), "common-lines")
-    gone = (lines.join(broadcast_if_small(common), ["host", "line"], "left_semi")
-            .groupBy("doc_id", "at").agg(F.max("words").alias("words")).groupBy("doc_id").agg(F.sum("words").alias("n_line_words")))
+    common = written(lines.groupBy("host", "line").agg(F.count_distinct("copy").alias("n"))
+                     .where(F.col("n") >= least_documents).select("host", "line"), "common-lines")
+    gone = written(lines.join(broadcast_if_small(common), ["host", "line"], "left_semi")
+                   .groupBy("doc_id", "at").agg(F.max("words").alias("words"))
+                   .groupBy("doc_id").agg(F.sum("words").alias("n_line_words"), F.collect_list("at").alias("gone")), "boilerplate")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (counters.join(gone, "doc_id", "left").withColumn("n_line_words", F.coalesce("n_line_words", F.lit(0)))
+    counters = text_counters(documents.withColumn("text_left", F.col("text")), "text_left")
+    return (counters.join(broadcast_if_small(gone), "doc_id", "left")
+            .withColumn("text_left", F.when(F.col("gone").isNull(), F.col("text_left")).otherwise(_remaining("text_left", "gone"))).drop("gone")
+            .withColumn("n_line_words", F.coalesce("n_line_words", F.lit(0)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("n_words") - F.col("n_line_words") >= least_left * F.col("n_words"))))

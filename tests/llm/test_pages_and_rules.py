@@ -58,6 +58,14 @@ def test_boilerplate_lines_reject_depleted_documents(spark):
     assert found == {i: (40, True) for i in range(30)} | {50: (40, False), 51: (0, True), 52: (0, False)} | {100 + i: (0, True) for i in range(30)}
 
 
+def test_shared_lines_are_cut_from_texts_of_a_large_host(spark):
+    letters = lambda n: "".join(chr(97 + int(c)) for c in str(n))
+    own = lambda i: f"first {letters(i)}\n\n"
+    rows = [(i, own(i) + ("All rights reserved 2024\n" if i < 12 else "") + f"last {letters(i)}", "a") for i in range(300)] + [(900, None, "a")]
+    found = {r.doc_id: (r.n_line_words, r.text_left) for r in line_frequency.judged(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: (4 if i < 12 else 0, own(i) + f"last {letters(i)}") for i in range(300)} | {900: (0, None)}
+
+
 def test_classifier_separates_held_out_documents(spark):
     random = np.random.default_rng(1)
     words = ["the", "of", "and", "river", "stone", "walked", "under", "light"]
