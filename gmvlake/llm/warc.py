@@ -1,7 +1,8 @@
 """Web captures as WARC records in a chunked record table.
 
-A table is a Parquet folder of rows ``record_id``, ``chunk``, ``chunks``, ``data`` and
-``digest``: the bytes of a record in order are the ``data`` of its chunks, and
+A table is a Parquet folder of rows ``record_key``, ``record_id``, ``chunk``, ``chunks``, ``data``
+and ``digest``. Each written record has a key of its own, also where pages share an id or have
+none: the bytes of a record in order are the ``data`` of the chunks with its key, and
 ``digest`` is the SHA-256 of the payload up to the chunk's end. A payload of any size
 is written and read chunk by chunk, and damage shows at the chunk that has it.
 
@@ -25,7 +26,7 @@ from gmvlake.llm.tables import broadcast_if_small, written
 
 CHUNK_BYTES = 1 << 16
 
-_SCHEMA = "record_id long, chunk int, chunks int, data binary, digest string"
+_SCHEMA = "record_key long, record_id long, chunk int, chunks int, data binary, digest string"
 _END = b"\r\n\r\n"
 
 
@@ -47,11 +48,11 @@ def _head(page: int | None, url: str | None, digest: str, size: int, refers_to:
 
 
 def _records(batches: Iterator[pa.RecordBatch], date: str, size: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("record_id", pa.int64()), ("chunk", pa.int32()), ("chunks", pa.int32()), ("data", pa.binary()), ("digest", pa.string())])
+    schema = pa.schema([("record_key", pa.int64()), ("record_id", pa.int64()), ("chunk", pa.int32()), ("chunks", pa.int32()), ("data", pa.binary()), ("digest", pa.string())])
     for batch in batches:
         rows, held = [], 0
-        for page, url, html, digest, refers_to in zip(*batch.columns):
-            page, payload = page.as_py(), memoryview(html.as_buffer() or b"") if html.is_valid else memoryview(b"")
+        for key, page, url, html, digest, refers_to in zip(*batch.columns):
+            key, page, payload = key.as_py(), page.as_py(), memoryview(html.as_buffer() or b"") if html.is_valid else memoryview(b"")
             head = _head(page, url.as_py(), digest.as_py(), len(payload), refers_to.as_py(), date)
             if refers_to.is_valid:
                 payload = payload[:0]
@@ -59,7 +60,7 @@ def _records(batches: Iterator[pa.RecordBatch], date: str, size: int) -> Iterato
             for i in range(chunks):
                 part = payload[i * size:(i + 1) * size]
                 sha.update(part)
-                rows.append((page, i, chunks, b"".join([head if i == 0 else b"", part, _END if i == chunks - 1 else b""]), sha.hexdigest()))
+                rows.append((key, page, i, chunks, b"".join([head if i == 0 else b"", part, _END if i == chunks - 1 else b""]), sha.hexdigest()))
                 held += len(part)
                 if held >= 16 * CHUNK_BYTES:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -73,17 +74,18 @@ def write(pages: DataFrame, path: str, least_shared: int = 100, chunk_bytes: int
 
     Of payloads that are equal and have at least ``least_shared`` bytes, the one with
     the smallest ``page_id`` is stored and the others refer to it. A null ``html`` is an
-    empty payload; a null ``page_id`` is stored in full. Other columns are ignored.
+    empty payload; a null ``page_id`` is stored in full. Rows with one ``page_id`` are records
+    of their own, each with its payload. Other columns are ignored.
     """
     stamp = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    digest = F.sha2(F.encode("html", "UTF-8"), 256)
-    sums = written(rows.where(F.octet_length("html") >= least_shared).select("page_id", digest.alias("digest")), "payload-digests")
+    rows = rows.withColumn("digest", F.sha2(F.encode("html", "UTF-8"), 256))
+    sums = written(rows.where(F.octet_length("html") >= least_shared).select("page_id", "digest"), "payload-digests")
     first = written(sums.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
                     .where("refers_to < last").drop("last"), "shared-payloads")
-    again = written(sums.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct(), "revisits")
-    (rows.join(broadcast_if_small(again), "page_id", "left")
-     .select("page_id", "url", "html", digest.alias("digest"), "refers_to")
+    again = written(sums.join(first, "digest").where("page_id > refers_to").select("page_id", F.xxhash64("digest").alias("payload"), "refers_to").distinct(), "revisits")
+    (rows.withColumn("payload", F.xxhash64("digest")).join(broadcast_if_small(again), ["page_id", "payload"], "left")
+     .select(F.monotonically_increasing_id().alias("record_key"), "page_id", "url", "html", "digest", "refers_to")
      .mapInArrow(partial(_records, date=stamp, size=chunk_bytes), _SCHEMA).write.parquet(path))
 
 
@@ -131,9 +133,9 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     """The records of a table: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``.
 
     Payloads are checked against their digests. Only records of several chunks are
-    brought together by a shuffle; each ``page_id`` must stand for one such record.
+    brought together by a shuffle.
     """
     table = spark.read.schema(_SCHEMA).parquet(path).drop("digest")
     kind = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    long = table.where("chunks > 1").repartition("record_id").sortWithinPartitions("record_id", "chunk")
+    long = table.where("chunks > 1").repartition("record_key").sortWithinPartitions("record_key", "chunk")
     return table.where("chunks = 1").mapInArrow(_read, kind).unionByName(long.mapInArrow(_read, kind))

@@ -25,6 +25,15 @@ def test_archive_round_trip_in_chunks(spark, tmp_path):
     assert warc.read(spark, str(tmp_path / "b")).count() == 0
 
 
+def test_pages_with_one_id_or_none_are_records_of_their_own(spark, tmp_path):
+    rows = [(None, "a" * 500), (None, "b" * 700), (3, "c" * 500), (3, "c" * 500), (3, "d" * 900), (1, "d" * 900), (4, "c" * 500)]
+    pages = spark.createDataFrame([(i, "http://a.example", h) for i, h in rows], "page_id long, url string, html string")
+    warc.write(pages.coalesce(1), str(tmp_path / "a"), chunk_bytes=64)
+    found = Counter((r.page_id, r.payload_digest, r.refers_to) for r in warc.read(spark, str(tmp_path / "a")).collect())
+    other = {(3, "d"): 1, (4, "c"): 3}
+    assert found == Counter((i, hashlib.sha256(h.encode()).hexdigest(), other.get((i, h[0]))) for i, h in rows)
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = spark.createDataFrame([("Bad.example", "spam", day(5), True), ("bad.example", "spam", day(10), False), ("bad.example", "ads", day(7), True),
