@@ -52,6 +52,7 @@ def test_near_duplicates_match_brute_force(spark, documents):
 
 def test_more_trees_for_more_recall():
     assert trees_for(0.5, 0.8) < trees_for(0.99, 0.8) < trees_for(0.9999, 0.8)
+    assert trees_for(0.9999, 0.8, 15) >= 47  # 29 would do if trees did not share minwise values
 
 
 def test_similar_pairs_are_found_when_nodes_branch_further(spark, documents, monkeypatch):
