@@ -12,6 +12,9 @@ Operators take and return DataFrames:
 - ``line_frequency``: text rules and boilerplate lines per host.
 - ``bpe_stream``: streaming byte-pair encoding and decoding.
 - ``token_counts``: token counts by array merging.
+- ``toxicity``: toxic passages and a probability per document.
+- ``alignment``: how the tokens of two tokenizers overlap.
+- ``conversation_tree``: shared beginnings of conversations as a prefix tree.
 
 ``jobs`` runs them over the tables of a folder. ``texts``, ``hashing``,
 ``pieces``, ``vocabulary``, ``tables`` and ``components`` hold what they share.

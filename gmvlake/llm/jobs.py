@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gmvlake.llm import bpe_stream, decontaminate, line_frequency, quality, substrings, token_counts, token_files, warc
+from gmvlake.llm import bpe_stream, decontaminate, line_frequency, quality, substrings, token_counts, token_files, toxicity, warc
 from gmvlake.llm import near_duplicates as near
+from gmvlake.llm.alignment import Tokenizers, aligned
 from gmvlake.llm.vocabulary import Vocabulary
 from gmvlake.session import fresh_folder
 
 #: Vocabulary file, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
+#: A second vocabulary there, which token alignment compares with the first.
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +78,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, with up to one word edit in five words."""
     return decontaminate.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, from a model of the labels outside the held-out fifth, and its toxic passages."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    scores = toxicity.scored(documents, toxicity.fit(documents, _table(spark, folder, "labels")))
+    return scores.select("doc_id", quality.held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the two vocabularies align in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES), "rb") as file:
+        tokenizers = Tokenizers(vocabulary(), file.read())
+    return aligned(_table(spark, folder, "documents"), tokenizers, digests=True).withColumnRenamed("groups", "groups_sha256")

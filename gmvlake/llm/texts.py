@@ -76,3 +76,22 @@ def blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_BYTES)
         end = min(end, rows)
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+
+
+def stretches(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts of a block in parts of bounded size: number of the first text, bytes, offsets.
+
+    A block of several texts is one part. A single text longer than ``size`` comes in parts that end
+    after a separator, so no word is cut; a longer word makes a part of its own.
+    """
+    if len(offsets) != 2 or len(data) <= size:
+        yield 0, data, offsets
+        return
+    start = 0
+    while start < len(data):
+        end = min(start + size, len(data))
+        while end < len(data) and not separators[data[end - 1]]:
+            ahead = np.flatnonzero(separators[data[end:end + size]])
+            end = end + int(ahead[0]) + 1 if len(ahead) else min(end + size, len(data))
+        yield 0, data[start:end], np.array([0, end - start])
+        start = end
