@@ -5,8 +5,8 @@ A space goes before every text. One tokenizer is byte-level BPE (A), the other a
 same byte, a group ends; an A and a B token that share bytes are linked.
 
 Texts are cut before words, where neither tokenizer merges across, and each distinct piece is aligned
-once, as Arrow tables: token lists are flattened, sizes are summed up within pieces to
-the places where tokens end, and a full outer join of both sides' ends on piece and place
+once, as Arrow tables: token lists are flattened, sizes are summed up to
+the places where tokens end, and a full outer join of both sides on these places
 gives all links in order. In how many documents each pair of ids is linked is counted by
 ``group_by`` within tasks and added up by Spark.
 """
@@ -18,7 +18,8 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property, partial
+from functools import cache, cached_property, lru_cache, partial
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gmvlake.llm.hashing import distinct
 from gmvlake.llm.pieces import Remembered, ragged
 from gmvlake.llm.tables import written
 from gmvlake.llm.texts import blocks
@@ -36,6 +38,8 @@ from gmvlake.llm.vocabulary import Vocabulary
 HELD_PAIRS = 1 << 20
 #: Distinct pairs that a task counts before it hands them on.
 COUNTED_PAIRS = 1 << 20
+#: Pieces handed to the tokenizers as one text; they are slower with single pieces.
+JOINED = 100
 #: Bytes after which a long text is cut at the next word.
 PART_BYTES = 4 << 20
 
@@ -79,50 +83,67 @@ class Tokenizers:
         pieces = [self._b.id_to_piece(i) for i in range(self.b_size)]
         if any(re.search("[^▁]▁", p) for p in pieces):
             raise ValueError("pieces that reach across words can't be aligned word by word")
+        if len(self.a.token_bytes) * len(pieces) >= 1 << 31:
+            raise ValueError("the vocabularies are too large for pairs of ids in 31 bits")
         plain = lambda p: bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
         return pa.array(self.a.token_bytes, pa.large_binary()), pa.array(map(plain, pieces), pa.large_binary())
 
     def __reduce__(self):
         return _tokenizers, (self.a, self.b)
 
-    def align(self, pieces: list[str]) -> list[tuple[int, int, int, bytes, bytes] | None]:
-        """Tokens of A and B, number of groups, linked pairs and groups as text, of pieces that begin with a space.
-
-        A pair is ``a * b_size + b``. None where the tokens don't spell the piece.
+    def _ids(self, texts: list[str]) -> tuple[list[pa.Array], np.ndarray]:
+        """Token ids of A and B for texts that begin with a space, and which texts both spell in full."""
+        lists = ([e.ids for e in self._a.encode_batch_fast(texts, add_special_tokens=False)],
+                 self._b.encode([t[1:] for t in texts], num_threads=1))
+        lists = [pa.array(ids, pa.large_list(pa.int32())) for ids in lists]
+        full = pa.array([t.encode() for t in texts], pa.large_binary())
+        tokens = [pa.LargeListArray.from_arrays(ids.offsets, spelling.take(ids.flatten())) for ids, spelling in zip(lists, self._bytes)]
+        good = [pc.equal(pc.binary_join(t, pa.scalar(b"", pa.large_binary())), full).to_numpy(zero_copy_only=False) for t in tokens]
+        return lists, good[0] & good[1]
+
+    def align(self, pieces: list[str], shown: bool) -> list[tuple[bytes, bytes]]:
+        """Numbers and groups of pieces that begin with a space.
+
+        The numbers are the tokens of A and B, the groups and all links, a link being ``a * b_size + b``. Groups are
+        written as text if ``shown``. Pieces that the tokens don't spell have no numbers.
         """
-        lists = ([e.ids for e in self._a.encode_batch_fast(pieces, add_special_tokens=False)],
-                 self._b.encode([p[1:] for p in pieces], num_threads=1))
-        spelled, sides, good = pa.array(pieces, pa.large_string()).cast(pa.large_binary()), [], None
-        for side, (ids, token_bytes) in enumerate(zip(lists, self._bytes)):
-            ids = pa.array(ids, pa.large_list(pa.int64()))
-            flat, parent = ids.flatten(), pc.list_parent_indices(ids)
-            tokens = token_bytes.take(flat)
-            same = pc.equal(pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets, tokens.cast(pa.large_binary())), pa.scalar(b"", pa.large_binary())), spelled)
-            good = same if good is None else pc.and_(good, same)
-            sizes, first = pc.binary_length(tokens).to_numpy(), ids.offsets.to_numpy()
-            # Cumulative sums restart in each piece; piece and place make one key.
-            ends = np.cumsum(sizes)
-            ends = ends - np.concatenate([[0], ends])[first[:-1]][parent.to_numpy()]
-            key = pa.array(parent.to_numpy() << 32 | ends)
-            sides.append(pa.table({"key": key, "ab"[side]: flat}))
-        ends = sides[0].join(sides[1], "key", join_type="full outer", use_threads=False).sort_by("key").combine_chunks()
-        in_a, in_b = (pc.is_valid(ends[s]).to_numpy().astype(np.int64) for s in "ab")
-        # Up to an end lies the A token with the next A end and the B token with the next B end. Pieces that
-        # aren't spelled may leave one side short; they are given up below.
-        at = lambda here, ids: np.append(ids, 0)[np.minimum(np.cumsum(here) - here, len(ids))]
-        pairs = at(in_a, sides[0]["a"].to_numpy()) * self.b_size + at(in_b, sides[1]["b"].to_numpy())
-        piece, common = ends["key"].to_numpy() >> 32, (in_a & in_b).astype(bool)
-        bounds = np.arange(len(pieces) + 1)
-        links, groups = np.searchsorted(piece, bounds), np.searchsorted(piece[common], bounds)
+        joined = ["".join(pieces[i:i + JOINED]) for i in range(0, len(pieces), JOINED)]
+        lists, good = self._ids(joined)
+        if not good.all():  # look for the odd pieces one by one
+            lists, good = self._ids(pieces)
+            length = np.where(good, [len(p.encode()) for p in pieces], 0)
+            lists = [ids.filter(pa.array(good)) for ids in lists]
+        else:
+            length, good = np.array([len(p.encode()) for p in pieces], np.int64), np.ones(len(pieces), bool)
+        until = np.cumsum(length)
+        sides, ends = [], []
+        for side, ids, spelling in zip("ab", lists, self._bytes):
+            flat = ids.flatten()
+            ends.append(np.cumsum(pc.binary_length(spelling).to_numpy()[flat.to_numpy()]))
+            sides.append(pa.table({"end": ends[-1], side: flat}))
+        both = sides[0].join(sides[1], "end", join_type="full outer", use_threads=False).sort_by("end").combine_chunks()
+        in_a, in_b = (pc.is_valid(both[s]).to_numpy().astype(np.int64) for s in "ab")
+        # Up to an end lies the A token with the next A end and the B token with the next B end.
+        a, b = (side.column(1).to_numpy()[np.cumsum(here) - here] for side, here in zip(sides, (in_a, in_b)))
+        links = a * np.int32(self.b_size) + b
+        end, common = both["end"].to_numpy(), (in_a & in_b).astype(bool)
+        cuts = [np.concatenate([[0], np.searchsorted(e, until, side="right")]) for e in (*ends, end[common], end)]
+        counts = np.stack([np.diff(c) for c in cuts[:3]], axis=1).astype(np.int32)
+        texts = self._shown(sides, in_a, in_b, common, cuts[2]) if shown else [b""] * len(pieces)
+        raw, bounds = links.astype(np.int32).tobytes(), (4 * cuts[3]).tolist()
+        return [(head.tobytes() + raw[start:stop] if ok else b"", text) for head, start, stop, ok, text in zip(counts, bounds, bounds[1:], good.tolist(), texts)]
+
+    @staticmethod
+    def _shown(sides: list[pa.Table], in_a: np.ndarray, in_b: np.ndarray, common: np.ndarray, groups: np.ndarray) -> list[bytes]:
+        """The groups of each piece as text."""
+        text = lambda s: pa.scalar(s, pa.large_string())
         joined = []
         for side, here in zip(sides, (in_a, in_b)):
             last = np.cumsum(here)[common]  # tokens up to the end of each group
-            texts = side.column(1).combine_chunks().cast(pa.large_string())
-            joined.append(pc.binary_join(pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], last])), texts), pa.scalar(",", pa.large_string())))
-        both = pc.binary_join_element_wise(*joined, pa.scalar("|", pa.large_string()))
-        shown = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(groups), both), pa.scalar(";", pa.large_string())).cast(pa.large_binary()).to_pylist()
-        return [(len(a), len(b), int(groups[i + 1] - groups[i]), pairs[links[i]:links[i + 1]].tobytes(), shown[i]) if ok else None
-                for i, (a, b, ok) in enumerate(zip(*lists, good.to_pylist()))]
+            ids = side.column(1).combine_chunks().cast(pa.large_string())
+            joined.append(pc.binary_join(pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], last])), ids), text(",")))
+        pairs = pc.binary_join_element_wise(*joined, text("|"))
+        return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(groups), pairs), text(";")).cast(pa.large_binary()).to_pylist()
 
 
 @cache
@@ -131,9 +152,10 @@ def _tokenizers(a: Vocabulary, b: bytes) -> Tokenizers:
     return Tokenizers(a, b)
 
 
-@cache
-def _remembered(tokenizers: Tokenizers) -> Remembered:
-    return Remembered(tokenizers.align)
+@lru_cache(maxsize=1)
+def _remembered(tokenizers: Tokenizers, shown: bool) -> Remembered:
+    """What a worker remembers; the texts of groups are left out where they aren't needed."""
+    return Remembered(partial(tokenizers.align, shown=shown), lambda result: sum(map(getsizeof, result)))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -158,27 +180,35 @@ def _parts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield data[start:], offsets if start == 0 else np.array([0, len(data) - start])
 
 
-@dataclass
 class _Block:
     """The distinct pieces of some texts, what is known of each, and which pieces each text has."""
 
-    known: list
-    chosen: np.ndarray
-    first: np.ndarray
-
-    @cached_property
-    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs of all distinct pieces end to end, where each piece's begin, and how many it has."""
-        parts = [k[3] if k else b"" for k in self.known]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 8
-        return np.frombuffer(b"".join(parts), np.int64), np.cumsum(sizes) - sizes, sizes
+    def __init__(self, known: list[tuple[bytes, bytes]], chosen: np.ndarray, first: np.ndarray) -> None:
+        self.known, self.chosen, self.first = known, chosen, first
+        parts = [numbers for numbers, _ in known]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(parts), np.int32)
+        self.spelled = sizes > 0
+        #: Tokens of A and B and groups of each distinct piece.
+        self.counts = np.zeros((3, len(known)), np.int64)
+        for i in range(3):
+            self.counts[i, self.spelled] = flat[starts[self.spelled] + i]
+        #: Links of each distinct piece: how many, where they begin, and all of them end to end.
+        self.n_links = np.maximum(sizes - 3, 0)
+        self.starts = np.cumsum(self.n_links) - self.n_links
+        at, _ = ragged(starts + 3, self.n_links, np.arange(len(known)))
+        self.links = flat[at]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """The values of each text's pieces, added up."""
         return np.diff(np.concatenate([[0], np.cumsum(values[self.chosen])])[self.first])
 
+    def within(self, values: np.ndarray) -> np.ndarray:
+        """The values of each piece's links, added up."""
+        return np.diff(np.concatenate([[0], np.cumsum(values)])[np.append(self.starts, len(self.links))])
+
 
-def _aligned(batch: pa.RecordBatch, tokenizers: Tokenizers) -> Iterator[tuple[int, int, list[_Block]]]:
+def _aligned(batch: pa.RecordBatch, tokenizers: Tokenizers, shown: bool) -> Iterator[tuple[int, int, list[_Block]]]:
     """Rows of a batch in blocks: first row, end row, and the parts of their texts."""
     empty, space = (pa.scalar(s, pa.large_string()) for s in ("", " "))
     text = pc.fill_null(batch.column("text").cast(pa.large_string()), empty)
@@ -190,13 +220,13 @@ def _aligned(batch: pa.RecordBatch, tokenizers: Tokenizers) -> Iterator[tuple[in
             begins = np.union1d(_word_starts(part), bounds[:-1][np.diff(bounds) > 0])
             ends = np.append(begins, len(part)).astype(np.int32)
             pieces = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(part))]).dictionary_encode()
-            parts.append(_Block(_remembered(tokenizers)(pieces.dictionary), pieces.indices.to_numpy(), np.searchsorted(begins, bounds)))
+            parts.append(_Block(_remembered(tokenizers, shown)(pieces.dictionary), pieces.indices.to_numpy(), np.searchsorted(begins, bounds)))
         yield row, end, parts
 
 
 def _spelled(parts: list[_Block]) -> np.ndarray:
     """Which texts both tokenizers spell in full."""
-    return sum(p.sums(np.array([k is None for k in p.known], np.int64)) for p in parts) == 0
+    return sum(p.sums(~p.spelled) for p in parts) == 0
 
 
 def _counted(batches: Iterator[pa.RecordBatch], tokenizers: Tokenizers) -> Iterator[pa.RecordBatch]:
@@ -207,16 +237,15 @@ def _counted(batches: Iterator[pa.RecordBatch], tokenizers: Tokenizers) -> Itera
         return pa.concat_tables(held).group_by("pair", use_threads=False).aggregate([("n", "sum")]).rename_columns(["pair", "n"])
 
     for batch in batches:
-        for row, end, parts in _aligned(batch, tokenizers):
+        for row, end, parts in _aligned(batch, tokenizers, shown=False):
             good, seen = _spelled(parts), []
             for part in parts:
                 owner = np.repeat(np.arange(end - row), np.diff(part.first))
-                each = np.unique(owner[good[owner]] << 32 | part.chosen[good[owner]])
-                pairs, starts, sizes = part.links
-                at, bounds = ragged(starts, sizes, each & 0xFFFFFFFF)
-                seen.append(pa.table({"text": np.repeat(each >> 32, np.diff(bounds)), "pair": pairs[at]}))
-            distinct = pa.concat_tables(seen).group_by(["text", "pair"], use_threads=False).aggregate([])
-            held.append(distinct.group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "n"]))
+                each = distinct(owner[good[owner]] << 32 | part.chosen[good[owner]])
+                at, bounds = ragged(part.starts, part.n_links, each & 0xFFFFFFFF)
+                seen.append(pa.table({"text": np.repeat((each >> 32).astype(np.int32), np.diff(bounds)), "pair": part.links[at]}))
+            linked = pa.concat_tables(seen).group_by(["text", "pair"], use_threads=False).aggregate([])
+            held.append(linked.group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "n"]))
             if sum(map(len, held)) > 2 * COUNTED_PAIRS:
                 held = [merged()]
                 if len(held[0]) > COUNTED_PAIRS:
@@ -231,34 +260,32 @@ def pair_counts(documents: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     ``best`` marks the pairs with the highest count of their A id. Null and empty texts, and texts that one
     of the tokenizers doesn't spell in full, have no links.
     """
-    counts = (documents.select("text").mapInArrow(partial(_counted, tokenizers=tokenizers), "pair long, n long")
+    counts = (documents.select("text").mapInArrow(partial(_counted, tokenizers=tokenizers), "pair int, n long")
               .groupBy("pair").agg(F.sum("n").alias("n")))
     counts = counts.withColumns({"a": F.expr(f"pair div {tokenizers.b_size}").cast("int"), "b": (F.col("pair") % tokenizers.b_size).cast("int")})
     return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("a"))).select("pair", "a", "b", "n", "best")
 
 
 _ALIGNED = ("doc_id long, place long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
-            "groups string, rest array<struct<pair: long, times: long>>")
-_REST = pa.list_(pa.struct([("pair", pa.int64()), ("times", pa.int64())]))
+            "groups string, rest array<struct<pair: int, times: long>>")
+_REST = pa.list_(pa.struct([("pair", pa.int32()), ("times", pa.int64())]))
 
 
 def _described(batches: Iterator[pa.RecordBatch], tokenizers: Tokenizers, pairs: np.ndarray, counts: np.ndarray, best: np.ndarray,
                digests: bool) -> Iterator[pa.RecordBatch]:
     place = TaskContext.get().partitionId() << 40
     for batch in batches:
-        for row, end, parts in _aligned(batch, tokenizers):
+        for row, end, parts in _aligned(batch, tokenizers, shown=True):
             good, sums, rest = _spelled(parts), np.zeros((6, end - row), np.int64), [[] for _ in range(end - row)]
             shown = [hashlib.sha256() if digests else [] for _ in range(end - row)]
             for number, part in enumerate(parts):
-                linked, starts, sizes = part.links
-                at = np.minimum(np.searchsorted(pairs, linked), max(len(pairs) - 1, 0))
-                held = pairs[at] == linked if len(pairs) else np.zeros(len(linked), bool)
-                within = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[np.append(starts, len(linked))])
-                for i, values in enumerate([*(np.array([k[j] if k else 0 for k in part.known], np.int64) for j in range(3)), sizes,
-                                            *(within(np.where(held, v[at], 0) if len(pairs) else held) for v in (best, counts))]):
+                at = np.minimum(np.searchsorted(pairs, part.links), max(len(pairs) - 1, 0))
+                held = pairs[at] == part.links if len(pairs) else np.zeros(len(part.links), bool)
+                looked_up = [part.within(np.where(held, values[at], 0) if len(pairs) else held) for values in (best, counts)]
+                for i, values in enumerate([*part.counts, part.n_links, *looked_up]):
                     sums[i] += part.sums(values)
-                missing = within(~held) > 0
-                texts = [k[4] if k else b"" for k in part.known]
+                missing = part.within(~held) > 0
+                texts = [text for _, text in part.known]
                 for i in np.flatnonzero(good & (np.diff(part.first) > 0)):
                     mine = part.chosen[part.first[i]:part.first[i + 1]]
                     text = b";".join(map(texts.__getitem__, mine.tolist()))
@@ -267,8 +294,8 @@ def _described(batches: Iterator[pa.RecordBatch], tokenizers: Tokenizers, pairs:
                     else:
                         shown[i].append(text)
                     if missing[mine].any():
-                        where, _ = ragged(starts, sizes, mine[missing[mine]])
-                        rest[i].append(linked[where[~held[where]]])
+                        where, _ = ragged(part.starts, part.n_links, mine[missing[mine]])
+                        rest[i].append(part.links[where[~held[where]]])
             sums[:, ~good] = 0
             empty = sums[0] == 0
             groups = ["" if e else s.hexdigest() if digests else b";".join(s).decode() for s, e in zip(shown, empty)]

@@ -48,3 +48,9 @@ class RollingHash:
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(values * self.powers[:n], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * self.inverses[starts])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values of an integer array, sorted."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values

@@ -9,6 +9,7 @@ piece once and looks it up afterwards.
 from __future__ import annotations
 
 from collections.abc import Callable
+from sys import getsizeof
 from typing import Any
 
 import numpy as np
@@ -17,8 +18,10 @@ import pyarrow as pa
 #: Bytes of text cut at once; larger blocks repeat more of their pieces.
 PIECE_BLOCK_BYTES = 4 << 20
 
-#: Distinct pieces a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Bytes that the remembered pieces of a worker may take before it starts afresh.
+REMEMBERED_BYTES = 96 << 20
+#: About what the table of pieces needs for each entry besides the objects.
+_ENTRY_BYTES = 64
 
 #: Bytes that are, or may begin, a white-space character.
 _MAYBE_SPACE = np.zeros(256, bool)
@@ -65,15 +68,17 @@ def begins_word(character: str, special: np.ndarray) -> bool:
 class Remembered:
     """Results of a function over lists of pieces, kept for pieces seen before."""
 
-    def __init__(self, function: Callable[[list[str]], list[Any]]) -> None:
-        self.function, self.known = function, {}
+    def __init__(self, function: Callable[[list[str]], list[Any]], size: Callable[[Any], int] = getsizeof) -> None:
+        self.function, self.size, self.known, self.used = function, size, {}, 0
 
     def __call__(self, pieces: pa.Array) -> list[Any]:
         wanted = pieces.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if self.used > REMEMBERED_BYTES:
+            self.known, self.used = {}, 0
         new = [p for p in wanted if p not in self.known]
-        self.known.update(zip(new, self.function([p.decode() for p in new])))
+        results = self.function([p.decode() for p in new]) if new else []
+        self.known.update(zip(new, results))
+        self.used += sum(map(getsizeof, new)) + sum(map(self.size, results)) + _ENTRY_BYTES * len(new)
         return list(map(self.known.__getitem__, wanted))
 
 

@@ -7,6 +7,7 @@ UTF-8 bytes gives the same words as splitting characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,14 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 
 _BYTE_CODES = random_words(11, 256)
 _hasher = RollingHash()
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: workers live on between tasks, and their allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +85,7 @@ def blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_BYTES)
         end = min(end, rows)
         yield row, end, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+    give_back_memory()
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACES, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

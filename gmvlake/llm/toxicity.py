@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gmvlake.llm.hashing import distinct
 from gmvlake.llm.quality import held_out
 from gmvlake.llm.texts import blocks, split_words, stretches
 
@@ -135,8 +136,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = [np.zeros(0, np.int64)]
             for text, part, bounds in stretches(data, offsets, _SEPARATORS):
                 words, first = buckets(part, bounds)
-                seen.append(np.unique(np.repeat(text + np.arange(len(bounds) - 1), np.diff(first)) << WORD_BITS | words))
-            seen = np.unique(np.concatenate(seen))
+                seen.append(distinct(np.repeat(text + np.arange(len(bounds) - 1), np.diff(first)) << WORD_BITS | words))
+            seen = distinct(np.concatenate(seen))
             for label in (0, 1):
                 counts[label] += np.bincount(seen[labels[seen >> WORD_BITS] == label] & ((1 << WORD_BITS) - 1), minlength=counts.shape[1])
     word = np.flatnonzero(counts.sum(axis=0))

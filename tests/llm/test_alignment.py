@@ -69,11 +69,11 @@ def test_long_texts_are_cut_before_words(tokenizers, monkeypatch):
 
     batch = pa.RecordBatch.from_pydict({"text": ["some words and-signs  here " * 40]})
     def sums():
-        return [sum(p.sums(__import__("numpy").array([k[i] for k in p.known])) for p in parts).tolist() for _, _, parts in alignment._aligned(batch, tokenizers) for i in range(3)]
+        return [sum(p.sums(p.counts[i]) for p in parts).tolist() for _, _, parts in alignment._aligned(batch, tokenizers, False) for i in range(3)]
     whole = sums()
     monkeypatch.setattr(alignment, "PART_BYTES", 50)
     assert sums() == whole
-    assert len(next(alignment._aligned(batch, tokenizers))[2]) > 5
+    assert len(next(alignment._aligned(batch, tokenizers, False))[2]) > 5
 
 
 def test_an_empty_table_has_no_alignment(documents, tokenizers):
