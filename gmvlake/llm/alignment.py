@@ -107,8 +107,11 @@ class Tokenizers:
         The numbers are the tokens of A and B, the groups and all links, a link being ``a * b_size + b``. Groups are
         written as text if ``shown``. Pieces that the tokens don't spell have no numbers.
         """
-        joined = ["".join(pieces[i:i + JOINED]) for i in range(0, len(pieces), JOINED)]
-        lists, good = self._ids(joined)
+        order = sorted(range(len(pieces)), key=lambda i: pieces[i][-1].isspace())
+        pieces = [pieces[i] for i in order]
+        apart = sum(p[-1].isspace() for p in pieces)  # white space at the end would merge with the next piece
+        last = len(pieces) - apart
+        lists, good = self._ids(["".join(pieces[i:min(i + JOINED, last)]) for i in range(0, last, JOINED)] + pieces[last:])
         if not good.all():  # look for the odd pieces one by one
             lists, good = self._ids(pieces)
             length = np.where(good, [len(p.encode()) for p in pieces], 0)
@@ -131,7 +134,11 @@ class Tokenizers:
         counts = np.stack([np.diff(c) for c in cuts[:3]], axis=1).astype(np.int32)
         texts = self._shown(sides, in_a, in_b, common, cuts[2]) if shown else [b""] * len(pieces)
         raw, bounds = links.astype(np.int32).tobytes(), (4 * cuts[3]).tolist()
-        return [(head.tobytes() + raw[start:stop] if ok else b"", text) for head, start, stop, ok, text in zip(counts, bounds, bounds[1:], good.tolist(), texts)]
+        out = [(b"", b"")] * len(pieces)
+        for i, head, start, stop, ok, text in zip(order, counts, bounds, bounds[1:], good.tolist(), texts):
+            if ok:
+                out[i] = head.tobytes() + raw[start:stop], text
+        return out
 
     @staticmethod
     def _shown(sides: list[pa.Table], in_a: np.ndarray, in_b: np.ndarray, common: np.ndarray, groups: np.ndarray) -> list[bytes]:
