@@ -226,14 +226,20 @@ def storage_rows(versions: DataFrame, created_at: dt.datetime) -> DataFrame:
     return versions.select(*cols, delivered.alias("delivered"))
 
 
-def _by_day(history: DataFrame) -> list[Column]:
-    """The order of a purchase's versions in time."""
-    return [F.col("valid_from"), *([~F.col("delivered")] if "delivered" in history.columns else [])]
+def version_order(history: DataFrame) -> list[Column]:
+    """The order of a purchase's versions in time.
+
+    A delivered version and one built on the same day share ``valid_from``. The delivered one comes first:
+    stored tables mark it, elsewhere it is the one that was closed on that day.
+    """
+    if "delivered" in history.columns:
+        return [F.col("valid_from"), ~F.col("delivered")]
+    return [F.col("valid_from"), F.col("valid_to").isNull(), F.col("valid_to")]
 
 
 def resolve(stored: DataFrame) -> DataFrame:
     """History columns from stored versions: close each by its successor."""
-    ordered = Window.partitionBy("purchase_id").orderBy(*_by_day(stored))
+    ordered = Window.partitionBy("purchase_id").orderBy(*version_order(stored))
     valid_to = F.coalesce(F.lead("valid_from").over(ordered), F.col("valid_to"))
     out = stored.withColumn("valid_to", valid_to).withColumn("is_current", F.col("valid_to").isNull())
     return out.select(*HISTORY_COLUMNS)
@@ -248,13 +254,23 @@ def latest_versions(history: DataFrame, built_last: bool = False) -> DataFrame:
     An aggregation (``max`` over a struct led by valid_from), so it combines
     on the map side and is not hurt by purchases with many versions.
     """
-    cols = [c for c in history.columns if c not in ("purchase_id", "valid_from")]
-    order = _by_day(history)[::-1 if built_last else 1]
-    best = history.groupBy("purchase_id").agg(
-        F.max(F.struct(*[c.alias(f"o{n}") for n, c in enumerate(order)], F.col("valid_from").alias("vf"),
-                       F.struct(*cols).alias("row"))).alias("m"))
-    return best.select("purchase_id", F.col("m.vf").alias("valid_from"),
-                       *[F.col(f"m.row.{c}").alias(c) for c in cols])
+    cols = [c for c in history.columns if c != "purchase_id"]
+    best = history.groupBy("purchase_id").agg(F.max(_ranked(history, cols, built_last)).alias("m"))
+    return best.select("purchase_id", *[F.col(f"m.row.{c}").alias(c) for c in cols]).select(
+        "purchase_id", "valid_from", *[c for c in cols if c != "valid_from"])
+
+
+def _ranked(history: DataFrame, cols: list[str], built_last: bool) -> Column:
+    """A row as a struct that compares by the order of versions."""
+    order = version_order(history)[::-1 if built_last else 1]
+    return F.struct(*[c.alias(f"o{n}") for n, c in enumerate(order)], F.struct(*cols).alias("row"))
+
+
+def deciding_versions(stored: DataFrame) -> DataFrame:
+    """Of each purchase the latest stored version, and the one that further events build on if that is another."""
+    cols = [c for c in stored.columns if c != "purchase_id"]
+    best = stored.groupBy("purchase_id").agg(*[F.max(_ranked(stored, cols, last)).alias(f"m{int(last)}") for last in (False, True)])
+    return best.select("purchase_id", F.inline(F.array_distinct(F.array("m0.row", "m1.row")))).select(*stored.columns)
 
 
 def state_of(history: DataFrame) -> DataFrame:
@@ -337,3 +353,16 @@ def totals_as_of(rows: DataFrame, days: list[dt.date], keys: list[str], amount:
         *keys, "_day", F.lead("_day").over(ordered).alias("_next_day"), F.sum("rows").over(running).alias("rows"),
         F.when(F.sum("known").over(running) > 0, F.sum("amount").over(running)).cast("double").alias("total"))
     return expand_as_of(totals.where(F.col("rows") > 0), days, "_day", "_next_day", name).select(*keys, name, "total")
+
+
+def repaired(history: DataFrame) -> DataFrame:
+    """A delivered history that keeps the type-2 rules, in the library's history columns.
+
+    Hashes are computed anew. A version whose hash equals that of the one before it is dropped; each
+    remaining one lasts until the next, and the last one is open. Other values stay as delivered.
+    """
+    ordered = Window.partitionBy("purchase_id").orderBy("valid_from")
+    hashed = history.withColumn("hash_diff", row_hash())
+    changed = hashed.withColumn("_before", F.lag("hash_diff").over(ordered)).where(~F.col("_before").eqNullSafe(F.col("hash_diff")))
+    until = changed.withColumn("valid_to", F.lead("valid_from").over(ordered))
+    return until.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)

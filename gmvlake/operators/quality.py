@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gmvlake.functions.days import landing_day
+from gmvlake.operators.history import version_order
 from gmvlake.operators.latest import ORDER_COLUMN
 
 
@@ -126,7 +127,7 @@ def history_problems(history: DataFrame) -> DataFrame:
     the next version's valid_from), open_not_last (open version that is not
     the last), same_hash (adjacent versions with equal hash_diff).
     """
-    w = Window.partitionBy("purchase_id").orderBy("valid_from")
+    w = Window.partitionBy("purchase_id").orderBy(*version_order(history))
     nxt_from = F.lead("valid_from").over(w)
     prev_hash = F.lag("hash_diff").over(w)
     rows = history.select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gmvlake.functions.days import reference_month
 from gmvlake.functions.hashing import row_hash
 from gmvlake.functions.money import exact_sum
-from gmvlake.operators.history import expand_as_of, totals_as_of
+from gmvlake.operators.history import expand_as_of, totals_as_of, version_order
 from gmvlake.sources.schemas import STATE_COLUMNS
 
 APPROVED = "APROVADA"
@@ -163,7 +163,7 @@ def top_producers_by_month(monthly: DataFrame, n: int = 10) -> DataFrame:
 
 def status_transitions(history: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive versions of a purchase."""
-    w = Window.partitionBy("purchase_id").orderBy("valid_from")
+    w = Window.partitionBy("purchase_id").orderBy(*version_order(history))
     pairs = history.select("purchase_id",
                            F.lag("purchase_status").over(w).alias("from_status"),
                            F.col("purchase_status").alias("to_status"),
@@ -176,7 +176,7 @@ def status_transitions(history: DataFrame) -> DataFrame:
 
 def subsidiary_switches(history: DataFrame) -> DataFrame:
     """Purchases whose non-NULL subsidiary changed between consecutive versions."""
-    w = Window.partitionBy("purchase_id").orderBy("valid_from")
+    w = Window.partitionBy("purchase_id").orderBy(*version_order(history))
     prev = F.lag("subsidiary").over(w)
     marked = history.select(
         "purchase_id", "valid_from", "subsidiary",
@@ -273,3 +273,30 @@ def daily_gmv(fact: DataFrame) -> DataFrame:
     return (fact.groupBy("transaction_date", "subsidiary")
             .agg(F.sum("item_gmv").alias("daily_gmv"))
             .orderBy(F.col("transaction_date").asc_nulls_first(), F.col("subsidiary").asc_nulls_first()))
+
+
+#: Products of one buyer that are paired by one task.
+BASKET = 1000
+
+
+def products_bought_together(history: DataFrame, basket: int = BASKET) -> DataFrame:
+    """Pairs of products that the same buyers bought, with the buyers of both and of each.
+
+    Approved current purchases count, each product once per buyer. The products of a buyer with more than
+    ``basket`` of them are dealt into parts, and each two parts are paired on their own.
+    """
+    bought = (current_versions(history, APPROVED).where(F.col("buyer_id").isNotNull() & F.col("product_id").isNotNull())
+              .select("buyer_id", "product_id").distinct())
+    large = (bought.groupBy("buyer_id").count().where(F.col("count") > basket)
+             .select("buyer_id", F.ceil(F.col("count") / basket).cast("int").alias("parts")))
+    dealt = (bought.join(large, "buyer_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+             .withColumn("part", F.pmod(F.xxhash64("product_id"), "parts").cast("int")))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    first = dealt.select("buyer_id", F.col("product_id").alias("product_a"), F.col("part").alias("x"), every.alias("y"))
+    second = dealt.select("buyer_id", F.col("product_id").alias("product_b"), every.alias("x"), F.col("part").alias("y"))
+    pairs = (first.join(second, ["buyer_id", "x", "y"]).where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("buyers")))
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(buyers.select(F.col("product_id").alias(f"product_{side}"), F.col("n").alias(f"buyers_{side}")), f"product_{side}")
+    return pairs.select("product_a", "product_b", "buyers", "buyers_a", "buyers_b")

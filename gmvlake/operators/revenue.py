@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gmvlake.functions.days import parse_day
+from gmvlake.operators.ranking import numbered
 
 ITEM_KEYS = ["prod_item_id", "prod_item_partition"]
 
@@ -103,6 +104,5 @@ def producer_revenue_by_year(purchases: DataFrame, items: DataFrame) -> DataFram
     lines = revenue_lines(purchases, items)
     by_year = lines.groupBy(F.year("order_date").alias("year"), "producer_id").agg(
         F.sum("revenue").alias("revenue"))
-    w = Window.partitionBy("year").orderBy(F.col("revenue").desc_nulls_last(),
-                                           F.col("producer_id").asc_nulls_last())
-    return by_year.withColumn("rank", F.row_number().over(w)).select("year", "producer_id", "revenue", "rank")
+    order = [F.col("revenue").desc_nulls_last(), F.col("producer_id").asc_nulls_last()]
+    return numbered(by_year, ["year"], order, "rank").select("year", "producer_id", "revenue", "rank")

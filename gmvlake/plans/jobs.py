@@ -20,13 +20,15 @@ from pyspark.sql import types as T
 from gmvlake.functions.days import parse_day
 from gmvlake.functions.hashing import row_hash
 from gmvlake.operators import approx, quality, reports, revenue, state
-from gmvlake.operators.history import latest_versions
+from gmvlake.operators.history import latest_versions, repaired, version_order
 from gmvlake.plans import lake
 from gmvlake.plans import v1 as older
-from gmvlake.plans.pipeline import SNAPSHOT_TABLE, LakePaths, read_history, write_history
+from gmvlake.plans.compaction import TARGET_BYTES, compact_history, compaction_report
+from gmvlake.plans.storage import SNAPSHOT_TABLE, LakePaths, read_history, write_history
 from gmvlake.session import fresh_folder
 from gmvlake.sources.catalog import declare_table, publish_view
-from gmvlake.sources.readers import read_stored_history
+from gmvlake.sources.landing import land_log, landed_rows
+from gmvlake.sources.readers import read_stored_history, read_table
 from gmvlake.sources.schemas import FACT_PURCHASE, HISTORY_COLUMNS, HISTORY_TABLE, LOGS, STATE_COLUMNS
 from gmvlake.sources.sinks import read_partitioned, replace_partition, write_if_nonempty, write_partitioned
 
@@ -123,6 +125,13 @@ def backfill_history(spark: SparkSession, folder: str, end=None, path: str | Non
     return read_history(spark, paths)
 
 
+def history_compaction(spark: SparkSession, folder: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Rewrite the history from one folder per day into few files per month, and report what each month holds."""
+    daily = LakePaths.under("", fresh_folder(spark, "daily-history"))
+    write_history(lake.versions(spark, folder), daily)
+    return compaction_report(spark, daily, compact_history(spark, daily, fresh_folder(spark, "compacted-history"), target_bytes))
+
+
 def current_purchase_state(spark: SparkSession, folder: str, status: str | None = None) -> DataFrame:
     """Current version of each purchase, optionally of one status."""
     return reports.current_state(lake.history(spark, folder), status)
@@ -183,6 +192,11 @@ def buyer_repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return reports.buyer_repeat_purchases(lake.history(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought by the same buyers, for cross-selling."""
+    return reports.products_bought_together(lake.history(spark, folder))
+
+
 def daily_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases opened per order day and their current status."""
     return reports.daily_purchase_funnel(lake.history(spark, folder))
@@ -230,7 +244,7 @@ def changed_purchases(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Purchases whose current version day D's merge closes, with old and new values."""
     day = parse_day(day) if day is not None else lake.busiest_day(spark, folder)
     v = lake.versions(spark, folder, end=day)
-    w = Window.partitionBy("purchase_id").orderBy("valid_from")
+    w = Window.partitionBy("purchase_id").orderBy(*version_order(v))
     paired = v.select(
         "purchase_id", "valid_from", "purchase_status", "subsidiary",
         F.lag("valid_from").over(w).alias("old_valid_from"),
@@ -359,9 +373,26 @@ def history_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.history_problems(read_stored_history(spark, folder))
 
 
+def history_repair(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Repair the delivered history into a new table at ``path``, by default a new folder; the delivered one stays."""
+    root = path or fresh_folder(spark, "repaired-history")
+    rows = repaired(read_stored_history(spark, folder))
+    write_partitioned(rows, root, ["valid_from"], sort_within=("purchase_id",))
+    return spark.read.parquet(root).select(*HISTORY_COLUMNS)
+
+
 # --------------------------------------------------------------- log checks
 
 
+def land_change_logs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Land the three change logs by day under ``root``, by default a new folder, and count what was stored."""
+    root = root or fresh_folder(spark, "landing")
+    exports = {table: read_table(spark, folder, table) for table, _ in LOGS.values()}
+    for table, log in exports.items():
+        land_log(log, root, table)
+    return landed_rows(spark, root, {table: log.schema for table, log in exports.items()})
+
+
 def _named_logs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     p, i, e = lake.logs(spark, folder)
     return {LOGS["purchase"][0]: p, LOGS["item"][0]: i, LOGS["extra"][0]: e}

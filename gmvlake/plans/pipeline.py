@@ -10,6 +10,7 @@ Tables (all Parquet, all partitioned by a date):
   by ``transaction_date``; an empty slice keeps what was stored.
 * monthly close: GMV per month and subsidiary over every purchase's state
   on D, partitioned by ``as_of_date``; earlier closes stay readable.
+* current state: each purchase's latest version (see ``current_state``).
 * progress: an append-only log of (step, day) completions, so an
   interrupted date range can be resumed with the days not complete in all
   three tables. A rebuild of the history makes later snapshots and closes
@@ -23,7 +24,6 @@ repaired by rerunning from the first incomplete day.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +32,22 @@ from pyspark.sql import types as T
 
 from gmvlake.functions.days import day_spine, parse_day, reference_month
 from gmvlake.functions.money import exact_sum
-from gmvlake.operators.history import (
-    build_versions,
-    day_winners,
-    latest_versions,
-    merge_day,
-    resolve,
-    storage_rows,
+from gmvlake.operators.history import build_versions, day_winners, latest_versions, merge_day, storage_rows
+from gmvlake.plans.current_state import deciding_rows, keep_state
+from gmvlake.plans.storage import (
+    LakePaths,
+    last_done,
+    latest_stored_day,
+    layer,
+    mark_done,
+    mark_done_days,
+    now,
+    read_history,
+    read_history_table,
+    read_monthly,
+    refuse_compacted,
+    stored_days,
+    versions_of,
 )
 from gmvlake.sources.readers import holds_files, read_day_batch
 from gmvlake.sources.schemas import HISTORY_TABLE, STATE_COLUMNS
@@ -46,137 +55,11 @@ from gmvlake.sources.sinks import (
     by_partition,
     partition_path,
     partition_values,
-    read_partitioned,
     replace_partition,
     replace_partitions,
     write_if_nonempty,
-    write_partitioned,
 )
 
-STEPS = ("history", "snapshot", "monthly")
-
-SNAPSHOT_TABLE = T.StructType(
-    [f for f in HISTORY_TABLE.fields if f.name in STATE_COLUMNS and f.name != "transaction_date"]
-    + [T.StructField("processing_date", T.DateType(), True),
-       T.StructField("transaction_date", T.DateType(), True)])
-
-MONTHLY_TABLE = T.StructType([
-    T.StructField("reference_month", T.DateType(), True),
-    T.StructField("subsidiary", T.StringType(), True),
-    T.StructField("monthly_gmv", T.DoubleType(), True),
-    T.StructField("purchases", T.LongType(), True),
-    T.StructField("created_at", T.TimestampNTZType(), True),
-    T.StructField("as_of_date", T.DateType(), True),
-])
-
-STORED_VERSIONS = T.StructType(HISTORY_TABLE.fields + [T.StructField("delivered", T.BooleanType(), True)])
-
-PROGRESS_TABLE = T.StructType([
-    T.StructField("done_at", T.TimestampNTZType(), True),
-    T.StructField("day", T.DateType(), True),
-    T.StructField("step", T.StringType(), True),
-])
-
-
-@dataclass(frozen=True)
-class LakePaths:
-    """Where the daily job reads and writes."""
-
-    landing: str
-    history: str
-    snapshot: str
-    monthly: str
-    progress: str
-
-    @classmethod
-    def under(cls, landing: str, root: str) -> "LakePaths":
-        root = root.rstrip("/")
-        return cls(landing, f"{root}/history", f"{root}/snapshot", f"{root}/monthly_close",
-                   f"{root}/progress")
-
-
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
-def read_history_table(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    """Stored versions as written (closing not yet applied)."""
-    return read_partitioned(spark, paths.history, STORED_VERSIONS)
-
-
-def read_history(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    """The history with valid_to and is_current derived from successors."""
-    return resolve(read_history_table(spark, paths))
-
-
-def read_snapshot(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    return read_partitioned(spark, paths.snapshot, SNAPSHOT_TABLE)
-
-
-def read_monthly(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    return read_partitioned(spark, paths.monthly, MONTHLY_TABLE)
-
-
-def read_progress(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    return read_partitioned(spark, paths.progress, PROGRESS_TABLE)
-
-
-def write_history(versions: DataFrame, paths: LakePaths, created_at: dt.datetime | None = None) -> None:
-    """Write a whole history (e.g. a backfill) partitioned by delivered and valid_from."""
-    _write_versions(storage_rows(versions, created_at or _now()), paths)
-
-
-def _write_versions(rows: DataFrame, paths: LakePaths) -> None:
-    write_partitioned(rows, paths.history, ["delivered", "valid_from"], sort_within=("purchase_id",))
-
-
-def seed_history(spark: SparkSession, stored: DataFrame, paths: LakePaths) -> None:
-    """Install a delivered history as the starting table; copies of a version are stored once."""
-    rows = storage_rows(stored, _now()).dropDuplicates(["purchase_id", "valid_from"])
-    _write_versions(rows.withColumn("delivered", F.lit(True)), paths)
-
-
-def _layer(paths: LakePaths, delivered: bool) -> str:
-    """Folder of the delivered or of the built versions."""
-    return partition_path(paths.history, "delivered", str(delivered).lower())
-
-
-def _stored_days(spark: SparkSession, paths: LakePaths, delivered: bool) -> list[dt.date]:
-    """Days with a ``valid_from`` partition, ascending; that of a day without versions is empty."""
-    return sorted(dt.date.fromisoformat(v) for v in partition_values(spark, _layer(paths, delivered), "valid_from"))
-
-
-def mark_done(spark: SparkSession, paths: LakePaths, step: str, day) -> None:
-    """Record that ``step`` finished for ``day``."""
-    mark_done_days(spark, paths, step, [day])
-
-
-def mark_done_days(spark: SparkSession, paths: LakePaths, step: str, days: list) -> None:
-    """Record that ``step`` finished for each of ``days``: one appended file.
-
-    The progress log is append-only; recording a day twice is harmless.
-    """
-    stamp = _now()
-    rows = spark.createDataFrame([(stamp, parse_day(d)) for d in days], "done_at timestamp_ntz, day date")
-    rows.coalesce(1).write.mode("append").parquet(partition_path(paths.progress, "step", step))
-
-
-def latest_stored_day(spark: SparkSession, paths: LakePaths) -> dt.date | None:
-    """Greatest valid_from that a stored version has, found from the latest partitions."""
-    latest = max(_stored_days(spark, paths, True), default=None)
-    for day in reversed(_stored_days(spark, paths, False)):
-        if latest is not None and day <= latest:
-            break
-        if not _versions_of(spark, paths, day, False).isEmpty():
-            return day
-    return latest
-
-
-def done_days(spark: SparkSession, paths: LakePaths, step: str) -> set[dt.date]:
-    """Days recorded as done for ``step``."""
-    log = read_progress(spark, paths).where(F.col("step") == F.lit(step))
-    return {r[0] for r in log.select("day").distinct().collect()}
-
 
 def _day_logs(spark: SparkSession, landing: str, day: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tuple(read_day_batch(spark, landing, log, day).drop("day") for log in ("purchase", "item", "extra"))
@@ -185,13 +68,13 @@ def _day_logs(spark: SparkSession, landing: str, day: dt.date) -> tuple[DataFram
 def prior_state(spark: SparkSession, paths: LakePaths, day, keys: DataFrame | None = None) -> DataFrame:
     """The state that events of ``day`` build on, per purchase (or of ``keys``).
 
-    With ``keys`` the history is semi-joined to those purchases before the
-    aggregation, so only their versions are shuffled; at scale Spark can
-    also prune the history scan with a runtime Bloom filter built from the
-    (small) key side.
+    It is read from the state table and the days since. With ``keys`` these rows are
+    semi-joined to those purchases before the aggregation, so only their versions
+    are shuffled; at scale Spark can also prune the scan with a runtime Bloom filter
+    built from the (small) key side.
     """
     day = parse_day(day)
-    prior = read_history_table(spark, paths).where(F.col("delivered") | (F.col("valid_from") < F.lit(day)))
+    prior = deciding_rows(spark, paths, day - dt.timedelta(days=1)).where(F.col("delivered") | (F.col("valid_from") < F.lit(day)))
     if keys is not None:
         prior = prior.join(keys, "purchase_id", "left_semi")
     return latest_versions(prior, built_last=True)
@@ -213,26 +96,19 @@ def history_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.date
     try:
         prior_latest = prior_state(spark, paths, day, winners.select("purchase_id"))
         opened = merge_day(prior_latest, winners, day)
-        rows = storage_rows(opened, created_at or _now()).drop("valid_from", "delivered")
-        replace_partition(rows, _layer(paths, False), "valid_from", day)
+        rows = storage_rows(opened, created_at or now()).drop("valid_from", "delivered")
+        replace_partition(rows, layer(paths, False), "valid_from", day)
     finally:
         winners.unpersist()
     mark_done(spark, paths, "history", day)
 
 
-def _versions_of(spark: SparkSession, paths: LakePaths, day: dt.date, delivered: bool) -> DataFrame:
-    """Versions stored in one ``valid_from=day`` folder, read directly."""
-    schema = T.StructType([f for f in HISTORY_TABLE.fields if f.name != "valid_from"])
-    return (read_partitioned(spark, partition_path(_layer(paths, delivered), "valid_from", day), schema)
-            .withColumns({"valid_from": F.lit(day), "delivered": F.lit(delivered)}))
-
-
 def _opened_on(spark: SparkSession, paths: LakePaths, day: dt.date) -> DataFrame:
     """State after ``day`` of the purchases with a version from that day."""
-    built = _versions_of(spark, paths, day, False)
-    if not holds_files(spark, partition_path(_layer(paths, True), "valid_from", day)):
+    built = versions_of(spark, paths, day, False)
+    if not holds_files(spark, partition_path(layer(paths, True), "valid_from", day)):
         return built
-    return latest_versions(built.unionByName(_versions_of(spark, paths, day, True)))
+    return latest_versions(built.unionByName(versions_of(spark, paths, day, True)))
 
 
 def snapshot_step(spark: SparkSession, paths: LakePaths, day, keep_stored: bool = True) -> bool:
@@ -274,14 +150,12 @@ def reusable_close(spark: SparkSession, paths: LakePaths, day: dt.date) -> dt.da
     if not earlier:
         return None
     previous = max(earlier)
-    if (any(previous < d < day for d in _stored_days(spark, paths, False))
-            or any(previous < d <= day for d in _stored_days(spark, paths, True))):
+    if (any(previous < d < day for d in stored_days(spark, paths, False))
+            or any(previous < d <= day for d in stored_days(spark, paths, True))):
         return None
-    log = read_progress(spark, paths)
-    close_done = log.where((F.col("step") == "monthly") & (F.col("day") == F.lit(previous))) \
-        .agg(F.max("done_at")).first()[0]
-    history_done = log.where((F.col("step") == "history") & (F.col("day") <= F.lit(previous))) \
-        .agg(F.max("done_at")).first()[0]
+    done = last_done(spark, paths)
+    close_done = done["monthly"].get(previous)
+    history_done = max((at for d, at in done["history"].items() if d <= previous), default=None)
     if close_done is None or (history_done is not None and history_done > close_done):
         return None
     return previous
@@ -300,10 +174,10 @@ def monthly_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.date
     previous = reusable_close(spark, paths, day)
     opened = _opened_on(spark, paths, day).select(*STATE_COLUMNS)
     if previous is None:
-        parts = _close_parts(latest_versions(read_history_table(spark, paths)
+        parts = _close_parts(latest_versions(deciding_rows(spark, paths, day)
                                              .where(F.col("valid_from") <= F.lit(day))), 1)
     else:
-        replaced = latest_versions(read_history_table(spark, paths).where(F.col("valid_from") < F.lit(day))
+        replaced = latest_versions(deciding_rows(spark, paths, day - dt.timedelta(days=1)).where(F.col("valid_from") < F.lit(day))
                                    .join(opened.select("purchase_id"), "purchase_id", "left_semi"))
         before = read_monthly(spark, paths).where(F.col("as_of_date") == F.lit(previous)).select(
             "reference_month", "subsidiary", "monthly_gmv", "purchases")
@@ -311,7 +185,7 @@ def monthly_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.date
     close = (parts.groupBy("reference_month", "subsidiary")
              .agg(exact_sum("monthly_gmv").alias("monthly_gmv"), F.sum("purchases").alias("purchases"))
              .where(F.col("purchases") > 0)
-             .withColumn("created_at", F.lit(created_at or _now()).cast("timestamp_ntz")))
+             .withColumn("created_at", F.lit(created_at or now()).cast("timestamp_ntz")))
     replace_partition(close.coalesce(1), paths.monthly, "as_of_date", day)
     mark_done(spark, paths, "monthly", day)
 
@@ -319,12 +193,13 @@ def monthly_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.date
 def run_day(spark: SparkSession, paths: LakePaths, day, created_at: dt.datetime | None = None) -> None:
     """Process one landing day: history merge, snapshot slice, monthly close.
 
-    Work is proportional to the day: the merge and the close read the
-    history only for the purchases seen on the day (plus a full close when
-    no reusable previous close exists, e.g. on the first run).
+    The merge and the close read the state table and the days since it was
+    written, not the history (plus a full close when no reusable previous
+    close exists, e.g. on the first run).
     """
     day = parse_day(day)
-    stamp = created_at or _now()
+    stamp = created_at or now()
+    keep_state(spark, paths, day - dt.timedelta(days=1))
     history_step(spark, paths, day, stamp)
     snapshot_step(spark, paths, day)
     monthly_step(spark, paths, day, stamp)
@@ -341,14 +216,6 @@ def run_range(spark: SparkSession, paths: LakePaths, start=None, end=None,
     return read_history(spark, paths)
 
 
-def last_done(spark: SparkSession, paths: LakePaths) -> dict[str, dict[dt.date, dt.datetime]]:
-    """When each step was last recorded as done, per day."""
-    done = {step: {} for step in STEPS}
-    for row in read_progress(spark, paths).groupBy("step", "day").agg(F.max("done_at").alias("at")).collect():
-        done[row["step"]][row["day"]] = row["at"]
-    return done
-
-
 def complete_days(done: dict[str, dict[dt.date, dt.datetime]]) -> set[dt.date]:
     """Days done in all three tables since the history last changed.
 
@@ -393,21 +260,22 @@ def rebuild_history_from(spark: SparkSession, paths: LakePaths, start, purchases
     ``resume_range`` then refreshes the snapshots and closes.
     """
     start = parse_day(start)
+    refuse_compacted(spark, paths, start)
     stored = read_history_table(spark, paths)
     seed = stored.where(F.col("delivered") | (F.col("valid_from") < F.lit(start)))
     versions = build_versions(seed, purchases, items, extras, start=start)
-    built = storage_rows(versions.where(F.col("_phase") == 1), created_at or _now())
+    built = storage_rows(versions.where(F.col("_phase") == 1), created_at or now())
     built = built.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fresh = {r[0] for r in built.select("valid_from").distinct().collect()}
-        existing = set(_stored_days(spark, paths, False))
+        existing = set(stored_days(spark, paths, False))
         columns = ["delivered", "valid_from"]
         replace_partitions(by_partition(built, columns, ("purchase_id",)), paths.history, columns)
     finally:
         built.unpersist()
     empty = spark.createDataFrame([], T.StructType([f for f in HISTORY_TABLE.fields if f.name != "valid_from"]))
     for day in sorted(d for d in existing - fresh if d >= start):
-        replace_partition(empty, _layer(paths, False), "valid_from", day)
+        replace_partition(empty, layer(paths, False), "valid_from", day)
     touched = sorted(d for d in existing | fresh if d >= start)
     if touched:
         mark_done_days(spark, paths, "history", touched)

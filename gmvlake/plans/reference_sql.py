@@ -611,3 +611,29 @@ SELECT subsidiary, lower(trim(subsidiary)) AS normalized,
 FROM extra_info_events
 WHERE subsidiary IS NOT NULL AND subsidiary NOT IN ('nacional', 'internacional')
 GROUP BY subsidiary"""
+
+# ------------------------------------------------------------- stored tables
+
+CURRENT_STATE_TABLE_SQL = over_backfill(f"""
+SELECT {_HISTORY_COLS} FROM backfill_history
+QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY valid_from DESC, valid_to DESC NULLS FIRST) = 1""")
+
+ROLLBACK_TO_DAY_SQL = over_backfill(f"SELECT {_HISTORY_COLS} FROM backfill_history", upto_busiest_day())
+
+LAND_CHANGE_LOGS_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS source, {_DAY_PLAIN} AS day, count(*) AS row_count, count(DISTINCT purchase_id) AS purchases
+FROM {t} GROUP BY 2""" for t in ("purchase_events", "product_item_events", "extra_info_events"))
+
+HISTORY_REPAIR_SQL = f"""
+WITH hashed AS (SELECT * REPLACE ({_hash_of()} AS hash_diff) FROM purchase_history),
+kept AS (SELECT * FROM hashed QUALIFY hash_diff IS DISTINCT FROM lag(hash_diff) OVER (PARTITION BY purchase_id ORDER BY valid_from)),
+closed AS (SELECT * REPLACE (lead(valid_from) OVER (PARTITION BY purchase_id ORDER BY valid_from) AS valid_to) FROM kept)
+SELECT {_HISTORY_COLS} FROM (SELECT * REPLACE (valid_to IS NULL AS is_current) FROM closed)"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = over_backfill("""
+, bought AS (SELECT DISTINCT buyer_id, product_id FROM backfill_history
+             WHERE is_current AND purchase_status = 'APROVADA' AND buyer_id IS NOT NULL AND product_id IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY 1)
+SELECT p.product_id AS product_a, q.product_id AS product_b, count(*) AS buyers, min(a.n) AS buyers_a, min(b.n) AS buyers_b
+FROM bought p JOIN bought q ON p.buyer_id = q.buyer_id AND p.product_id < q.product_id
+JOIN buyers a ON a.product_id = p.product_id JOIN buyers b ON b.product_id = q.product_id GROUP BY 1, 2""")

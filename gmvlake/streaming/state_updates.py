@@ -20,7 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gmvlake.operators.reports import daily_approved_gmv
-from gmvlake.plans.pipeline import LakePaths, done_days, mark_done_days, read_history, rebuild_history_from
+from gmvlake.plans.pipeline import rebuild_history_from
+from gmvlake.plans.storage import LakePaths, done_days, mark_done_days, read_history
 from gmvlake.sources.readers import read_landed_days
 
 MARKER_SCHEMA = "day date"

@@ -6,20 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gmvlake.operators.history import backfill
-from gmvlake.plans.pipeline import (
-    LakePaths,
-    history_step,
-    monthly_step,
-    read_history,
-    read_monthly,
-    read_snapshot,
-    rebuild_history_from,
-    resume_range,
-    run_day,
-    run_range,
-    seed_history,
-    snapshot_step,
-)
+from gmvlake.plans.pipeline import history_step, monthly_step, rebuild_history_from, resume_range, run_day, run_range, snapshot_step
+from gmvlake.plans.storage import LakePaths, read_history, read_monthly, read_snapshot, seed_history
 from gmvlake.sources.readers import read_day_batch, read_landed_days
 from gmvlake.sources.schemas import EXTRA_LOG, ITEM_LOG, PURCHASE_LOG, STORED_HISTORY
 from gmvlake.streaming.state_updates import merge_landed_days

@@ -13,17 +13,8 @@ import pytest
 
 from gmvlake.operators.history import backfill, build_versions, latest_versions
 from gmvlake.operators.reports import closes_as_of, monthly_close_rows
-from gmvlake.plans.pipeline import (
-    LakePaths,
-    read_history,
-    read_history_table,
-    read_monthly,
-    read_snapshot,
-    rebuild_history_from,
-    run_day,
-    run_range,
-    write_history,
-)
+from gmvlake.plans.pipeline import rebuild_history_from, run_day, run_range
+from gmvlake.plans.storage import LakePaths, read_history, read_history_table, read_monthly, read_snapshot, write_history
 from gmvlake.sources.schemas import EXTRA_LOG, ITEM_LOG, LOGS, PURCHASE_LOG
 from gmvlake.sources.sinks import write_partitioned
 from gmvlake.functions.days import landing_day

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gmvlake.operators.history import backfill
 from gmvlake.operators.reports import daily_approved_gmv
-from gmvlake.plans.pipeline import LakePaths, read_history
+from gmvlake.plans.storage import LakePaths, read_history
 from gmvlake.sources.schemas import EXTRA_LOG, ITEM_LOG, LOGS, PURCHASE_LOG
 from gmvlake.streaming.dedup import stream_distinct_events
 from gmvlake.streaming.state_updates import (
