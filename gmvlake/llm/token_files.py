@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gmvlake.llm.pieces import PIECE_BLOCK_BYTES, Remembered, begins_word, cut, gather
+from gmvlake.llm.tables import written
 from gmvlake.llm.texts import blocks
 from gmvlake.llm.vocabulary import Vocabulary
 
@@ -161,15 +162,31 @@ def _tokenized(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id
             yield batch.column(0).slice(row, end - row), np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def _count(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int) -> Iterator[pa.RecordBatch]:
+def _width(vocabulary: Vocabulary) -> type:
+    """The smallest type that holds all ids."""
+    return np.uint16 if len(vocabulary.token_bytes) <= 1 << 16 else np.uint32
+
+
+def _ids(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int) -> Iterator[pa.RecordBatch]:
+    width = _width(vocabulary)
+    for rows, ids, bounds in _tokenized(batches, vocabulary, end_id):
+        raw = [pa.py_buffer((bounds * width().itemsize).astype(np.int64)), pa.py_buffer(ids.astype(width))]
+        yield pa.RecordBatch.from_arrays([rows, pa.Array.from_buffers(pa.large_binary(), len(rows), [None, *raw]).cast(pa.binary())], ["doc_id", "ids"])
+
+
+def _count(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(vocabulary.token_bytes), np.int64)
-    for _, ids, _ in _tokenized(batches, vocabulary, end_id):
-        counts += np.bincount(ids, minlength=len(counts))
+    for batch in batches:
+        column = batch.column("ids").cast(pa.large_binary())
+        bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+        if len(column):
+            ids = np.frombuffer(column.buffers()[2], np.uint8)[bounds[0]:bounds[-1]].view(_width(vocabulary))
+            counts += np.bincount(ids, minlength=len(counts))
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"token": pa.array(seen.astype(np.int32)), "n": pa.array(counts[seen])})
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], width: type, frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
     coder, shard, number = Coder(frequency), TaskContext.get().partitionId(), 0
     documents, lengths, held, size = [], [], [], 0
     schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
@@ -180,12 +197,13 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: i
         row = {"shard": shard, "block": number, "doc_ids": documents, "lengths": lengths, "crc32": zlib.crc32(ids.tobytes())}
         return pa.RecordBatch.from_pylist([row | coder.encode(ids)], schema)
 
-    for rows, ids, bounds in _tokenized(batches, vocabulary, end_id):
-        for doc_id, a, b in zip(rows.to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+    for batch in batches:
+        for doc_id, raw in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            ids = np.frombuffer(raw.as_buffer(), width)
             documents.append(doc_id)
-            lengths.append(b - a)
-            held.append(ids[a:b])
-            size += b - a
+            lengths.append(len(ids))
+            held.append(ids)
+            size += len(ids)
             if size >= BLOCK_IDS:
                 yield block()
                 documents, lengths, held, size, number = [], [], [], 0, number + 1
@@ -201,15 +219,16 @@ def write(documents: DataFrame, vocabulary: Vocabulary, path: str, end_id: int)
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    (rows.mapInArrow(partial(_count, vocabulary=vocabulary, end_id=end_id), "token int, n long")
+    ids = written(rows.mapInArrow(partial(_ids, vocabulary=vocabulary, end_id=end_id), "doc_id long, ids binary"), "token-ids")
+    (ids.select("ids").mapInArrow(partial(_count, vocabulary=vocabulary), "token int, n long")
      .groupBy("token").agg(F.sum("n").alias("n")).write.parquet(f"{path}/counts"))
     counts = np.zeros(len(vocabulary.token_bytes), np.int64)
     for token, n in spark.read.parquet(f"{path}/counts").collect():  # at most one row for each token of the vocabulary
         counts[token] = n
     frequency = frequencies(counts)
     spark.createDataFrame([(int(i), int(frequency[i])) for i in np.flatnonzero(frequency)], "token int, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
-    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(partial(_encode, vocabulary=vocabulary, end_id=end_id, frequency=frequency), _BLOCKS)
+    (ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(partial(_encode, width=_width(vocabulary), frequency=frequency), _BLOCKS)
      .write.parquet(f"{path}/blocks"))
 
 
