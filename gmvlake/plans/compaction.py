@@ -44,7 +44,7 @@ def compact_history(spark: SparkSession, paths: LakePaths, root: str, target_byt
     """Write the history to a new folder ``root`` with as few files per month as ``target_bytes`` allows.
 
     Returns the paths to go on with. A month's rows are dealt over its files by purchase. Raises RuntimeError
-    if the new table doesn't hold the same rows. Days in compacted months can't be rebuilt or rolled back any more.
+    if the new table doesn't hold the same rows. Compacted days can't be run again, rebuilt or rolled back.
     """
     compacted = replace(paths, history=f"{root.rstrip('/')}/history", months=f"{root.rstrip('/')}/months")
     sizes = _with_files(spark, paths).groupBy("month", "file").agg(F.max("bytes").alias("bytes")).groupBy("month").agg(

@@ -85,9 +85,10 @@ def history_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.date
 
     Reads D's landing folders and, for the purchases seen on D only, their
     latest version before D. Raises ValueError when D is older than the
-    latest stored valid_from.
+    latest stored valid_from, or lies in compacted months.
     """
     day = parse_day(day)
+    refuse_compacted(spark, paths, day)
     latest = latest_stored_day(spark, paths)
     if latest is not None and day < latest:
         raise ValueError(f"day {day} is older than the latest stored version ({latest})")

@@ -1,6 +1,6 @@
 """Small builders for hand-made change logs used by the tests.
 
-All ids, names and amounts here are made up for the tests.
+The 13 sample events are a published example; everything else is made up for the tests.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def empty_history(spark):
 
 
 def sample_logs(spark):
-    """A small published sample: 13 made-up events for purchases 55, 56 and 69."""
+    """A small published sample: 13 events for purchases 55, 56 and 69."""
     p = purchases(spark, [
         ("2023-01-20 22:00:00", "55", "15947", "852852", None),
         ("2023-01-26 00:01:00", "56", "36798", "963963", None),

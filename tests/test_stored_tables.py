@@ -119,10 +119,11 @@ def test_compaction_keeps_all_rows_and_daily_runs_go_on(spark, lake, tmp_path, m
     again = compact_history(spark, compacted, str(tmp_path / "second"))
     assert versions(spark, again) == versions(spark, paths)
     assert all(r.files_before == r.files_after == 1 for r in compaction_report(spark, compacted, again).collect())
-    run_range(spark, again, day(1), day(2))  # the last compacted day runs once more
+    run_day(spark, again, day(2))
     assert _rows(read_history(spark, again)) == _rows(backfill(stored, *logs, end=day(2)))
-    with pytest.raises(ValueError, match="compacted"):
-        rollback_to_day(spark, again, day(0))
+    for change in (rollback_to_day, run_day):
+        with pytest.raises(ValueError, match="compacted"):
+            change(spark, again, day(0))
     small = compact_history(spark, paths, str(tmp_path / "small-files"), target_bytes=20_000)
     assert max(r.files_after for r in compaction_report(spark, paths, small).collect()) > 1
     prints = iter([(2, 5), (1, 5)])
