@@ -124,7 +124,11 @@ def test_compaction_keeps_all_rows_and_daily_runs_go_on(spark, lake, tmp_path, m
     for change in (rollback_to_day, run_day):
         with pytest.raises(ValueError, match="compacted"):
             change(spark, again, day(0))
-    small = compact_history(spark, paths, str(tmp_path / "small-files"), target_bytes=20_000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # it would join files this small
+    try:
+        small = compact_history(spark, paths, str(tmp_path / "small-files"), target_bytes=5_000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(r.files_after for r in compaction_report(spark, paths, small).collect()) > 1
     prints = iter([(2, 5), (1, 5)])
     monkeypatch.setattr(compaction, "_fingerprint", lambda rows: next(prints))  # as if a row had been lost
