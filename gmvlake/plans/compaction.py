@@ -47,14 +47,15 @@ def compact_history(spark: SparkSession, paths: LakePaths, root: str, target_byt
     if the new table doesn't hold the same rows. Compacted days can't be run again, rebuilt or rolled back.
     """
     compacted = replace(paths, history=f"{root.rstrip('/')}/history", months=f"{root.rstrip('/')}/months")
-    sizes = _with_files(spark, paths).groupBy("month", "file").agg(F.max("bytes").alias("bytes")).groupBy("month").agg(
+    stored = _with_files(spark, paths)  # one listing of the many folders for all that follows
+    sizes = stored.groupBy("month", "file").agg(F.max("bytes").alias("bytes")).groupBy("month").agg(
         F.ceil(F.sum("bytes") / target_bytes).alias("files"))
-    rows = read_history_table(spark, paths).withColumn("month", reference_month("valid_from")).join(F.broadcast(sizes), "month")  # one row a month
+    rows = stored.drop("file", "bytes").join(F.broadcast(sizes), "month")  # one row a month
     (rows.withColumn("part", F.pmod(F.xxhash64("purchase_id"), "files")).repartition("month", "part")
      .sortWithinPartitions("month", "purchase_id", "valid_from").drop("files", "part")
      .write.partitionBy("month").parquet(f"{compacted.months}/versions"))
     read_months(spark, compacted).select("delivered", "valid_from").distinct().coalesce(1).write.parquet(f"{compacted.months}/days")
-    before, after = _fingerprint(read_history_table(spark, paths)), _fingerprint(read_history_table(spark, compacted))
+    before, after = _fingerprint(stored), _fingerprint(read_history_table(spark, compacted))
     if before != after:
         raise RuntimeError(f"the compacted history holds other rows than the stored one: {after[0]} of {before[0]}")
     return compacted
