@@ -15,8 +15,10 @@ How links are found:
 3. In every node all documents are held against one of them: the one that meets
    the most others over all trees, which in a group of edited copies is the text they
    were made from. These links are linear in the node's size and settle large groups.
-4. What is left are nodes with documents of several groups. In small ones, the
-   documents outside the first one's group are compared with all others; large ones
+4. What is left are nodes with documents of several groups. In small ones, every
+   document outside the first one's group is held against all others by the shingles in
+   which both differ from the first one: similar documents must share many of these, so
+   only pairs that share a rare one are looked at, and no link is lost. Large nodes
    branch again, and as fewer pairs stay together at a greater depth, their documents
    get more trees. Pairs already in one group are not looked at.
 5. Every candidate pair is confirmed on the full sets.
@@ -31,7 +33,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gmvlake.llm.components import components
@@ -45,10 +47,12 @@ POSITIONS = 256
 TOLERANCE = 4.5
 #: Levels that a tree branches before its nodes are first looked at.
 DEPTH = 3
-#: Sketch comparisons up to which a node is small enough to be compared exhaustively.
+#: Pairs up to which a node is small enough to be compared exhaustively.
 SMALL_NODE = 4_000_000
 #: Levels after which nodes that still did not fall apart are compared anyway: more trees would cost more.
 LAST_DEPTH = 15
+#: Differences from leaders after which a task hands on what it has.
+DIFFERENCES_AT_ONCE = 1 << 18
 
 _seeds = random_words(5, 2 * POSITIONS)
 _XOR, _ODD = (_seeds[:POSITIONS] >> np.uint64(32)).astype(np.uint32), (_seeds[POSITIONS:] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -154,11 +158,64 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough, from a stored table of candidates."""
-    asked = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
+def shingle_sets(ids: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """The full set of each document in ``ids``, as a stored table."""
+    asked = written(ids.distinct(), "asked")
     sets = documents.join(broadcast_if_small(asked), "doc_id", "left_semi").mapInArrow(partial(_sets, width=width), "doc_id long, shingles binary")
-    sets = written(sets.dropDuplicates(["doc_id"]), "shingle-sets")
+    return written(sets.dropDuplicates(["doc_id"]), "shingle-sets")
+
+
+def _differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle that only one of a document and its leader has.
+
+    ``weight`` is 100 for each shingle that the document lacks and ``percent`` for each that it adds;
+    the two are linked if it is at most 100 - ``percent`` for each shingle of the leader. ``over`` is the excess.
+    """
+    for batch in batches:
+        first, size, found, weights, overs = 0, 0, [], [], []
+        for i in range(len(batch)):
+            own, leading = (np.frombuffer(batch.column(c)[i].as_buffer(), np.uint64) for c in ("own", "leading"))
+            differing = np.setxor1d(own, leading, assume_unique=True)
+            added = (len(differing) + len(own) - len(leading)) // 2
+            found.append(differing)
+            size += len(differing)
+            weights.append(100 * (len(differing) - added) + percent * added)
+            overs.append(max(weights[-1] - (100 - percent) * len(leading), 0))
+            if i + 1 < len(batch) and size < DIFFERENCES_AT_ONCE:
+                continue
+            row = np.repeat(np.arange(len(found)), [len(d) for d in found])
+            yield pa.RecordBatch.from_pydict(
+                {c: batch.column(c).take(pa.array(first + row)) for c in ("leader", "doc_id", "label", "outside")}
+                | {"weight": pa.array(np.array(weights)[row]), "over": pa.array(np.array(overs)[row]),
+                   "shingle": pa.array(np.concatenate(found).view(np.int64))})
+            first, size, found, weights, overs = i + 1, 0, [], [], []
+
+
+def _sharing_differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``members`` of one leader, in different groups, that may be linked; the first is ``outside`` the leader's.
+
+    Two documents are linked exactly if they share (over + weight) / (100 + percent) of their differences from
+    the leader. With each document's differences in order of rarity, a linked pair then meets at one
+    that has at least that many left, itself included, on both sides.
+    """
+    both = (members.join(sets.withColumnRenamed("shingles", "own"), "doc_id")
+            .join(sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("leading")), "leader"))
+    found = written(both.select("leader", "doc_id", "label", "outside", "own", "leading").mapInArrow(
+        partial(_differences, percent=percent), "leader long, doc_id long, label long, outside boolean, weight long, over long, shingle long"), "differences")
+    common = found.groupBy("leader", "shingle").agg(F.count("*").alias("n"), F.max("outside").alias("wanted")).where("n > 1 and wanted")
+    rarest_last = Window.partitionBy("leader", "doc_id").orderBy(F.desc("n"), F.desc("shingle"))
+    room = (100 + percent) * F.row_number().over(rarest_last)
+    placed = written(found.join(common, ["leader", "shingle"]).withColumn("room", room)
+                     .where(F.col("room") >= F.when(F.col("outside"), F.col("over")).otherwise(F.col("weight")))
+                     .drop("n", "wanted"), "shared-differences")
+    a, b = placed.where("outside and room >= over").alias("a"), placed.where("room >= weight").alias("b")
+    return (a.join(b, (F.col("a.leader") == F.col("b.leader")) & (F.col("a.shingle") == F.col("b.shingle")))
+            .where(F.col("a.label") != F.col("b.label"))
+            .where(F.least("a.room", "b.room") >= F.col("a.over") + F.col("b.weight")))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar enough."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b"))
     return both.select("a", "b", "set_a", "set_b").mapInArrow(partial(_confirm, percent=percent), "a long, b long")
@@ -219,15 +276,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, rec
                 mixed = written(seen.groupBy("path").agg((F.count_if(F.expr("label <> main")) * F.count("*")).alias("comparisons"))
                                 .where("comparisons > 0"), "mixed")
                 small = mixed if depth >= LAST_DEPTH else mixed.where(F.col("comparisons") <= SMALL_NODE)
-                part = seen.join(small, "path", "left_semi")
-                found = (part.where("label <> main").alias("a").join(part.alias("b"), F.col("a.path") == F.col("b.path"))
-                         .where(F.col("a.label") != F.col("b.label")).where(_similar("a", "b", percent)))
+                members = written(seen.join(small, "path", "left_semi")
+                                  .select("leader", "doc_id", "label", F.expr("label <> main").alias("outside")).distinct(), "members")
+                sets = shingle_sets(members.select("doc_id"), documents, width)
+                found = _sharing_differences(members, sets, percent)
             pairs = found.select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
             pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
             if groups is not None and pairs.isEmpty():
                 continue
             tested = pairs if tested is None else tested.unionByName(pairs)
-            good = confirmed(pairs, documents, width, percent)
+            if stage == "leaders":
+                sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), documents, width)
+            good = confirmed(pairs, sets, percent)
             links = written(good if links is None else links.unionByName(good), "links")
             groups = written(components(links, "a", "b"), "components")
         large = mixed.where(F.col("comparisons") > SMALL_NODE)

@@ -50,6 +50,22 @@ def test_near_duplicates_match_brute_force(spark, documents):
         i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_pairs_sharing_differences_from_a_leader_are_all_links_and_few_others(spark):
+    pick, leader = random.Random(5), set(range(200))
+    sets = {0: leader}
+    for i in range(1, 150):  # some share a second set of changes, so that they are linked without the leader
+        changed = set(random.Random(i % 5).sample(range(200), pick.randrange(45))) | set(pick.sample(range(200), pick.randrange(12)))
+        sets[i] = leader - changed | {1000 * (i % 5 + 1) + c if pick.random() < 0.9 else 10**6 * i + c for c in changed}
+    similar = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    outside = {i for i in sets if not similar(i, 0)}
+    members = spark.createDataFrame([(0, i, i if i in outside else 0, i in outside) for i in sets], "leader long, doc_id long, label long, outside boolean")
+    stored = spark.createDataFrame([(i, np.array(sorted(s), np.uint64).tobytes()) for i, s in sets.items()], "doc_id long, shingles binary")
+    found = {(r[0], r[1]) for r in near._sharing_differences(members, stored, 80).select("a.doc_id", "b.doc_id").collect()}
+    links = {(a, b) for a in outside for b in sets if a != b and b and similar(a, b)}
+    assert len(links) > 100 and links <= found
+    assert len(found) < len(outside) * len(sets) / 2
+
+
 def test_more_trees_for_more_recall():
     assert trees_for(0.5, 0.8) < trees_for(0.99, 0.8) < trees_for(0.9999, 0.8)
     assert trees_for(0.9999, 0.8, 15) >= 47  # 29 would do if trees did not share minwise values
