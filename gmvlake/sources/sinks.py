@@ -82,6 +82,12 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> Da
     return read_parquet_or_empty(spark, root, schema, infer=False)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of ``column`` that have a folder holding data under ``root``.
 
