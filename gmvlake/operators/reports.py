@@ -101,6 +101,30 @@ def gmv_restatements(closes: DataFrame, a: dt.date, b: dt.date) -> DataFrame:
     return changed.withColumns({c: F.col(c).cast("double") for c in ("gmv_a", "gmv_b", "change")})
 
 
+def gmv_change_causes(versions: DataFrame, a: dt.date, b: dt.date) -> DataFrame:
+    """Why each month's GMV per subsidiary changed from the close on ``a`` to the later one on ``b``.
+
+    ``versions`` is as for ``closes_as_of``. Each changed purchase has one cause, the first that holds: it is
+    'new', its 'month' or its 'subsidiary' differs, or its 'amount' (in cents). What it held on ``a`` is
+    taken from its old group, and what it holds on ``b`` is added to the new one.
+    """
+    held = lambda day: (F.col("valid_from") <= F.lit(day)) & (F.col("_next_from").isNull() | (F.col("_next_from") > F.lit(day)))
+    group = F.struct(reference_month("transaction_date").alias("reference_month"), "subsidiary",
+                     F.coalesce(F.col("item_gmv").try_cast("decimal(28,2)"), F.lit(0).cast("decimal(28,2)")).alias("amount"))
+    states = versions.where(held(a) | held(b)).groupBy("purchase_id").agg(
+        F.max(F.when(held(a), group)).alias("a"), F.max(F.when(held(b), group)).alias("b"))
+    differs = lambda name: ~F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}"))
+    cause = (F.when(F.col("a").isNull(), "new").when(differs("reference_month"), "month")
+             .when(differs("subsidiary"), "subsidiary").when(differs("amount"), "amount"))
+    entry = lambda side, change: F.struct(f"{side}.reference_month", f"{side}.subsidiary", change.cast("decimal(28,2)").alias("change"))
+    moved = F.array(entry("a", -F.col("a.amount")), entry("b", F.col("b.amount")))
+    stayed = F.array(entry("b", F.col("b.amount") - F.coalesce("a.amount", F.lit(0))))
+    return (states.withColumn("cause", cause).where("cause is not null")
+            .select("cause", F.inline(F.when(F.col("cause").isin("month", "subsidiary"), moved).otherwise(stayed)))
+            .groupBy("reference_month", "subsidiary", "cause")  # a purchase has one row in a group
+            .agg(F.sum("change").cast("decimal(28,2)").alias("change"), F.count("*").alias("purchases")))
+
+
 def subsidiary_totals(closes: DataFrame, all_closes: bool = False) -> DataFrame:
     """Total monthly GMV per subsidiary from the latest close, or from all.
 

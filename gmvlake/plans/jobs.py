@@ -316,12 +316,23 @@ def monthly_close_series(spark: SparkSession, folder: str, days: list | None = N
     return closes.select("as_of_date", "reference_month", "subsidiary", "monthly_gmv")
 
 
-def gmv_restatements(spark: SparkSession, folder: str, a=None, b=None) -> DataFrame:
-    """Change of each month's GMV between closes A and B (A < B)."""
+def _two_closes(spark: SparkSession, folder: str, a, b) -> tuple[dt.date, dt.date]:
+    """Days of two closes, by default the busiest and the last landing day."""
     a = parse_day(a) if a is not None else lake.busiest_day(spark, folder)
     b = parse_day(b) if b is not None else lake.landing_span(spark, folder)[1]
     if not a < b:
         raise ValueError(f"first close {a} must be before second close {b}")
+    return a, b
+
+
+def gmv_change_causes(spark: SparkSession, folder: str, a=None, b=None) -> DataFrame:
+    """Why each month's GMV changed between closes A and B: new purchases, moves, corrected amounts."""
+    return reports.gmv_change_causes(lake.versions(spark, folder), *_two_closes(spark, folder, a, b))
+
+
+def gmv_restatements(spark: SparkSession, folder: str, a=None, b=None) -> DataFrame:
+    """Change of each month's GMV between closes A and B (A < B)."""
+    a, b = _two_closes(spark, folder, a, b)
     closes = reports.closes_as_of(lake.versions(spark, folder), [a, b])
     return reports.gmv_restatements(closes, a, b)
 

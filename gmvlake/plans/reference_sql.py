@@ -340,6 +340,21 @@ FROM a FULL JOIN b ON a.reference_month = b.reference_month AND a.subsidiary IS
 WHERE abs(coalesce(b.monthly_gmv, 0) - coalesce(a.monthly_gmv, 0))
       > 1e-9 * greatest(abs(coalesce(a.monthly_gmv, 0)), abs(coalesce(b.monthly_gmv, 0)), 1.0)""")
 
+_STATE_ON = """SELECT purchase_id, CAST(date_trunc('month', transaction_date) AS DATE) AS m, subsidiary AS s,
+         coalesce(CAST(item_gmv AS DECIMAL(28,2)), 0) AS v FROM backfill_history WHERE valid_from <= {day}
+  QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY valid_from DESC) = 1"""
+
+GMV_CHANGE_CAUSES_SQL = over_backfill(f"""
+, a AS ({_STATE_ON.format(day=_BUSIEST)}), b AS ({_STATE_ON.format(day=_LAST_DAY)}),
+pairs AS (SELECT purchase_id, a.m AS am, a.s AS sa, a.v AS av, b.m AS bm, b.s AS sb, b.v AS bv,
+                 CASE WHEN a.purchase_id IS NULL THEN 'new' WHEN a.m IS DISTINCT FROM b.m THEN 'month'
+                      WHEN a.s IS DISTINCT FROM b.s THEN 'subsidiary' WHEN a.v <> b.v THEN 'amount' END AS cause
+          FROM b LEFT JOIN a USING (purchase_id)),
+moves AS (SELECT purchase_id, cause, am AS m, sa AS s, -av AS v FROM pairs WHERE cause <> 'new'
+          UNION ALL SELECT purchase_id, cause, bm, sb, bv FROM pairs WHERE cause IS NOT NULL)
+SELECT m AS reference_month, s AS subsidiary, cause, CAST(sum(v) AS DECIMAL(28,2)) AS change, count(DISTINCT purchase_id) AS purchases
+FROM moves GROUP BY ALL""")
+
 _EVENT_MONTH_ENDS = f"""as_of_days AS (
   SELECT DISTINCT CAST(last_day(day) AS DATE) AS x FROM (
     SELECT {_DAY} AS day FROM purchase_events UNION ALL

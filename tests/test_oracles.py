@@ -24,6 +24,7 @@ CASES = {
     "snapshot_as_of": (jobs.snapshot_as_of, ref.SNAPSHOT_AS_OF_SQL),
     "daily_approved_gmv": (jobs.daily_approved_gmv, ref.DAILY_APPROVED_GMV_SQL),
     "monthly_close_series": (jobs.monthly_close_series, ref.MONTHLY_CLOSE_SERIES_SQL),
+    "gmv_change_causes": (jobs.gmv_change_causes, ref.GMV_CHANGE_CAUSES_SQL),
     "changed_purchases": (jobs.changed_purchases, ref.CHANGED_PURCHASES_SQL),
     "new_purchases": (jobs.new_purchases, ref.NEW_PURCHASES_SQL),
     "purchase_row_hash": (jobs.purchase_row_hash, ref.PURCHASE_ROW_HASH_SQL),

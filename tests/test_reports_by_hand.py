@@ -125,3 +125,19 @@ def test_batch_numbers_go_on_after_a_restart(spark, tmp_path):
         publish_landed_days(spark, markers, [landed])
         run_stream(spark, markers, str(tmp_path / "checkpoint"), lambda days, number: seen.append((number, days)))
     assert seen == [(0, [JAN]), (1, [FEB])]
+
+
+def test_each_changed_purchase_has_one_cause(spark):
+    day = lambda n: dt.date(2024, 1, n)
+    feb = dt.date(2024, 2, 1)
+    rows = [("amount", day(1), day(9), day(1), "nacional", 10.0), ("amount", day(9), None, day(1), "nacional", 12.5),
+            ("month", day(1), day(9), day(1), "nacional", 5.0), ("month", day(9), None, feb, "internacional", 6.0),
+            ("side", day(1), day(9), day(1), None, 3.0), ("side", day(9), None, day(1), "nacional", 3.0),
+            ("new", day(7), day(8), day(7), "nacional", 99.0), ("new", day(8), None, day(7), "nacional", 1.0),
+            ("same", day(1), day(9), day(1), "nacional", 7.0), ("same", day(9), None, day(2), "nacional", 7.0),
+            ("later", day(20), None, day(1), "nacional", 50.0)]
+    versions = spark.createDataFrame(rows, "purchase_id string, valid_from date, _next_from date, transaction_date date, subsidiary string, item_gmv double")
+    found = {(r.reference_month, r.subsidiary, r.cause): (float(r.change), r.purchases) for r in reports.gmv_change_causes(versions, day(5), day(10)).collect()}
+    assert found == {
+        (day(1), "nacional", "amount"): (2.5, 1), (day(1), "nacional", "month"): (-5.0, 1), (feb, "internacional", "month"): (6.0, 1),
+        (day(1), None, "subsidiary"): (-3.0, 1), (day(1), "nacional", "subsidiary"): (3.0, 1), (day(1), "nacional", "new"): (1.0, 1)}
