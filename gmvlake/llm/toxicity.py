@@ -52,18 +52,21 @@ class Model:
     scores: np.ndarray
     gap: float = 0.01
     decay: float = 1.0  # L
-    rate: float = 1.0  # K
+    log_rate: float = 0.0  # of K
     weights: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.0, 0.0, -3.0]))
 
-    def expected(self, score, n_words):
-        """How many passages of this score ordinary text of this length has by chance."""
-        return self.rate * np.maximum(n_words, 1) * np.exp(-self.decay * np.asarray(score))
+    def log_expected(self, score, n_words):
+        """Logarithm of how many passages of this score ordinary text of this length has by chance.
+
+        The number itself is too small for a double where a long text is full of toxic words.
+        """
+        return self.log_rate + np.log(np.maximum(n_words, 1)) - self.decay * np.asarray(score)
 
     def probability(self, n_words: np.ndarray, n_passages: np.ndarray, best: np.ndarray, total: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.features(n_words, n_passages, best, total) @ self.weights, -50, 50)))
 
     def features(self, n_words, n_passages, best, total) -> np.ndarray:
-        surprise = lambda score: np.where(n_passages > 0, -np.log(self.expected(score, n_words)), 0)
+        surprise = lambda score: np.where(n_passages > 0, -self.log_expected(score, n_words), 0)
         return np.column_stack([surprise(best), surprise(total), n_passages > 0, np.ones(len(best))])
 
 
@@ -119,7 +122,7 @@ def _measured(batches: Iterator[pa.RecordBatch], model: Model, passages: bool) -
             out = [*batch.slice(row, end - row).columns, *map(pa.array, (n_words, counts, best, total))]
             names = [*batch.schema.names, "n_words", "n_passages", "best", "total"]
             if passages:
-                rare = [[{"first_word": a, "end_word": b, "expected": e} for a, b, s in f if (e := float(model.expected(s, n))) < MOST_EXPECTED]
+                rare = [[{"first_word": a, "end_word": b, "expected": e} for a, b, s in f if (e := float(np.exp(model.log_expected(s, n)))) < MOST_EXPECTED]
                         for f, n in zip(found, n_words.tolist())]
                 out += [pa.array(model.probability(n_words, counts, best, total)),
                         pa.array(rare, pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64()), ("expected", pa.float64())])))]
@@ -179,7 +182,7 @@ def _calibrated(model: Model, rows: list) -> Model:
     if not 0 < labels.sum() < len(labels):
         return model
     other = columns[labels == 0]
-    model.rate = len(other) / float((np.maximum(other[:, 0], 1) * np.exp(-model.decay * other[:, 2])).sum())
+    model.log_rate = float(np.log(len(other)) - np.logaddexp.reduce(np.log(np.maximum(other[:, 0], 1)) - model.decay * other[:, 2]))
     x = model.features(*measures)
     w = np.zeros(x.shape[1])
     for _ in range(40):

@@ -57,6 +57,15 @@ def test_held_out_documents_are_told_apart(spark, documents):
     assert found[600].passages == [] and found[602].passages[0][:2] == (0, 40)
 
 
+def test_long_texts_full_of_toxic_words_are_ranked(spark, documents):
+    texts, marks = corpus(600)
+    texts = [f"{text} {'fnord blarg grump ' * 2000}" if mark and i % 8 == 0 else text for i, (text, mark) in enumerate(zip(texts, marks))]
+    found = scored(documents(texts), fit(documents(texts), spark.createDataFrame([*enumerate(marks)], "doc_id long, toxic int"))).collect()
+    assert all(0 <= r.toxicity <= 1 for r in found)
+    toxic, other = ([r.toxicity for r in found if marks[r.doc_id] == mark] for mark in (1, 0))
+    assert np.mean(np.array(toxic)[:, None] > np.array(other)) > 0.95
+
+
 def test_without_labels_of_both_kinds_nothing_is_toxic(spark, documents):
     rows = documents(["fnord", "a b c", None])
     for labels in ([], [(0, 1), (1, 1)]):
