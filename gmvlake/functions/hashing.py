@@ -12,7 +12,7 @@ kept for readers that compare digests.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATOR = "||"
@@ -58,3 +58,15 @@ def row_hash(columns: dict[str, Column] | None = None, names: list[str] = TRACKE
     columns = columns or {}
     parts = [F.coalesce(render(n, columns.get(n)), F.lit("")) for n in names]
     return F.sha2(F.concat_ws(SEPARATOR, *parts), 256)
+
+
+def pack_hash(rows: DataFrame) -> DataFrame:
+    """``hash_diff`` as bytes in ``_packed`` where it is lowercase hex: half as much to shuffle."""
+    packed = F.unhex("hash_diff")
+    fits = F.lower(F.hex(packed)).eqNullSafe(F.col("hash_diff"))
+    return rows.withColumns({"_packed": F.when(fits, packed), "hash_diff": F.when(~fits, F.col("hash_diff"))})
+
+
+def unpack_hash(rows: DataFrame) -> DataFrame:
+    """The rows that ``pack_hash`` was given."""
+    return rows.withColumn("hash_diff", F.coalesce(F.lower(F.hex("_packed")), "hash_diff")).drop("_packed")

@@ -47,7 +47,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gmvlake.functions.days import parse_day
-from gmvlake.functions.hashing import TRACKED, row_hash
+from gmvlake.functions.hashing import TRACKED, pack_hash, row_hash, unpack_hash
 from gmvlake.functions.money import item_gmv_zero_filled
 from gmvlake.operators.latest import tagged_winners
 from gmvlake.operators.state import EXTRA_TIES, ITEM_TIES, PURCHASE_TIES, usable_events
@@ -241,8 +241,9 @@ def resolve(stored: DataFrame) -> DataFrame:
     """History columns from stored versions: close each by its successor."""
     ordered = Window.partitionBy("purchase_id").orderBy(*version_order(stored))
     valid_to = F.coalesce(F.lead("valid_from").over(ordered), F.col("valid_to"))
-    out = stored.withColumn("valid_to", valid_to).withColumn("is_current", F.col("valid_to").isNull())
-    return out.select(*HISTORY_COLUMNS)
+    kept = [c for c in stored.columns if c in HISTORY_COLUMNS or c == "delivered"]
+    out = unpack_hash(pack_hash(stored.select(kept)).withColumn("valid_to", valid_to))
+    return out.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
 
 
 def latest_versions(history: DataFrame, built_last: bool = False) -> DataFrame:

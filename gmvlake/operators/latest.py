@@ -15,23 +15,38 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ORDER_COLUMN = "transaction_datetime"
 
 
+def _deciding(tie_columns: list[str], keys: list[str]) -> list[str]:
+    """Tie columns that can differ between events of one key and time."""
+    return [c for c in tie_columns if c != ORDER_COLUMN and c not in keys]
+
+
 def winner_struct(order_column: str, tie_columns: list[str], payload: list[str]) -> Column:
     """Struct that orders events as the winner rule does and carries ``payload``."""
     fields = [F.col(order_column).alias("o")]
-    fields += [F.col(c).cast("string").alias(f"t{i}") for i, c in enumerate(tie_columns)]
-    fields.append(F.struct(*[F.col(c) for c in payload]).alias("row"))
+    fields += [F.col(c).cast("string").alias(f"t_{c}") for c in tie_columns]
+    if payload:
+        fields.append(F.struct(*[F.col(c) for c in payload]).alias("row"))
     return F.struct(*fields)
 
 
+def _places(df: DataFrame, keys: list[str], tie_columns: list[str], payload: list[str]) -> dict[str, str]:
+    """Where a winner struct holds each payload column: texts are among the ties already and go through the shuffle once."""
+    ties = _deciding(tie_columns, keys)
+    return {c: f"t_{c}" if c in ties and df.schema[c].dataType == T.StringType() else f"row.{c}" for c in payload}
+
+
 def latest_per_key(df: DataFrame, keys: list[str], tie_columns: list[str],
                    payload: list[str]) -> DataFrame:
     """One row per key: ``keys`` plus the winning event's ``payload`` columns."""
-    winners = df.groupBy(*keys).agg(F.max(winner_struct(ORDER_COLUMN, tie_columns, payload)).alias("w"))
-    return winners.select(*keys, *[F.col(f"w.row.{c}").alias(c) for c in payload])
+    places = _places(df, keys, tie_columns, payload)
+    carried = [c for c in payload if places[c] == f"row.{c}"]
+    winners = df.groupBy(*keys).agg(F.max(winner_struct(ORDER_COLUMN, _deciding(tie_columns, keys), carried)).alias("w"))
+    return winners.select(*keys, *[F.col(f"w.{places[c]}").alias(c) for c in payload])
 
 
 def tagged_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]],
@@ -42,8 +57,12 @@ def tagged_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]],
     a struct column holding the winning payload, or NULL when that log has no
     event for the key.
     """
-    winners = comparable_winners(sources, keys)
-    return winners.select(*keys, *[F.col(f"{tag}.row").alias(tag) for tag in sources])
+    places = {tag: _places(df, keys, ties, payload) for tag, (df, ties, payload) in sources.items()}
+    winners = comparable_winners({tag: (df, ties, [c for c in payload if places[tag][c] == f"row.{c}"])
+                                  for tag, (df, ties, payload) in sources.items()}, keys)
+    return winners.select(*keys, *[
+        F.when(F.col(tag).isNotNull(), F.struct(*[F.col(f"{tag}.{place}").alias(c) for c, place in held.items()])).alias(tag)
+        for tag, held in places.items()])
 
 
 def comparable_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]],
@@ -55,7 +74,7 @@ def comparable_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]
     """
     parts = []
     for tag, (df, ties, payload) in sources.items():
-        parts.append(df.select(*keys, winner_struct(ORDER_COLUMN, ties, payload).alias(tag)))
+        parts.append(df.select(*keys, winner_struct(ORDER_COLUMN, _deciding(ties, keys), payload).alias(tag)))
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part, allowMissingColumns=True)

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gmvlake.functions.days import parse_day
+from gmvlake.functions.hashing import row_hash
 from gmvlake.operators.history import resolve, storage_rows
 from gmvlake.sources.schemas import HISTORY_TABLE, STATE_COLUMNS
-from gmvlake.sources.sinks import partition_path, partition_values, read_partitioned, write_partitioned
+from gmvlake.sources.sinks import by_partition, partition_path, partition_values, read_partitioned
 
 STEPS = ("history", "snapshot", "monthly")
 
+#: Columns that the history is partitioned by.
+HISTORY_PARTITIONS = ["delivered", "valid_from"]
+
 #: Progress step that undoes the records of all days after its own.
 ROLLBACK = "rollback"
 
@@ -113,12 +117,26 @@ def read_progress(spark: SparkSession, paths: LakePaths) -> DataFrame:
 
 def write_history(versions: DataFrame, paths: LakePaths, created_at: dt.datetime | None = None) -> None:
     """Write a whole history (e.g. a backfill) partitioned by delivered and valid_from."""
-    _write_versions(storage_rows(versions, created_at or now()), paths)
+    rows = storage_rows(versions, created_at or now())
+    _write_versions(dealt_by_day(rows, rehash="_phase" in versions.columns), paths)
+
+
+def dealt_by_day(rows: DataFrame, rehash: bool = True) -> DataFrame:
+    """Stored versions dealt to writer tasks by partition.
+
+    With ``rehash`` the hashes of built versions are computed after the shuffle: they don't
+    compress and would be a good part of it. Delivered ones are kept as they came.
+    """
+    delivered, digest = F.col("delivered"), F.col("hash_diff")
+    if not rehash:
+        return by_partition(rows, HISTORY_PARTITIONS, ("purchase_id",))
+    bare = rows.withColumn("hash_diff", F.when(delivered, digest))
+    return by_partition(bare, HISTORY_PARTITIONS, ("purchase_id",)).withColumn("hash_diff", F.when(delivered, digest).otherwise(row_hash()))
 
 
-def _write_versions(rows: DataFrame, paths: LakePaths) -> None:
-    write_partitioned(rows, paths.history, ["delivered", "valid_from"], sort_within=("purchase_id",))
-    spark = rows.sparkSession
+def _write_versions(dealt: DataFrame, paths: LakePaths) -> None:
+    dealt.write.mode("overwrite").partitionBy(*HISTORY_PARTITIONS).parquet(paths.history)
+    spark = dealt.sparkSession
     if paths.state and partition_values(spark, paths.state, "through"):
         mark_done(spark, paths, "whole history", dt.date.min)
 
@@ -126,7 +144,7 @@ def _write_versions(rows: DataFrame, paths: LakePaths) -> None:
 def seed_history(spark: SparkSession, stored: DataFrame, paths: LakePaths) -> None:
     """Install a delivered history as the starting table; copies of a version are stored once."""
     rows = storage_rows(stored, now()).dropDuplicates(["purchase_id", "valid_from"])
-    _write_versions(rows.withColumn("delivered", F.lit(True)), paths)
+    _write_versions(dealt_by_day(rows.withColumn("delivered", F.lit(True)), rehash=False), paths)
 
 
 def layer(paths: LakePaths, delivered: bool) -> str:

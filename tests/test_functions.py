@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gmvlake.functions.days import day_folder, day_spine, landing_day, month_ends
-from gmvlake.functions.hashing import row_hash
+from gmvlake.functions.hashing import pack_hash, row_hash, unpack_hash
 
 # Published hash vectors: product, subsidiary, quantity, unit price -> SHA-256.
 HASH_VECTORS = [
@@ -50,3 +50,10 @@ def test_month_ends_and_folders():
         dt.date(2023, 11, 30), dt.date(2023, 12, 31), dt.date(2024, 1, 31), dt.date(2024, 2, 29)]
     assert day_folder("/lake", "purchase_events", "2023-01-05 10:00:00") == \
         "/lake/purchase_events/year=2023/month=01/day=05"
+
+
+def test_hashes_are_packed_without_loss(spark):
+    hashes = ["ab" * 32, "AB" * 32, "no hash", "abc", "", None]  # made up for the test
+    rows = spark.createDataFrame([(h,) for h in hashes], "hash_diff string")
+    assert [r[0] for r in unpack_hash(pack_hash(rows)).collect()] == hashes
+    assert [r["_packed"] is not None for r in pack_hash(rows).collect()][:4] == [True, False, False, False]
