@@ -70,3 +70,14 @@ def pack_hash(rows: DataFrame) -> DataFrame:
 def unpack_hash(rows: DataFrame) -> DataFrame:
     """The rows that ``pack_hash`` was given."""
     return rows.withColumn("hash_diff", F.coalesce(F.lower(F.hex("_packed")), "hash_diff")).drop("_packed")
+
+
+def strip_hash(rows: DataFrame) -> DataFrame:
+    """As ``pack_hash``, and ``hash_diff`` is left out where it is the hash of the row's own values (``_own``)."""
+    own = F.col("hash_diff").eqNullSafe(row_hash())
+    return pack_hash(rows.withColumns({"_own": own, "hash_diff": F.when(~own, F.col("hash_diff"))}))
+
+
+def restore_hash(rows: DataFrame) -> DataFrame:
+    """The rows that ``strip_hash`` was given; their tracked values must be as they were."""
+    return unpack_hash(rows).withColumn("hash_diff", F.when(F.col("_own"), row_hash()).otherwise(F.col("hash_diff"))).drop("_own")

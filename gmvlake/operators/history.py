@@ -47,7 +47,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gmvlake.functions.days import parse_day
-from gmvlake.functions.hashing import TRACKED, pack_hash, row_hash, unpack_hash
+from gmvlake.functions.hashing import TRACKED, restore_hash, row_hash, strip_hash
 from gmvlake.functions.money import item_gmv_zero_filled
 from gmvlake.operators.latest import tagged_winners
 from gmvlake.operators.state import EXTRA_TIES, ITEM_TIES, PURCHASE_TIES, usable_events
@@ -242,7 +242,7 @@ def resolve(stored: DataFrame) -> DataFrame:
     ordered = Window.partitionBy("purchase_id").orderBy(*version_order(stored))
     valid_to = F.coalesce(F.lead("valid_from").over(ordered), F.col("valid_to"))
     kept = [c for c in stored.columns if c in HISTORY_COLUMNS or c == "delivered"]
-    out = unpack_hash(pack_hash(stored.select(kept)).withColumn("valid_to", valid_to))
+    out = restore_hash(strip_hash(stored.select(kept)).withColumn("valid_to", valid_to))
     return out.withColumn("is_current", F.col("valid_to").isNull()).select(*HISTORY_COLUMNS)
 
 
@@ -269,9 +269,13 @@ def _ranked(history: DataFrame, cols: list[str], built_last: bool) -> Column:
 
 def deciding_versions(stored: DataFrame) -> DataFrame:
     """Of each purchase the latest stored version, and the one that further events build on if that is another."""
-    cols = [c for c in stored.columns if c != "purchase_id"]
-    best = stored.groupBy("purchase_id").agg(*[F.max(_ranked(stored, cols, last)).alias(f"m{int(last)}") for last in (False, True)])
-    return best.select("purchase_id", F.inline(F.array_distinct(F.array("m0.row", "m1.row")))).select(*stored.columns)
+    packed = strip_hash(stored)
+    row = F.struct("valid_from", F.struct(*[c for c in packed.columns if c != "purchase_id"]).alias("row"))
+    # Each row is shuffled once: it is either delivered or built.
+    best = packed.groupBy("purchase_id").agg(F.max(F.when(F.col("delivered"), row)).alias("old"), F.max(F.when(~F.col("delivered"), row)).alias("new"))
+    replaced = F.col("new").isNotNull() & ~F.coalesce(F.col("old.valid_from") > F.col("new.valid_from"), F.lit(False))
+    rows = F.filter(F.array(F.when(~replaced, F.col("old.row")), F.col("new.row")), lambda r: r.isNotNull())
+    return restore_hash(best.select("purchase_id", F.inline(rows))).select(*stored.columns)
 
 
 def state_of(history: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gmvlake.functions.days import day_folder, day_spine, landing_day, month_ends
-from gmvlake.functions.hashing import pack_hash, row_hash, unpack_hash
+from gmvlake.functions.hashing import TRACKED, pack_hash, restore_hash, row_hash, strip_hash, unpack_hash
 
 # Published hash vectors: product, subsidiary, quantity, unit price -> SHA-256.
 HASH_VECTORS = [
@@ -57,3 +57,12 @@ def test_hashes_are_packed_without_loss(spark):
     rows = spark.createDataFrame([(h,) for h in hashes], "hash_diff string")
     assert [r[0] for r in unpack_hash(pack_hash(rows)).collect()] == hashes
     assert [r["_packed"] is not None for r in pack_hash(rows).collect()][:4] == [True, False, False, False]
+
+
+def test_own_hashes_are_left_out_and_come_back(spark):
+    values = spark.createDataFrame([("1",), ("2",), ("3",), (None,)], "buyer_id string")
+    values = values.withColumns({c: F.lit(None).cast("string") for c in TRACKED if c != "buyer_id"})
+    rows = values.withColumn("hash_diff", F.when(F.col("buyer_id") == "1", row_hash()).when(F.col("buyer_id") == "2", "ab").when(F.col("buyer_id") == "3", "no hex"))
+    stripped = strip_hash(rows)
+    assert [(r._own, r._packed, r.hash_diff) for r in stripped.collect()] == [(True, None, None), (False, b"\xab", None), (False, None, "no hex"), (False, None, None)]
+    assert restore_hash(stripped).select(rows.columns).collect() == rows.collect()
