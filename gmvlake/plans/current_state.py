@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gmvlake.functions.days import parse_day
 from gmvlake.operators.history import deciding_versions, latest_versions
-from gmvlake.plans.storage import STORED_VERSIONS, LakePaths, last_done, mark_done, read_history_table
+from gmvlake.plans.storage import STORED_VERSIONS, LakePaths, last_done, mark_done, read_history_since, read_history_table
 from gmvlake.sources.schemas import HISTORY_COLUMNS
 from gmvlake.sources.sinks import partition_path, partition_values, read_partitioned, replace_partition
 
@@ -49,11 +49,11 @@ def deciding_rows(spark: SparkSession, paths: LakePaths, day: dt.date) -> DataFr
     The rows have the stored form, so callers restrict them by day and pick the latest
     as they would from the whole history. Versions replaced before ``day`` may be missing.
     """
-    table, copy = read_history_table(spark, paths), usable_copy(spark, paths, day)
+    copy = usable_copy(spark, paths, day)
     if copy is None:
-        return table
+        return read_history_table(spark, paths)
     stored = read_partitioned(spark, partition_path(paths.state, "through", copy), STORED_VERSIONS)
-    return stored.unionByName(table.where(F.col("valid_from") > F.lit(copy)))
+    return stored.unionByName(read_history_since(spark, paths, copy))
 
 
 def keep_state(spark: SparkSession, paths: LakePaths, day) -> None:

@@ -85,6 +85,18 @@ def read_history_table(spark: SparkSession, paths: LakePaths) -> DataFrame:
     return daily.unionByName(read_months(spark, paths).drop("month")) if paths.months else daily
 
 
+def read_history_since(spark: SparkSession, paths: LakePaths, day: dt.date) -> DataFrame:
+    """Stored versions of the days after ``day``, as written, without listing the folders of earlier days."""
+    later = F.col("valid_from") > F.lit(day)
+    if any(d > day for delivered in (True, False) for d in compacted_days(spark, paths, delivered)):
+        return read_history_table(spark, paths).where(later)
+    folders = [partition_path(layer(paths, delivered), "valid_from", value) for delivered in (True, False)
+               for value in partition_values(spark, layer(paths, delivered), "valid_from") if parse_day(value) > day]
+    if not folders:
+        return spark.createDataFrame([], STORED_VERSIONS)
+    return spark.read.schema(STORED_VERSIONS).option("basePath", paths.history).parquet(*folders).where(later)
+
+
 def read_months(spark: SparkSession, paths: LakePaths) -> DataFrame:
     """Stored versions of the compacted months, with their ``month``."""
     return read_partitioned(spark, f"{paths.months}/versions", MONTH_VERSIONS)

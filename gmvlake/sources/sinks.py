@@ -10,6 +10,7 @@ rerunning it.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -88,22 +89,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
-    """Values of ``column`` that have a folder holding data under ``root``.
+def partition_files(spark: SparkSession, root: str, column: str) -> dict[str, set[str]]:
+    """Names of the data files under ``root`` by the value of ``column`` that their folder stands for.
 
-    Reads folder names only (one directory listing through the Hadoop file
-    system), not the files, so it stays cheap however large the table is.
+    Reads folder listings only, not the files. They are made and handed over in one
+    piece, as a call for each of many folders takes longer than listing them.
     """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    path, util = jvm.org.apache.hadoop.fs.Path(root), jvm.org.apache.hadoop.fs.FileUtil
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    prefix = f"{column}="
-    values = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(status.getPath())):
-                values.append(name[len(prefix):])
-    return values
+        return {}
+    files = util.stat2Paths(fs.listStatus(util.stat2Paths(fs.listStatus(path))))
+    objects = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(files))
+    jvm.java.lang.System.arraycopy(files, 0, objects, 0, len(files))
+    listed = jvm.java.util.Arrays.toString(objects)
+    found: dict[str, set[str]] = {}
+    for value, name in re.findall(rf"/{re.escape(column)}=([^/]*)/([^/]*?\.parquet)(?=, |\]$)", listed):
+        found.setdefault(value, set()).add(name)
+    return found
+
+
+def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
+    """Values of ``column`` that have a folder holding data under ``root``."""
+    return list(partition_files(spark, root, column))

@@ -148,3 +148,11 @@ def test_landing_accounts_for_every_row(spark, tmp_path):
     assert _plain(spark.read.parquet(f"{root}/events/year=2024/month=01/day=02")) == _plain(spark.createDataFrame(rows[:3], schema))
     land_log(spark.createDataFrame([("d", "new", "2024-01-03"), ("e", "new", "never")], schema), root, "events", export="later")
     assert _plain(landed_rows(spark, root, tables)) == [expected[0], ("events", dt.date(2024, 1, 3), 1, 1), ("events", None, 3, 3)]
+
+
+def test_state_is_read_without_the_folders_it_covers(spark, lake):
+    kept = lake[0]("later-days")
+    run_range(spark, kept, day(0), day(3))
+    copy = usable_copy(spark, kept, day(3))
+    dated = [f.split("valid_from=")[1][:10] for f in deciding_rows(spark, kept, day(3)).inputFiles() if "valid_from=" in f]
+    assert dated and min(dated) > copy.isoformat()
