@@ -17,7 +17,7 @@ from gmvlake.functions.days import parse_day
 from gmvlake.functions.hashing import row_hash
 from gmvlake.operators.history import resolve, storage_rows
 from gmvlake.sources.schemas import HISTORY_TABLE, STATE_COLUMNS
-from gmvlake.sources.sinks import by_partition, partition_path, partition_values, read_partitioned
+from gmvlake.sources.sinks import COMPRESSION, by_partition, partition_path, partition_values, read_partitioned
 
 STEPS = ("history", "snapshot", "monthly")
 
@@ -147,7 +147,7 @@ def dealt_by_day(rows: DataFrame, rehash: bool = True) -> DataFrame:
 
 
 def _write_versions(dealt: DataFrame, paths: LakePaths) -> None:
-    dealt.write.mode("overwrite").partitionBy(*HISTORY_PARTITIONS).parquet(paths.history)
+    dealt.write.mode("overwrite").partitionBy(*HISTORY_PARTITIONS).parquet(paths.history, compression=COMPRESSION)
     spark = dealt.sparkSession
     if paths.state and partition_values(spark, paths.state, "through"):
         mark_done(spark, paths, "whole history", dt.date.min)

@@ -20,6 +20,10 @@ from gmvlake.functions.days import parse_day
 from gmvlake.sources.readers import read_parquet_or_empty
 
 
+#: Codec of stored tables. Hashes and ids are hex and decimal text, which faster codecs leave nearly as long as it is.
+COMPRESSION = "zstd"
+
+
 def partition_path(root: str, column: str, value) -> str:
     """Folder of one partition value."""
     if isinstance(value, (dt.date, dt.datetime)):
@@ -41,7 +45,7 @@ def by_partition(df: DataFrame, columns: list[str], sort_within: tuple[str, ...]
 def write_partitioned(df: DataFrame, root: str, columns: list[str], mode: str = "overwrite",
                       sort_within: tuple[str, ...] = ()) -> None:
     """Write a whole table partitioned by ``columns``, large partitions as several files."""
-    by_partition(df, columns, sort_within).write.mode(mode).partitionBy(*columns).parquet(root)
+    by_partition(df, columns, sort_within).write.mode(mode).partitionBy(*columns).parquet(root, compression=COMPRESSION)
 
 
 def replace_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
@@ -52,7 +56,7 @@ def replace_partitions(df: DataFrame, root: str, columns: list[str]) -> None:
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*columns)
-       .parquet(root))
+       .parquet(root, compression=COMPRESSION))
 
 
 def replace_partition(df: DataFrame, root: str, column: str, value) -> None:
@@ -60,7 +64,7 @@ def replace_partition(df: DataFrame, root: str, column: str, value) -> None:
 
     ``df`` must not carry ``column``; the value comes from the folder name.
     """
-    df.write.mode("overwrite").parquet(partition_path(root, column, value))
+    df.write.mode("overwrite").parquet(partition_path(root, column, value), compression=COMPRESSION)
 
 
 def write_if_nonempty(df: DataFrame, root: str, column: str, value) -> bool:

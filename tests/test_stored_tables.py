@@ -156,3 +156,10 @@ def test_state_is_read_without_the_folders_it_covers(spark, lake):
     copy = usable_copy(spark, kept, day(3))
     dated = [f.split("valid_from=")[1][:10] for f in deciding_rows(spark, kept, day(3)).inputFiles() if "valid_from=" in f]
     assert dated and min(dated) > copy.isoformat()
+
+
+
+
+def test_stored_tables_are_compressed_well(spark, lake):
+    files = [f for f in read_history_table(spark, lake[0]("codec")).inputFiles()]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
