@@ -8,16 +8,19 @@ old table in use. Later daily runs write their day partitions next to the months
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gmvlake.functions.days import reference_month
+from gmvlake.functions.hashing import restore_hash, strip_hash
 from gmvlake.functions.money import exact_sum
 from gmvlake.plans.storage import STORED_VERSIONS, LakePaths, read_history_table, read_months
-from gmvlake.sources.sinks import read_partitioned
+from gmvlake.sources.sinks import COMPRESSION, read_partitioned
 
 #: Bytes that a file should have at most.
 TARGET_BYTES = 128 << 20
@@ -40,6 +43,18 @@ def _fingerprint(versions: DataFrame) -> tuple:
     return tuple(versions.agg(F.count("*"), F.sum(F.xxhash64(*STORED_VERSIONS.fieldNames()).cast("decimal(38,0)"))).first())
 
 
+def one_task_per_file(rows: DataFrame, files: dict[dt.date, int]) -> DataFrame:
+    """Rows dealt by purchase over as many tasks as their ``month`` is to have ``files``.
+
+    By a hash of month and file, some tasks would get several files and others none.
+    """
+    ends = list(accumulate(files.values()))
+    numbered = rows.sparkSession.createDataFrame(
+        [(month, n, end - n) for (month, n), end in zip(files.items(), ends)], "month date, files int, first int")
+    task = (F.col("first") + F.pmod(F.xxhash64("purchase_id"), "files")).cast("int")
+    return rows.join(F.broadcast(numbered), "month").repartitionById(ends[-1], task).drop("files", "first")
+
+
 def compact_history(spark: SparkSession, paths: LakePaths, root: str, target_bytes: int = TARGET_BYTES) -> LakePaths:
     """Write the history to a new folder ``root`` with as few files per month as ``target_bytes`` allows.
 
@@ -49,11 +64,10 @@ def compact_history(spark: SparkSession, paths: LakePaths, root: str, target_byt
     compacted = replace(paths, history=f"{root.rstrip('/')}/history", months=f"{root.rstrip('/')}/months")
     stored = _with_files(spark, paths)  # one listing of the many folders for all that follows
     sizes = stored.groupBy("month", "file").agg(F.max("bytes").alias("bytes")).groupBy("month").agg(
-        F.ceil(F.sum("bytes") / target_bytes).alias("files"))
-    rows = stored.drop("file", "bytes").join(F.broadcast(sizes), "month")  # one row a month
-    (rows.withColumn("part", F.pmod(F.xxhash64("purchase_id"), "files")).repartition("month", "part")
-     .sortWithinPartitions("month", "purchase_id", "valid_from").drop("files", "part")
-     .write.partitionBy("month").parquet(f"{compacted.months}/versions"))
+        F.ceil(F.sum("bytes") / target_bytes).cast("int").alias("files")).collect()  # one row a month
+    dealt = restore_hash(one_task_per_file(strip_hash(stored.drop("file", "bytes")), {s.month: s.files for s in sizes}))
+    (dealt.sortWithinPartitions("month", "purchase_id", "valid_from")
+     .write.partitionBy("month").parquet(f"{compacted.months}/versions", compression=COMPRESSION))
     read_months(spark, compacted).select("delivered", "valid_from").distinct().coalesce(1).write.parquet(f"{compacted.months}/days")
     before, after = _fingerprint(stored), _fingerprint(read_history_table(spark, compacted))
     if before != after:

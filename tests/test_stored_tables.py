@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gmvlake.operators.history import backfill, latest_versions
 from gmvlake.operators.reports import closes_as_of, monthly_gmv_current, status_transitions
 from gmvlake.plans import compaction, current_state
-from gmvlake.plans.compaction import compact_history, compaction_report
+from gmvlake.plans.compaction import compact_history, compaction_report, one_task_per_file
 from gmvlake.plans.current_state import deciding_rows, read_current_state, usable_copy
 from gmvlake.plans.pipeline import rebuild_history_from, resume_range, run_day, run_range
 from gmvlake.plans.rollback import rollback_to_day
@@ -159,6 +159,12 @@ def test_state_is_read_without_the_folders_it_covers(spark, lake):
 
 
 
+def test_each_compacted_file_has_a_task_of_its_own(spark):
+    months = {dt.date(2024, m, 1): m for m in range(1, 8)}
+    rows = spark.createDataFrame([(month, str(k)) for month in months for k in range(200)], "month date, purchase_id string")
+    dealt = one_task_per_file(rows, months).groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("month").alias("months")).collect()
+    assert [r.months for r in dealt] == [1] * sum(months.values())
+
 
 def test_stored_tables_are_compressed_well(spark, lake):
     files = [f for f in read_history_table(spark, lake[0]("codec")).inputFiles()]
