@@ -132,6 +132,10 @@ def snapshot_step(spark: SparkSession, paths: LakePaths, day, keep_stored: bool
     return written
 
 
+#: What a close needs of a stored version.
+_CLOSE_COLUMNS = ["purchase_id", "valid_from", "delivered", "transaction_date", "subsidiary", "item_gmv"]
+
+
 def _close_parts(state: DataFrame, sign: int) -> DataFrame:
     """Signed contributions of purchase states to monthly groups."""
     return state.select(reference_month("transaction_date").alias("reference_month"), "subsidiary",
@@ -175,10 +179,10 @@ def monthly_step(spark: SparkSession, paths: LakePaths, day, created_at: dt.date
     previous = reusable_close(spark, paths, day)
     opened = _opened_on(spark, paths, day).select(*STATE_COLUMNS)
     if previous is None:
-        parts = _close_parts(latest_versions(deciding_rows(spark, paths, day)
+        parts = _close_parts(latest_versions(deciding_rows(spark, paths, day).select(*_CLOSE_COLUMNS)
                                              .where(F.col("valid_from") <= F.lit(day))), 1)
     else:
-        replaced = latest_versions(deciding_rows(spark, paths, day - dt.timedelta(days=1)).where(F.col("valid_from") < F.lit(day))
+        replaced = latest_versions(deciding_rows(spark, paths, day - dt.timedelta(days=1)).select(*_CLOSE_COLUMNS).where(F.col("valid_from") < F.lit(day))
                                    .join(opened.select("purchase_id"), "purchase_id", "left_semi"))
         before = read_monthly(spark, paths).where(F.col("as_of_date") == F.lit(previous)).select(
             "reference_month", "subsidiary", "monthly_gmv", "purchases")
