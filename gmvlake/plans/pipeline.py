@@ -35,7 +35,9 @@ from gmvlake.functions.money import exact_sum
 from gmvlake.operators.history import build_versions, day_winners, latest_versions, merge_day, storage_rows
 from gmvlake.plans.current_state import deciding_rows, keep_state
 from gmvlake.plans.storage import (
+    HISTORY_PARTITIONS,
     LakePaths,
+    dealt_by_day,
     last_done,
     latest_stored_day,
     layer,
@@ -43,7 +45,6 @@ from gmvlake.plans.storage import (
     mark_done_days,
     now,
     read_history,
-    read_history_table,
     read_monthly,
     refuse_compacted,
     stored_days,
@@ -52,7 +53,7 @@ from gmvlake.plans.storage import (
 from gmvlake.sources.readers import holds_files, read_day_batch
 from gmvlake.sources.schemas import HISTORY_TABLE, STATE_COLUMNS
 from gmvlake.sources.sinks import (
-    by_partition,
+    partition_files,
     partition_path,
     partition_values,
     replace_partition,
@@ -266,22 +267,20 @@ def rebuild_history_from(spark: SparkSession, paths: LakePaths, start, purchases
     """
     start = parse_day(start)
     refuse_compacted(spark, paths, start)
-    stored = read_history_table(spark, paths)
+    stored = deciding_rows(spark, paths, start - dt.timedelta(days=1))
     seed = stored.where(F.col("delivered") | (F.col("valid_from") < F.lit(start)))
+    # Seeds aren't written again, so what they don't hand on is not shuffled.
+    seed = seed.withColumns({c: F.lit(None).cast(seed.schema[c].dataType) for c in ("valid_to", "item_gmv", "hash_diff")})
     versions = build_versions(seed, purchases, items, extras, start=start)
     built = storage_rows(versions.where(F.col("_phase") == 1), created_at or now())
-    built = built.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fresh = {r[0] for r in built.select("valid_from").distinct().collect()}
-        existing = set(stored_days(spark, paths, False))
-        columns = ["delivered", "valid_from"]
-        replace_partitions(by_partition(built, columns, ("purchase_id",)), paths.history, columns)
-    finally:
-        built.unpersist()
+    before = partition_files(spark, layer(paths, False), "valid_from")
+    replace_partitions(dealt_by_day(built), paths.history, HISTORY_PARTITIONS)
+    after = partition_files(spark, layer(paths, False), "valid_from")
+    touched = sorted(d for d in after if parse_day(d) >= start)
     empty = spark.createDataFrame([], T.StructType([f for f in HISTORY_TABLE.fields if f.name != "valid_from"]))
-    for day in sorted(d for d in existing - fresh if d >= start):
-        replace_partition(empty, layer(paths, False), "valid_from", day)
-    touched = sorted(d for d in existing | fresh if d >= start)
+    for day in touched:
+        if after[day] == before.get(day):
+            replace_partition(empty, layer(paths, False), "valid_from", day)
     if touched:
         mark_done_days(spark, paths, "history", touched)
     return read_history(spark, paths)

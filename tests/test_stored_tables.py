@@ -158,6 +158,14 @@ def test_state_is_read_without_the_folders_it_covers(spark, lake):
     assert dated and min(dated) > copy.isoformat()
 
 
+def test_rebuild_empties_days_that_get_no_version(spark, lake):
+    fresh, logs, _ = lake
+    kept = fresh("emptied")
+    run_range(spark, kept, day(0), day(3))
+    rebuild_history_from(spark, kept, day(2), *[log.where(F.lit(False)) for log in logs])
+    built = read_history_table(spark, kept).where("not delivered")
+    assert built.count() > 0 and built.where(F.col("valid_from") >= F.lit(day(2))).isEmpty()
+
 
 def test_each_compacted_file_has_a_task_of_its_own(spark):
     months = {dt.date(2024, m, 1): m for m in range(1, 8)}
