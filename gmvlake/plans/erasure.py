@@ -15,7 +15,7 @@ from gmvlake.functions.hashing import row_hash
 from gmvlake.plans.storage import LakePaths
 from gmvlake.sources.landing import undated_path
 from gmvlake.sources.schemas import LOGS
-from gmvlake.sources.sinks import by_partition, path_exists, replace_partitions
+from gmvlake.sources.sinks import COMPRESSION, path_exists, replace_partitions
 
 
 def most_active_buyers(purchase_log: DataFrame, n: int = 100) -> list[str]:
@@ -47,10 +47,11 @@ def erase_from_table(spark: SparkSession, root: str, partitions: list[str], buye
         erased = old.withColumn("_listed", F.coalesce(listed, F.lit(False))).withColumn("buyer_id", F.when(~F.col("_listed"), F.col("buyer_id")))
         if "hash_diff" in table.columns:
             erased = erased.withColumn("hash_diff", F.when(F.col("_listed"), row_hash()).otherwise(F.col("hash_diff")))
-        erased.select(table.columns).write.mode("overwrite").parquet(work)
+        erased.select(table.columns).write.mode("overwrite").parquet(work, compression=COMPRESSION)
         if spark.read.parquet(work).count() != old.count():
             raise RuntimeError(f"{root} changed while buyers were erased; nothing was replaced")
-    replace_partitions(by_partition(spark.read.parquet(work), partitions, ("purchase_id",)), root, partitions)
+    # The work files hold the rows as the old files grouped them, so each task has few partitions and nothing is shuffled.
+    replace_partitions(spark.read.parquet(work).sortWithinPartitions(*partitions, "purchase_id"), root, partitions)
 
 
 def erase_buyers(spark: SparkSession, paths: LakePaths, buyers: list[str], work: str) -> None:
