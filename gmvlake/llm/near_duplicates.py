@@ -15,8 +15,9 @@ How links are found:
 3. In every node all documents are held against one of them: the one that meets
    the most others over all trees, which in a group of edited copies is the text they
    were made from. These links are linear in the node's size and settle large groups.
-4. What is left are nodes with documents of several groups. In small ones, every
-   document outside the first one's group is held against all others by the shingles in
+4. What is left are nodes with documents of several groups. Where few documents are outside
+   the first one's group, mostly strangers that met by chance, each is held against
+   all others by their sketches. In other small nodes this is done by the shingles in
    which both differ from the first one: similar documents must share many of these, so
    only pairs that share a rare one are looked at, and no link is lost. Large nodes
    branch again, and as fewer pairs stay together at a greater depth, their documents
@@ -49,6 +50,8 @@ TOLERANCE = 4.5
 DEPTH = 3
 #: Pairs up to which a node is small enough to be compared exhaustively.
 SMALL_NODE = 4_000_000
+#: Documents outside the leader's group up to which a node is compared by sketches: so many pairs for each of its documents.
+FEW_OUTSIDERS = 64
 #: Levels after which nodes that still did not fall apart are compared anyway: more trees would cost more.
 LAST_DEPTH = 15
 #: Differences from leaders after which a task hands on what it has.
@@ -214,6 +217,15 @@ def _sharing_differences(members: DataFrame, sets: DataFrame, percent: int) -> D
             .where(F.least("a.room", "b.room") >= F.col("a.over") + F.col("b.weight")))
 
 
+def _each_pair(found: DataFrame) -> DataFrame:
+    """The documents of joined rows, the larger id first, once for each pair."""
+    return found.select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
+
+
+def _both(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -244,7 +256,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, rec
     same = written(signatures.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first")), "sets")
     folded = written(signatures.select("doc_id", "n_shingles", "set_key").join(same, "set_key", "left")
                      .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "folded")
-    single = written(signatures.join(same.select(F.col("first").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id"]), "distinct-sets")
+    # One set for each id, chosen by keys alone: signatures are long, so they are shuffled once.
+    chosen = same.groupBy(F.col("first").alias("doc_id")).agg(F.min("set_key").alias("set_key"))
+    single = written(signatures.join(chosen, ["doc_id", "set_key"], "left_semi").dropDuplicates(["doc_id", "set_key"]), "distinct-sets")
 
     second = 100 / percent - 1
     grow = lambda rows, levels: rows.mapInArrow(partial(_branch, levels=levels, second=second), "path long, doc_id long")
@@ -270,23 +284,25 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, rec
             seen = _labelled(active, groups)
             if stage == "leaders":
                 a, b = seen.where("label <> main"), active.where("doc_id = leader")
-                found = a.alias("a").join(b.alias("b"), F.col("a.path") == F.col("b.path")).where(_similar("a", "b", percent))
+                pairs = _each_pair(a.alias("a").join(b.alias("b"), F.col("a.path") == F.col("b.path")).where(_similar("a", "b", percent)))
             else:
                 seen = written(seen, "groups")
-                mixed = written(seen.groupBy("path").agg((F.count_if(F.expr("label <> main")) * F.count("*")).alias("comparisons"))
-                                .where("comparisons > 0"), "mixed")
+                mixed = written(seen.groupBy("path").agg(F.count_if(F.expr("label <> main")).alias("outsiders"), F.count("*").alias("n"))
+                                .selectExpr("path", "outsiders", "outsiders * n AS comparisons").where("comparisons > 0"), "mixed")
                 small = mixed if depth >= LAST_DEPTH else mixed.where(F.col("comparisons") <= SMALL_NODE)
-                members = written(seen.join(small, "path", "left_semi")
+                few = seen.join(small.where(F.col("outsiders") <= FEW_OUTSIDERS), "path", "left_semi")
+                met = written(_each_pair(few.where("label <> main").alias("a").join(few.alias("b"), F.col("a.path") == F.col("b.path"))
+                                         .where(F.col("a.label") != F.col("b.label")).where(_similar("a", "b", percent))), "met")
+                members = written(seen.join(small.where(F.col("outsiders") > FEW_OUTSIDERS), "path", "left_semi")
                                   .select("leader", "doc_id", "label", F.expr("label <> main").alias("outside")).distinct(), "members")
-                sets = shingle_sets(members.select("doc_id"), documents, width)
-                found = _sharing_differences(members, sets, percent)
-            pairs = found.select(F.greatest("a.doc_id", "b.doc_id").alias("a"), F.least("a.doc_id", "b.doc_id").alias("b")).distinct()
+                sets = shingle_sets(members.select("doc_id").unionByName(_both(met)), documents, width)
+                pairs = met.unionByName(_each_pair(_sharing_differences(members, sets, percent))).distinct()
             pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
             if groups is not None and pairs.isEmpty():
                 continue
             tested = pairs if tested is None else tested.unionByName(pairs)
             if stage == "leaders":
-                sets = shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), documents, width)
+                sets = shingle_sets(_both(pairs), documents, width)
             good = confirmed(pairs, sets, percent)
             links = written(good if links is None else links.unionByName(good), "links")
             groups = written(components(links, "a", "b"), "components")

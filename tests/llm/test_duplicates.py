@@ -66,6 +66,23 @@ def test_pairs_sharing_differences_from_a_leader_are_all_links_and_few_others(sp
     assert len(found) < len(outside) * len(sets) / 2
 
 
+def test_strangers_that_meet_by_chance_are_told_apart_by_sketches(spark, documents, monkeypatch):
+    texts, asked, read = [], [], near.shingle_sets
+    for i in range(300):  # three texts with one beginning share half of their words: they meet in nodes, but are no copies
+        texts.append(" ".join([f"t{i // 3}x{k}" for k in range(130)] + [f"o{i}x{k}" for k in range(65)]))
+    texts += [texts[0] + " more", texts[1] + " more"]
+    monkeypatch.setattr(near, "shingle_sets", lambda ids, *rest: asked.append(ids.distinct().count()) or read(ids, *rest))
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents(texts), width=1).collect()}
+    assert found == {i: i for i in range(300)} | {300: 0, 301: 1}
+    assert sum(asked) < 20  # whole sets are read for the copies alone
+
+
+def test_an_id_with_two_texts_stands_for_one_set(spark):
+    rows = [(1, "a b c d e f"), (1, "g h i j k l"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (4, "m n")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_more_trees_for_more_recall():
     assert trees_for(0.5, 0.8) < trees_for(0.99, 0.8) < trees_for(0.9999, 0.8)
     assert trees_for(0.9999, 0.8, 15) >= 47  # 29 would do if trees did not share minwise values
