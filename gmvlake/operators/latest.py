@@ -19,34 +19,47 @@ from pyspark.sql import types as T
 
 ORDER_COLUMN = "transaction_datetime"
 
+# Types whose values come back unchanged from what ties compare.
+_KEPT_BY_TIES = (T.StringType(), T.TimestampNTZType(), T.IntegerType(), T.DoubleType())
+
 
 def _deciding(tie_columns: list[str], keys: list[str]) -> list[str]:
     """Tie columns that can differ between events of one key and time."""
     return [c for c in tie_columns if c != ORDER_COLUMN and c not in keys]
 
 
-def winner_struct(order_column: str, tie_columns: list[str], payload: list[str]) -> Column:
-    """Struct that orders events as the winner rule does and carries ``payload``."""
-    fields = [F.col(order_column).alias("o")]
-    fields += [F.col(c).cast("string").alias(f"t_{c}") for c in tie_columns]
+def _tie(df: DataFrame, column: str) -> Column:
+    """A column as ties compare it. Times without a zone order as their text does up to the year 9999, and are shorter."""
+    value = F.col(column)
+    return value if df.schema[column].dataType == T.TimestampNTZType() else value.cast("string")
+
+
+def winner_struct(df: DataFrame, tie_columns: list[str], payload: list[str]) -> Column:
+    """Struct that orders the events of ``df`` as the winner rule does and carries ``payload``."""
+    fields = [F.col(ORDER_COLUMN).alias("o")]
+    fields += [_tie(df, c).alias(f"t_{c}") for c in tie_columns]
     if payload:
         fields.append(F.struct(*[F.col(c) for c in payload]).alias("row"))
     return F.struct(*fields)
 
 
-def _places(df: DataFrame, keys: list[str], tie_columns: list[str], payload: list[str]) -> dict[str, str]:
-    """Where a winner struct holds each payload column: texts are among the ties already and go through the shuffle once."""
-    ties = _deciding(tie_columns, keys)
-    return {c: f"t_{c}" if c in ties and df.schema[c].dataType == T.StringType() else f"row.{c}" for c in payload}
+def _carried(df: DataFrame, ties: list[str], payload: list[str]) -> list[str]:
+    """Payload columns that a winner struct needs besides its ties, whose values go through the shuffle once."""
+    return [c for c in payload if c not in ties or df.schema[c].dataType not in _KEPT_BY_TIES]
+
+
+def _payload(df: DataFrame, winner: str, ties: list[str], payload: list[str]) -> list[Column]:
+    """The payload columns of a winner struct."""
+    carried = _carried(df, ties, payload)
+    return [F.col(f"{winner}.row.{c}" if c in carried else f"{winner}.t_{c}").cast(df.schema[c].dataType).alias(c) for c in payload]
 
 
 def latest_per_key(df: DataFrame, keys: list[str], tie_columns: list[str],
                    payload: list[str]) -> DataFrame:
     """One row per key: ``keys`` plus the winning event's ``payload`` columns."""
-    places = _places(df, keys, tie_columns, payload)
-    carried = [c for c in payload if places[c] == f"row.{c}"]
-    winners = df.groupBy(*keys).agg(F.max(winner_struct(ORDER_COLUMN, _deciding(tie_columns, keys), carried)).alias("w"))
-    return winners.select(*keys, *[F.col(f"w.{places[c]}").alias(c) for c in payload])
+    ties = _deciding(tie_columns, keys)
+    winners = df.groupBy(*keys).agg(F.max(winner_struct(df, ties, _carried(df, ties, payload))).alias("w"))
+    return winners.select(*keys, *_payload(df, "w", ties, payload))
 
 
 def tagged_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]],
@@ -57,12 +70,11 @@ def tagged_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]],
     a struct column holding the winning payload, or NULL when that log has no
     event for the key.
     """
-    places = {tag: _places(df, keys, ties, payload) for tag, (df, ties, payload) in sources.items()}
-    winners = comparable_winners({tag: (df, ties, [c for c in payload if places[tag][c] == f"row.{c}"])
+    winners = comparable_winners({tag: (df, ties, _carried(df, _deciding(ties, keys), payload))
                                   for tag, (df, ties, payload) in sources.items()}, keys)
     return winners.select(*keys, *[
-        F.when(F.col(tag).isNotNull(), F.struct(*[F.col(f"{tag}.{place}").alias(c) for c, place in held.items()])).alias(tag)
-        for tag, held in places.items()])
+        F.when(F.col(tag).isNotNull(), F.struct(*_payload(df, tag, _deciding(ties, keys), payload))).alias(tag)
+        for tag, (df, ties, payload) in sources.items()])
 
 
 def comparable_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]],
@@ -74,7 +86,7 @@ def comparable_winners(sources: dict[str, tuple[DataFrame, list[str], list[str]]
     """
     parts = []
     for tag, (df, ties, payload) in sources.items():
-        parts.append(df.select(*keys, winner_struct(ORDER_COLUMN, _deciding(ties, keys), payload).alias(tag)))
+        parts.append(df.select(*keys, winner_struct(df, _deciding(ties, keys), payload).alias(tag)))
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part, allowMissingColumns=True)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gmvlake.functions.days import parse_day
-from gmvlake.functions.hashing import row_hash
+from gmvlake.functions.hashing import pack_hash, restore_hash, row_hash, strip_hash, unpack_hash
+from gmvlake.functions.money import item_gmv_zero_filled
 from gmvlake.operators.history import resolve, storage_rows
 from gmvlake.sources.schemas import HISTORY_TABLE, STATE_COLUMNS
 from gmvlake.sources.sinks import COMPRESSION, by_partition, partition_path, partition_values, read_partitioned
@@ -136,14 +137,16 @@ def write_history(versions: DataFrame, paths: LakePaths, created_at: dt.datetime
 def dealt_by_day(rows: DataFrame, rehash: bool = True) -> DataFrame:
     """Stored versions dealt to writer tasks by partition.
 
-    With ``rehash`` the hashes of built versions are computed after the shuffle: they don't
-    compress and would be a good part of it. Delivered ones are kept as they came.
+    Hashes don't compress and would be a good part of the shuffle, so they are computed after it. With ``rehash`` so is
+    the GMV of built versions; without, all hashes that aren't a row's own are kept as they came.
     """
-    delivered, digest = F.col("delivered"), F.col("hash_diff")
     if not rehash:
-        return by_partition(rows, HISTORY_PARTITIONS, ("purchase_id",))
-    bare = rows.withColumn("hash_diff", F.when(delivered, digest))
-    return by_partition(bare, HISTORY_PARTITIONS, ("purchase_id",)).withColumn("hash_diff", F.when(delivered, digest).otherwise(row_hash()))
+        return restore_hash(by_partition(strip_hash(rows), HISTORY_PARTITIONS, ("purchase_id",))).select(rows.columns)
+    delivered = F.col("delivered")
+    computed = {"hash_diff": row_hash(), "item_gmv": item_gmv_zero_filled("item_quantity", "unit_price")}
+    bare = pack_hash(rows.withColumns({c: F.when(delivered, F.col(c)) for c in computed}))
+    dealt = unpack_hash(by_partition(bare, HISTORY_PARTITIONS, ("purchase_id",))).select(rows.columns)
+    return dealt.withColumns({c: F.when(delivered, F.col(c)).otherwise(value) for c, value in computed.items()})
 
 
 def _write_versions(dealt: DataFrame, paths: LakePaths) -> None:
@@ -155,8 +158,8 @@ def _write_versions(dealt: DataFrame, paths: LakePaths) -> None:
 
 def seed_history(spark: SparkSession, stored: DataFrame, paths: LakePaths) -> None:
     """Install a delivered history as the starting table; copies of a version are stored once."""
-    rows = storage_rows(stored, now()).dropDuplicates(["purchase_id", "valid_from"])
-    _write_versions(dealt_by_day(rows.withColumn("delivered", F.lit(True)), rehash=False), paths)
+    rows = strip_hash(storage_rows(stored, now())).dropDuplicates(["purchase_id", "valid_from"]).withColumn("delivered", F.lit(True))
+    _write_versions(restore_hash(by_partition(rows, HISTORY_PARTITIONS, ("purchase_id",))), paths)
 
 
 def layer(paths: LakePaths, delivered: bool) -> str:

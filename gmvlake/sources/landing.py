@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gmvlake.functions.days import landing_day
-from gmvlake.sources.sinks import by_partition, replace_partition, replace_partitions
+from gmvlake.sources.sinks import replace_partition, replace_partitions
 
 _FOLDERS = ["year", "month", "day"]
 
@@ -27,9 +27,10 @@ def land_log(log: DataFrame, root: str, table: str, export: str = "full") -> Non
     day are kept apart for each ``export`` name: landing that export again replaces them.
     """
     rows = log.withColumn("_landed", landing_day("transaction_date"))
-    dated = rows.where(F.col("_landed").isNotNull()).select(
+    # Folder names are made after the shuffle.
+    dated = rows.where(F.col("_landed").isNotNull()).hint("rebalance", "_landed").select(
         *log.columns, *[F.date_format("_landed", pattern).alias(name) for name, pattern in zip(_FOLDERS, ("yyyy", "MM", "dd"))])
-    replace_partitions(by_partition(dated, _FOLDERS), f"{root.rstrip('/')}/{table}", _FOLDERS)
+    replace_partitions(dated.sortWithinPartitions(*_FOLDERS), f"{root.rstrip('/')}/{table}", _FOLDERS)
     replace_partition(rows.where(F.col("_landed").isNull()).drop("_landed"), undated_path(root, table), "export", export)
 
 
