@@ -24,6 +24,7 @@ repaired by rerunning from the first incomplete day.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from pyspark.sql import types as T
 from gmvlake.functions.days import day_spine, parse_day, reference_month
 from gmvlake.functions.money import exact_sum
 from gmvlake.operators.history import build_versions, day_winners, latest_versions, merge_day, storage_rows
+from gmvlake.operators.membership import possibly_among
+from gmvlake.operators.state import usable_events
 from gmvlake.plans.current_state import deciding_rows, keep_state
 from gmvlake.plans.storage import (
     HISTORY_PARTITIONS,
@@ -269,6 +272,9 @@ def rebuild_history_from(spark: SparkSession, paths: LakePaths, start, purchases
     refuse_compacted(spark, paths, start)
     stored = deciding_rows(spark, paths, start - dt.timedelta(days=1))
     seed = stored.where(F.col("delivered") | (F.col("valid_from") < F.lit(start)))
+    # Only purchases with events get new versions, so the others are left out before the shuffle.
+    changed = [usable_events(log, start=start).select("purchase_id") for log in (purchases, items, extras)]
+    seed = possibly_among(seed, reduce(DataFrame.unionByName, changed), "purchase_id")
     # Seeds aren't written again, so what they don't hand on is not shuffled.
     seed = seed.withColumns({c: F.lit(None).cast(seed.schema[c].dataType) for c in ("valid_to", "item_gmv", "hash_diff")})
     versions = build_versions(seed, purchases, items, extras, start=start)
